@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from demandlab.functions.clock import Moment, to_datetime
 from demandlab.operators.panel import demand_panel
-from demandlab.runtime import concurrently
+from demandlab.runtime import checkpointed, concurrently
 from demandlab.sources import files
 from demandlab.sources.raw import read_trips
 from demandlab.sources.tables import DailyTable, panel_table
@@ -26,18 +26,16 @@ def _marker(panel: DailyTable, day: str) -> str:
     return f"{folder}/_FINISHED_{files.size_of(panel.spark, folder)}"
 
 
-def _mark_finished(panel: DailyTable, days: Sequence[str]) -> None:
-    concurrently(panel.spark, lambda day: files.touch(panel.spark, _marker(panel, day)), days)
-
-
 def finished_days(panel: DailyTable) -> list[str]:
     """The days that a backfill has written in full."""
     return [day for day in panel.stored_days() if files.exists(panel.spark, _marker(panel, day))]
 
 
 def _write_days(panel: DailyTable, rows: DataFrame) -> list[str]:
-    days = panel.replace_days(rows)
-    _mark_finished(panel, days)
+    computed = checkpointed(rows)
+    days = panel.days_of(computed)
+    panel.replace_days(computed)
+    concurrently(panel.spark, lambda day: files.touch(panel.spark, _marker(panel, day)), days)
     return days
 
 

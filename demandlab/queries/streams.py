@@ -7,12 +7,10 @@ from demandlab.operators.count_models import fit_count_model
 from demandlab.operators.splits import split_at
 from demandlab.queries import inputs
 from demandlab.queries.forecasts import ERROR_COLUMNS_SQL, FROM_SCORED_SQL
-from demandlab.queries.inputs import STEPS_SQL, table_path
+from demandlab.queries.inputs import FROM_TRIPS_SQL, STEPS_SQL, table_path
 from demandlab.runtime import scratch_path
-from demandlab.sources import schemas
-from demandlab.sources.raw import stream_files
-from demandlab.sources.tables import Table, feature_table, panel_table
-from demandlab.streaming import forecasts, intake, trips
+from demandlab.sources.tables import feature_table
+from demandlab.streaming import jobs
 
 
 def _output_and_state(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -20,25 +18,19 @@ def _output_and_state(spark: SparkSession, label: str) -> tuple[str, str]:
     return f"{folder}/output", f"{folder}/state"
 
 
-def _trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_files(spark, table_path(data_dir, "trips"), schemas.TRIPS)
-
-
 def stream_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored panel once all trip files have been streamed into it."""
     output, state = _output_and_state(spark, "live-panel")
-    trips.start_demand_panel(_trip_stream(spark, data_dir), output, state).awaitTermination()
-    return panel_table(spark, output).rows_so_far()
+    return jobs.follow_panel(spark, table_path(data_dir, "trips"), output, state)
 
 
 def stream_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of the twenty zones with the highest average hourly demand."""
     output, state = _output_and_state(spark, "live-hotspots")
-    trips.start_hotspots(_trip_stream(spark, data_dir), output, state).awaitTermination()
-    return Table(spark, output, trips.HOTSPOTS).rows_so_far()
+    return jobs.follow_hotspots(spark, table_path(data_dir, "trips"), output, state)
 
 
-LATEST_ZONE_FEATURES_SQL = f"""{inputs.FROM_TRIPS_SQL}
+LATEST_ZONE_FEATURES_SQL = f"""{FROM_TRIPS_SQL}
 SELECT pickup_zone, pickup_hour, demand_count, COLUMNS('^(lag|rolling)_')
 FROM history QUALIFY position = count(*) OVER (PARTITION BY pickup_zone)"""
 
@@ -46,8 +38,7 @@ FROM history QUALIFY position = count(*) OVER (PARTITION BY pickup_zone)"""
 def stream_zone_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's newest lag and rolling features, late trips included."""
     output, state = _output_and_state(spark, "live-features")
-    trips.start_zone_features(_trip_stream(spark, data_dir), output, state).awaitTermination()
-    return Table(spark, output, trips.ZONE_FEATURES).rows_so_far()
+    return jobs.follow_zone_features(spark, table_path(data_dir, "trips"), output, state)
 
 
 FEED_COUNTS_SQL = f"""
@@ -61,9 +52,7 @@ FROM clean GROUP BY ALL"""
 def stream_feed_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time and late feed messages per zone and hour, each counted once."""
     output, state = _output_and_state(spark, "live-intake")
-    feed = stream_files(spark, table_path(data_dir, "trip_feed"), schemas.FEED)
-    intake.start_feed_intake(feed, output, state).awaitTermination()
-    return intake.counts_table(spark, output).rows_so_far()
+    return jobs.follow_feed(spark, table_path(data_dir, "trip_feed"), output, state)
 
 
 DAILY_FORECAST_ERRORS_SQL = f"""{FROM_SCORED_SQL}
@@ -73,19 +62,16 @@ SELECT model, pickup_hour::DATE AS pickup_date, {ERROR_COLUMNS_SQL} FROM scored
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecaster's daily errors once all forecasts and revisions have arrived."""
     output, state = _output_and_state(spark, "live-errors")
-    log = stream_files(spark, table_path(data_dir, "forecast_log"), schemas.FORECAST_LOG)
+    log_path = table_path(data_dir, "forecast_log")
     panel_path = inputs.stored_panel_path(spark, data_dir)
-    forecasts.start_forecast_errors(log, panel_path, output, state).awaitTermination()
-    return Table(spark, output, forecasts.DAILY_ERRORS).rows_so_far()
+    return jobs.follow_forecast_errors(spark, log_path, panel_path, output, state)
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout's feature rows, streamed through a saved Poisson model."""
-    features_path, model_path = inputs.stored_features_path(spark, data_dir), scratch_path(spark, "model")
+    features_path = inputs.stored_features_path(spark, data_dir)
     train = split_at(feature_table(spark, features_path).read(), defaults.HOLDOUT_CUTOFF).train
+    model_path = scratch_path(spark, "model")
     fit_count_model(train).save(spark, model_path)
-
     output, state = _output_and_state(spark, "live-scores")
-    arriving = split_at(stream_files(spark, features_path, schemas.FEATURES), defaults.HOLDOUT_CUTOFF).test
-    forecasts.start_model_scoring(arriving, model_path, output, state).awaitTermination()
-    return Table(spark, output, schemas.PREDICTIONS).rows_so_far()
+    return jobs.follow_scores(spark, features_path, model_path, output, state)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,9 +38,12 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of any earlier content, and return them as stored."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
+        self._overwrite(rows, "static")
         return self._scan()
 
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        self._writer(rows).option("partitionOverwriteMode", mode).parquet(self.path, "overwrite")
+
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
@@ -72,13 +75,9 @@ class DailyTable(Table):
         """The stored rows of all but the given days."""
         return self._rows_in_folders(~F.col(self.day_column).isin(days))
 
-    def replace_days(self, rows: DataFrame) -> list[str]:
-        """Replace the days that ``rows`` fall on, and name them. All others stay as they are."""
-        written = Observation()
-        days = F.collect_set(self._day()).cast("array<string>").alias("days")
-        writer = self._writer(rows.observe(written, days))
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
-        return sorted(written.get.get("days", []))
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace the days that ``rows`` fall on and leave all others as they are."""
+        self._overwrite(rows, "dynamic")
 
     def empty_day(self, day: str) -> None:
         """Replace a day by one without rows."""
