@@ -29,6 +29,8 @@ from demandlab.solvers.simplex import blend_weights
 FITS_PER_TASK = 64
 # Series travel in blocks of four weeks, so that no row grows with the length of the history.
 HOURS_PER_BLOCK = 672
+# The control matrix gives a study one more task for each so many counts that it has per hour.
+COUNTS_PER_SLICE = 1000
 
 
 def study_members(studies: DataFrame, study_zones: DataFrame) -> DataFrame:
@@ -61,29 +63,41 @@ def _is_post() -> Column:
 
 
 def control_matrix(panel: DataFrame, members: DataFrame) -> DataFrame:
-    """Each treated zone's hourly demand beside that of all its controls, in ascending zone order."""
+    """Each treated zone's hourly demand beside that of all its controls, by ascending zone.
+
+    A study's hours are aligned once and then shared by its treated zones. The hours of a study
+    with many zones are dealt into several slices, so that no one task has to write all its rows.
+    """
     treated, zone = F.col("is_treated"), F.col("pickup_zone")
+    tasks = task_count(panel.sparkSession)
+    width = F.count_if(treated) * F.count_if(~treated)
+    rosters = members.groupBy("study_id", "intervention_date").agg(
+        F.collect_list(F.when(treated, zone)).alias("treated_zones"),
+        F.sort_array(F.collect_list(F.when(~treated, zone))).alias("control_zones"),
+        F.least(F.ceil(width / COUNTS_PER_SLICE), F.lit(tasks)).alias("slices"),
+    )
+    rosters = rosters.where(F.col("slices") > 0)
+    listed = members.drop("intervention_date").join(rosters.select("study_id", "slices"), "study_id")
 
     def counts_of(role: Column) -> Column:
         return F.map_from_entries(F.collect_list(F.when(role, F.struct(zone, "demand_count"))))
 
     hours = (
-        fan_out_join(members.drop("intervention_date"), demand_only(panel), "pickup_zone")
-        .groupBy("study_id", "pickup_hour")
+        fan_out_join(listed, demand_only(panel), "pickup_zone")
+        .withColumn("slice", F.pmod(F.xxhash64("pickup_hour"), F.col("slices")))
+        .repartition(tasks, "study_id", "slice")
+        .groupBy("study_id", "slice", "pickup_hour")
         .agg(counts_of(treated).alias("treated"), counts_of(~treated).alias("controls"))
     )
-    pools = (
-        members.where(~treated)
-        .groupBy("study_id")
-        .agg(F.sort_array(F.collect_list(zone)).alias("control_zones"))
-    )
-    fits = members.where(treated).select("study_id", zone.alias("treated_zone"), "intervention_date")
-    observed = F.try_element_at("treated", F.col("treated_zone"))
+    sliced = rosters.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     zeros = F.map_from_arrays("control_zones", F.array_repeat(F.lit(0), F.size("control_zones")))
-    aligned = F.map_zip_with(zeros, "controls", lambda _, zero, count: F.coalesce(count, zero))
+    aligned = F.map_zip_with("zeros", "controls", lambda _, zero, count: F.coalesce(count, zero))
+    users = F.when(F.size("controls") > 0, F.col("treated_zones")).otherwise(F.map_keys("treated"))
+    observed = F.try_element_at("treated", F.col("treated_zone"))
     return (
-        fan_out_join(fits.join(pools, "study_id"), hours, "study_id")
-        .where(observed.isNotNull() | (F.size("controls") > 0))
+        hours.join(sliced.withColumn("zeros", zeros), ["study_id", "slice"])
+        .withColumn("control_demand", F.map_values(aligned))
+        .withColumn("treated_zone", F.explode(users))
         .select(
             "study_id",
             "treated_zone",
@@ -91,7 +105,7 @@ def control_matrix(panel: DataFrame, members: DataFrame) -> DataFrame:
             _is_post().cast("int").alias("post"),
             F.zeroifnull(observed).alias("demand_count"),
             "control_zones",
-            F.map_values(aligned).alias("control_demand"),
+            "control_demand",
         )
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlab.operators.features import changed_feature_rows
 from demandlab.operators.joins import upsert
 from demandlab.operators.panel import KEYS, add_panels, demand_panel
-from demandlab.sources.journal import Journal, Stage
+from demandlab.sources.journal import Change, Journal
 from demandlab.sources.ledger import MessageLedger
 from demandlab.sources.raw import read_feed
 from demandlab.sources.tables import feature_table, panel_table
@@ -26,15 +26,15 @@ def merge_messages(messages: DataFrame, panel_path: str, features_path: str | No
     features = feature_table(spark, features_path) if features_path else None
     ledger = MessageLedger(spark, f"{panel_path}/_feed/ledger")
 
-    def prepare(stage: Stage) -> None:
-        fresh = stage("messages", ledger.unseen(messages))
-        added = stage("added", demand_panel(fresh))
+    def prepare(change: Change) -> None:
+        fresh = change.stage("messages", ledger.unseen(messages))
+        added = change.stage("added", demand_panel(fresh))
         days = panel.days_of(added)
-        merged = stage("panel", add_panels(panel.rows_on(days), added))
+        merged = change.stage("panel", add_panels(panel.rows_on(days), added))
         if features:
             whole_panel = panel.rows_not_on(days).unionByName(merged)
-            changed = stage("changed_features", changed_feature_rows(whole_panel, added))
-            stage("features", upsert(features.rows_on(features.days_of(changed)), changed, KEYS))
+            changed = change.stage("changed_features", changed_feature_rows(whole_panel, added))
+            change.stage("features", upsert(features.rows_on(features.days_of(changed)), changed, KEYS))
 
     publishers = {"messages": ledger.record, "panel": panel.replace_days}
     if features:

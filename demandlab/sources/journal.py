@@ -13,13 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.runtime import concurrently
 from demandlab.sources import files
+from demandlab.sources.tables import store
 
-# Writes rows to the staging folder under a name, and returns them as written.
-Stage = Callable[[str, DataFrame], DataFrame]
 # Copies staged rows into their table. Calling it again with the same rows must do no harm.
 Publisher = Callable[[DataFrame], object]
 
 
+@dataclass(frozen=True)
+class Change:
+    """A change that is being prepared."""
+
+    number: int
+    staging_path: str
+
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write rows to the staging folder and return them as written."""
+        return store(rows, f"{self.staging_path}/{name}")
+
+
 @dataclass(frozen=True)
 class Journal:
     """Numbered changes, kept under ``path``. Staged rows without a publisher are intermediates."""
@@ -28,36 +39,26 @@ class Journal:
     path: str
     publishers: Mapping[str, Publisher]
 
-    def commit(self, number: int, prepare: Callable[[Stage], object]) -> None:
+    def commit(self, number: int, prepare: Callable[[Change], object]) -> None:
         """Apply change ``number``, skipping the phases that an earlier attempt completed."""
-        if not files.exists(self.spark, self._marker("staged", number)):
-            prepare(self._stage)
-            files.touch(self.spark, self._marker("staged", number))
+        staged = f"{self.path}/staged/{number}"
+        if not files.exists(self.spark, staged):
+            prepare(Change(number, f"{self.path}/rows"))
+            files.touch(self.spark, staged)
         self._publish(number)
 
-    def commit_next(self, prepare: Callable[[Stage], object]) -> None:
+    def commit_next(self, prepare: Callable[[Change], object]) -> None:
         """Finish the latest change if it was interrupted, then apply a new one."""
         numbers = [int(name) for name in files.names_in(self.spark, f"{self.path}/staged")]
         if numbers:
             self._publish(max(numbers))
         self.commit(max(numbers, default=-1) + 1, prepare)
 
-    def _marker(self, phase: str, number: int) -> str:
-        return f"{self.path}/{phase}/{number}"
-
-    def _staging(self, name: str) -> str:
-        return f"{self.path}/rows/{name}"
-
-    def _stage(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(self._staging(name), "overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self._staging(name))
-
     def _publish(self, number: int) -> None:
-        if files.exists(self.spark, self._marker("published", number)):
-            return
-
         def publish(name: str) -> None:
-            self.publishers[name](self.spark.read.parquet(self._staging(name)))
+            self.publishers[name](self.spark.read.parquet(f"{self.path}/rows/{name}"))
 
-        concurrently(self.spark, publish, self.publishers)
-        files.touch(self.spark, self._marker("published", number))
+        published = f"{self.path}/published/{number}"
+        if not files.exists(self.spark, published):
+            concurrently(self.spark, publish, self.publishers)
+            files.touch(self.spark, published)

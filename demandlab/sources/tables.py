@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +11,12 @@ from demandlab.errors import InputError, require_columns
 from demandlab.sources import files, schemas
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Replace the folders for the values of ``column`` found in ``rows``, and no others."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=column)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table that is read and replaced as a whole."""
@@ -20,44 +26,42 @@ class Table:
     schema: StructType
 
     def checked(self) -> Self:
-        """This table, after making sure that it exists and has all the declared columns."""
-        if not files.exists(self.spark, self.path):
-            raise InputError(f"There is no table at {self.path}")
+        """This table, after making sure that it has been written and has all declared columns."""
         sample = files.first_data_file(self.spark, self.path)
         if sample is not None:
             require_columns(self.spark.read.parquet(sample), self.schema.names, self.path)
+        elif not files.exists(self.spark, f"{self.path}/_SUCCESS"):
+            raise InputError(f"There is no table at {self.path}")
         return self
 
     def read(self) -> DataFrame:
         """The stored rows. Fails if the table is absent or lacks a declared column."""
-        return self.checked()._scan()
+        return self.checked()._scan(self.path)
 
     def rows_so_far(self) -> DataFrame:
         """The stored rows, or none if the table has not been written yet."""
-        return self._scan() if files.exists(self.spark, self.path) else self._no_rows()
+        return self._scan(self.path) if files.exists(self.spark, self.path) else self._no_rows()
+
+    def write(self, rows: DataFrame) -> None:
+        """Store ``rows`` in place of any earlier content."""
+        rows.select(*self.schema.names).write.parquet(self.path, mode="overwrite")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of any earlier content, and return them as stored."""
-        self._overwrite(rows, "static")
-        return self._scan()
-
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        self._writer(rows).option("partitionOverwriteMode", mode).parquet(self.path, "overwrite")
+        self.write(rows)
+        return self._scan(self.path)
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+    def _scan(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
     def _no_rows(self) -> DataFrame:
         blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(1).select(*blanks).limit(0)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(*self.schema.names).write
-
 
 @dataclass(frozen=True)
 class DailyTable(Table):
-    """A table with one folder per day, so that a change or a date filter touches only its days."""
+    """A table with one folder per day, so that a change rewrites only the days it touches."""
 
     time_column: str = "pickup_hour"
     day_column: str = "pickup_date"
@@ -67,50 +71,48 @@ class DailyTable(Table):
         days = rows.select(self._day()).distinct().select(F.col(self.day_column).cast("string"))
         return sorted(day for (day,) in days.collect())
 
+    def stored_days(self) -> list[str]:
+        """The days that have a folder."""
+        prefix = f"{self.day_column}="
+        names = files.names_in(self.spark, self.path)
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+    def folder_of(self, day: str) -> str:
+        """Where a day's files lie."""
+        return f"{self.path}/{self.day_column}={day}"
+
     def rows_on(self, days: list[str]) -> DataFrame:
-        """The stored rows of the given days. Other folders are not read."""
-        return self._rows_in_folders(F.col(self.day_column).isin(days))
+        """The stored rows of the given days. Other folders are not even listed."""
+        stored = sorted(set(days).intersection(self.stored_days()))
+        return self._scan(*map(self.folder_of, stored)) if stored else self._no_rows()
 
     def rows_not_on(self, days: list[str]) -> DataFrame:
         """The stored rows of all but the given days."""
-        return self._rows_in_folders(~F.col(self.day_column).isin(days))
+        return self.rows_on(sorted(set(self.stored_days()).difference(days)))
+
+    def write(self, rows: DataFrame) -> None:
+        """Store ``rows`` in place of all earlier days."""
+        writer = self._by_day(rows).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.day_column)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that ``rows`` fall on and leave all others as they are."""
-        self._overwrite(rows, "dynamic")
+        replace_partitions(self._by_day(rows), self.path, self.day_column)
 
     def empty_day(self, day: str) -> None:
         """Replace a day by one without rows."""
-        self._no_rows().write.parquet(self.folder_of(day), "overwrite")
+        self._no_rows().write.parquet(self.folder_of(day), mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days."""
-        self._writer(rows).parquet(self.path, "append")
-
-    def stored_days(self) -> list[str]:
-        """The days that have a folder."""
-        prefix = f"{self.day_column}="
-        names = files.names_in(self.spark, self.path)
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
-
-    def folder_of(self, day: str) -> str:
-        """Where a day's files lie."""
-        return f"{self.path}/{self.day_column}={day}"
+        self._by_day(rows).write.parquet(self.path, mode="append", partitionBy=self.day_column)
 
     def _day(self) -> Column:
         return F.col(self.time_column).cast("date").alias(self.day_column)
 
-    def _rows_in_folders(self, condition: Column) -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            return self._no_rows()
-        layout = schemas.declare(self.schema, **{self.day_column: schemas.STRING})
-        rows = self.spark.read.schema(layout).parquet(self.path)
-        return rows.where(condition).select(*self.schema.names)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _by_day(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a quiet day one file and splits a heavy day over many tasks.
-        by_day = rows.select(*self.schema.names, self._day()).hint("rebalance", self.day_column)
-        return by_day.write.partitionBy(self.day_column)
+        return rows.select(*self.schema.names, self._day()).hint("rebalance", self.day_column)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from demandlab.operators import forecast_log
 from demandlab.operators.panel import demand_only
 from demandlab.plans.training import load_model
 from demandlab.sources import schemas
-from demandlab.sources.journal import Stage
+from demandlab.sources.journal import Change
 from demandlab.sources.schemas import BIGINT, DATE, DOUBLE, STRING
 from demandlab.sources.tables import DailyTable, Table, panel_table
 from demandlab.streaming.runner import resumable_writer, start_merging
@@ -41,13 +41,13 @@ def start_forecast_errors(
     revisions = DailyTable(spark, f"{state_path}/revisions", schemas.FORECAST_LOG)
     errors = Table(spark, output_path, DAILY_ERRORS)
 
-    def merge(batch: DataFrame, stage: Stage) -> None:
+    def merge(batch: DataFrame, change: Change) -> None:
         days = revisions.days_of(batch)
         known = batch.unionByName(revisions.rows_on(days))
-        current = stage("revisions", forecast_log.current_forecasts(known))
+        current = change.stage("revisions", forecast_log.current_forecasts(known))
         scored = forecast_log.beside_actuals(current, demand_only(panel.rows_on(days)))
         other_days = errors.rows_so_far().where(~F.col("pickup_date").isin(days))
-        stage("errors", other_days.unionByName(forecast_log.daily_errors(scored)))
+        change.stage("errors", other_days.unionByName(forecast_log.daily_errors(scored)))
 
-    publishers = {"revisions": revisions.replace_days, "errors": errors.replace}
+    publishers = {"revisions": revisions.replace_days, "errors": errors.write}
     return start_merging(log, merge, publishers, state_path, every)

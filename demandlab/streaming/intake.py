@@ -9,18 +9,16 @@ from demandlab.operators.cleaning import clean_trips, rejected_trips
 from demandlab.operators.joins import add_counts
 from demandlab.operators.panel import KEYS
 from demandlab.sources import schemas
-from demandlab.sources.journal import Publisher, Stage
+from demandlab.sources.journal import Change
 from demandlab.sources.ledger import MessageLedger
-from demandlab.sources.schemas import BIGINT, STRING
-from demandlab.sources.tables import DailyTable
+from demandlab.sources.schemas import BIGINT
+from demandlab.sources.tables import DailyTable, replace_partitions
 from demandlab.streaming.runner import start_merging
 
 # A message is late if it was sent more than this many hours after its pickup hour began.
 GRACE_HOURS = 3
 
 COUNTS = schemas.declare(schemas.ZONE_HOUR, on_time_count=BIGINT, late_count=BIGINT)
-LATE = schemas.declare(schemas.FEED, schemas.ZONE_HOUR)
-QUARANTINE = schemas.declare(schemas.FEED, outcome=STRING)
 
 
 def counts_table(spark: SparkSession, output_path: str) -> DailyTable:
@@ -28,16 +26,6 @@ def counts_table(spark: SparkSession, output_path: str) -> DailyTable:
     return DailyTable(spark, f"{output_path}/counts", COUNTS)
 
 
-def _adding_once(table: DailyTable) -> Publisher:
-    """Append only the messages that an interrupted attempt has not already appended."""
-
-    def publish(messages: DataFrame) -> None:
-        present = table.rows_on(table.days_of(messages))
-        table.append(messages.join(present, "message_id", "left_anti"))
-
-    return publish
-
-
 def start_feed_intake(
     feed: DataFrame,
     output_path: str,
@@ -47,29 +35,28 @@ def start_feed_intake(
 ) -> StreamingQuery:
     """Keep the tables ``counts``, ``late`` and ``quarantine`` current as feed files arrive.
 
-    Lateness is judged by the message's own times, so the order of arrival does not matter.
+    Lateness is judged by the message's own times, so the order of arrival does not matter. The two
+    side tables get one folder per micro-batch, which a replay of that batch replaces.
     """
     spark = feed.sparkSession
     ledger = MessageLedger(spark, f"{state_path}/ledger")
     counts = counts_table(spark, output_path)
-    late = DailyTable(spark, f"{output_path}/late", LATE, "sent_at", "sent_date")
-    quarantine = DailyTable(spark, f"{output_path}/quarantine", QUARANTINE, "sent_at", "sent_date")
     is_late = F.col("sent_at") > add_hours(F.col("pickup_hour"), F.lit(grace_hours))
 
-    def merge(batch: DataFrame, stage: Stage) -> None:
-        fresh = stage("messages", ledger.unseen(batch))
+    def merge(batch: DataFrame, change: Change) -> None:
+        fresh = change.stage("messages", ledger.unseen(batch))
         valid = clean_trips(fresh, *schemas.MESSAGE.names)
-        stage("late", valid.where(is_late))
-        stage("quarantine", rejected_trips(fresh))
+        change.stage("late", valid.where(is_late).withColumn("batch", F.lit(change.number)))
+        change.stage("quarantine", rejected_trips(fresh).withColumn("batch", F.lit(change.number)))
         added = valid.groupBy(*KEYS).agg(
             F.count_if(~is_late).alias("on_time_count"), F.count_if(is_late).alias("late_count")
         )
-        stage("counts", add_counts(counts.rows_on(counts.days_of(valid)), added, KEYS))
+        change.stage("counts", add_counts(counts.rows_on(counts.days_of(valid)), added, KEYS))
 
     publishers = {
         "messages": ledger.record,
-        "late": _adding_once(late),
-        "quarantine": _adding_once(quarantine),
+        "late": lambda rows: replace_partitions(rows, f"{output_path}/late", "batch"),
+        "quarantine": lambda rows: replace_partitions(rows, f"{output_path}/quarantine", "batch"),
         "counts": counts.replace_days,
     }
     return start_merging(feed, merge, publishers, state_path, every)

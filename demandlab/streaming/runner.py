@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from demandlab.sources.journal import Journal, Publisher, Stage
+from demandlab.sources.journal import Change, Journal, Publisher
 
 
 def resumable_writer(stream: DataFrame, state_path: str, every: str | None) -> DataStreamWriter:
@@ -20,7 +20,7 @@ def resumable_writer(stream: DataFrame, state_path: str, every: str | None) -> D
 
 def start_merging(
     stream: DataFrame,
-    merge: Callable[[DataFrame, Stage], object],
+    merge: Callable[[DataFrame, Change], object],
     publishers: Mapping[str, Publisher],
     state_path: str,
     every: str | None,
@@ -33,6 +33,6 @@ def start_merging(
     journal = Journal(stream.sparkSession, f"{state_path}/journal", publishers)
 
     def commit(batch: DataFrame, number: int) -> None:
-        journal.commit(number, lambda stage: merge(batch, stage))
+        journal.commit(number, lambda change: merge(batch, change))
 
     return resumable_writer(stream, state_path, every).foreachBatch(commit).start()

@@ -10,7 +10,7 @@ from demandlab.operators.exploration import rank_hotspots
 from demandlab.operators.joins import add_counts, upsert
 from demandlab.operators.panel import KEYS, add_panels, demand_only, demand_panel
 from demandlab.sources import schemas
-from demandlab.sources.journal import Stage
+from demandlab.sources.journal import Change
 from demandlab.sources.schemas import BIGINT, DOUBLE, INT
 from demandlab.sources.tables import DailyTable, Table, panel_table
 from demandlab.streaming.runner import start_merging
@@ -26,9 +26,9 @@ def start_demand_panel(
     """Keep the stored panel current as trip files arrive."""
     panel = panel_table(trips.sparkSession, panel_path)
 
-    def merge(batch: DataFrame, stage: Stage) -> None:
-        added = stage("added", demand_panel(batch))
-        stage("panel", add_panels(panel.rows_on(panel.days_of(added)), added))
+    def merge(batch: DataFrame, change: Change) -> None:
+        added = change.stage("added", demand_panel(batch))
+        change.stage("panel", add_panels(panel.rows_on(panel.days_of(added)), added))
 
     return start_merging(trips, merge, {"panel": panel.replace_days}, state_path, every)
 
@@ -49,19 +49,19 @@ def start_hotspots(
     seen = DailyTable(spark, f"{state_path}/zone_hours", schemas.ZONE_HOUR)
     activity = Table(spark, f"{state_path}/activity", _ZONE_ACTIVITY)
 
-    def merge(batch: DataFrame, stage: Stage) -> None:
-        added = stage("added", demand_only(demand_panel(batch)))
-        opened = stage("opened", added.join(seen.rows_on(seen.days_of(added)), KEYS, "left_anti"))
+    def merge(batch: DataFrame, change: Change) -> None:
+        added = change.stage("added", demand_only(demand_panel(batch)))
+        opened = change.stage("opened", added.join(seen.rows_on(seen.days_of(added)), KEYS, "left_anti"))
         gains = added.selectExpr("pickup_zone", "0 AS n_hours", "demand_count AS total_demand").union(
             opened.select("pickup_zone", F.lit(1), F.lit(0))
         )
-        totals = stage("activity", add_counts(activity.rows_so_far(), gains, ["pickup_zone"]))
-        stage("hotspots", rank_hotspots(totals, hotspots))
+        totals = change.stage("activity", add_counts(activity.rows_so_far(), gains, ["pickup_zone"]))
+        change.stage("hotspots", rank_hotspots(totals, hotspots))
 
     publishers = {
         "opened": seen.append,
-        "activity": activity.replace,
-        "hotspots": Table(spark, output_path, HOTSPOTS).replace,
+        "activity": activity.write,
+        "hotspots": Table(spark, output_path, HOTSPOTS).write,
     }
     return start_merging(trips, merge, publishers, state_path, every)
 
@@ -78,12 +78,12 @@ def start_zone_features(
     recent = Table(spark, f"{state_path}/recent_hours", schemas.DEMAND)
     current = Table(spark, output_path, ZONE_FEATURES)
 
-    def merge(batch: DataFrame, stage: Stage) -> None:
-        added = stage("added", demand_only(demand_panel(batch)))
+    def merge(batch: DataFrame, change: Change) -> None:
+        added = change.stage("added", demand_only(demand_panel(batch)))
         counts = add_counts(recent.rows_so_far(), added, KEYS)
-        kept = stage("recent", features.latest_rows(counts, features.HISTORY.depth + 1))
+        kept = change.stage("recent", features.latest_rows(counts, features.HISTORY.depth + 1))
         touched = kept.join(added.select("pickup_zone").distinct(), "pickup_zone", "left_semi")
-        stage("current", upsert(current.rows_so_far(), features.latest_features(touched), ["pickup_zone"]))
+        change.stage("current", upsert(current.rows_so_far(), features.latest_features(touched), ["pickup_zone"]))
 
-    publishers = {"recent": recent.replace, "current": current.replace}
+    publishers = {"recent": recent.write, "current": current.write}
     return start_merging(trips, merge, publishers, state_path, every)

@@ -16,7 +16,7 @@ from demandlab.queries.preparation import FEATURE_TABLE_SQL
 from demandlab.runtime import checkpointed
 from tests.support import assert_same_rows, hour, panel_of, rmse, run_sql, to_pandas
 
-FOREST = Forest(trees=8, max_depth=6)
+FOREST = Forest(trees=24, max_depth=6)
 BOOSTING = Boosting(trees=4, max_depth=4, learning_rate=0.3, row_share=0.8, feature_share=0.8)
 SMALL = {"random_forest": FOREST, "boosting": BOOSTING}
 AFTERNOONS = ([5] * 12 + [45] * 12) * 31
@@ -39,9 +39,11 @@ def expected(data_dir):
     return rows[rows.pickup_hour < "2024-01-25"], rows[rows.pickup_hour >= "2024-01-25"]
 
 
-def test_default_settings_reach_mllib():
-    forest, subsampled, full = (ensemble.estimator() for ensemble in trees.ENSEMBLES.values())
-    assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getSeed()) == (100, 12, 42)
+def test_default_settings_reach_mllib(spark):
+    groves, (subsampled,), (full,) = (settings.estimators() for settings in trees.ENSEMBLES.values())
+    assert sum(grove.getNumTrees() for grove in groves) == 100
+    assert {grove.getMaxDepth() for grove in groves} == {12}
+    assert len({grove.getSeed() for grove in groves}) == len(groves)
     for booster in (subsampled, full):
         assert (booster.getMaxIter(), booster.getMaxDepth(), booster.getSeed()) == (300, 8, 42)
     assert (subsampled.getSubsamplingRate(), subsampled.getFeatureSubsetStrategy()) == (0.8, "0.8")
