@@ -34,6 +34,7 @@ JOBS: dict[str, Job] = {
     "segment-zones": analysis.segment_zones,
     "intervention-report": analysis.intervention_report,
     "study-effects": analysis.study_effects,
+    "synthetic-control": analysis.synthetic_control,
     "synthetic-controls": analysis.synthetic_controls,
     "run-study": study.run_study,
     "follow-panel": streams.follow_panel,
@@ -68,6 +69,7 @@ OPTIONS: dict[str, dict] = {
     "days": {"type": to_datetime, "nargs": "+", "help": "the days to build anew"},
     "zone": {"type": int, "help": "the pickup zone"},
     "treated_zones": {"type": int, "nargs": "+", "help": "the zones where the event took place"},
+    "control_zones": {"type": int, "nargs": "+", "help": "the zones to blend"},
     "train_share": {"type": float, "help": "share of each zone's series to train on"},
     "clusters": {"type": int, "help": "number of zone clusters"},
     "hotspots": {"type": int, "help": "number of hotspots"},

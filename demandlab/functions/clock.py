@@ -26,6 +26,11 @@ def to_datetime(moment: Moment) -> datetime:
     return datetime.fromisoformat(str(moment))
 
 
+def day_text(moment: Moment) -> str:
+    """A moment's day as ``YYYY-MM-DD``."""
+    return to_datetime(moment).date().isoformat()
+
+
 def wall_clock(moment: Moment) -> Column:
     """A ``timestamp_ntz`` literal."""
     return F.lit(to_datetime(moment).isoformat()).cast("timestamp_ntz")

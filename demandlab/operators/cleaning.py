@@ -1,7 +1,7 @@
 """Which trips count, and in which zone and hour.
 
-A trip counts if it has a pickup time and a zone, and if its distance, fare and total are all zero or
-more. There is no upper bound and no date range, and repeated rows each count.
+A trip counts if it has a pickup time and a zone, and if its distance, fare and total are all zero
+or more. There is no upper bound and no date range, and repeated rows each count.
 """
 
 import operator

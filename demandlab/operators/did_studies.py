@@ -5,13 +5,18 @@ cells are the whole panel's cells minus those of its few treated zones, and the
 depend only on the event date. So the work grows with panel plus studies, not with their product.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlab import defaults
+from demandlab.functions.clock import Moment
 from demandlab.operators.did import CELL, CELL_SUMS, WEEK_SLOT, Regression, cell_sums, week_slot
 from demandlab.operators.joins import fan_out_join
 from demandlab.operators.panel import demand_only
+from demandlab.operators.splits import is_before
 from demandlab.runtime import checkpointed, ship_code, task_count
 
 
@@ -54,7 +59,7 @@ def _panel_cells_by_date(panel: DataFrame, dates: DataFrame) -> DataFrame:
 
 def _treated_cells(panel: DataFrame, studies: DataFrame, study_zones: DataFrame) -> DataFrame:
     """For each study, its treated zones' sums per week slot. ``post`` is null without a date."""
-    listed = study_zones.where("is_treated").select("study_id", F.col("zone_id").alias("pickup_zone"))
+    listed = study_zones.where("is_treated").selectExpr("study_id", "zone_id AS pickup_zone")
     rows = fan_out_join(listed.distinct().join(studies, "study_id"), panel, "pickup_zone")
     post = (F.col("pickup_hour").cast("date") >= F.col("intervention_date")).cast("int")
     marked = rows.withColumns({"post": post, **week_slot()})
@@ -76,9 +81,10 @@ def _fit_study(cells: pa.Table) -> pa.Table:
 def effects_by_study(panel: DataFrame, studies: DataFrame, study_zones: DataFrame) -> DataFrame:
     """Each study's effect and HC3 error, with all zones but its treated ones as controls.
 
-    They are null for a study without a date or whose coefficients are not unique.
+    They are null for a study without a date or whose coefficients are not unique. The panel is read
+    twice, so pass it stored or checkpointed.
     """
-    counts = checkpointed(demand_only(panel))
+    counts = demand_only(panel)
     events = studies.select("study_id", "intervention_date")
     dated = events.where(F.col("intervention_date").isNotNull())
     by_date = _panel_cells_by_date(counts, dated.select("intervention_date").distinct())
@@ -100,3 +106,22 @@ def effects_by_study(panel: DataFrame, studies: DataFrame, study_zones: DataFram
         _fit_study, "study_id bigint, n_treated_rows bigint, effect double, std_error double"
     )
     return events.select("study_id").join(fits, "study_id", "left").fillna(0, "n_treated_rows")
+
+
+def placebo_dates(
+    panel: DataFrame,
+    treated_zones: Sequence[int] = defaults.TREATED_ZONES,
+    event: Moment = defaults.EVENT_DATE,
+) -> DataFrame:
+    """The effect found when each earlier day poses as the event, on the rows before the event.
+
+    Nothing happened on those days, so their effects show how large a finding can be by chance.
+    """
+    before = checkpointed(demand_only(panel).where(is_before(event)))
+    days = before.select(F.col("pickup_hour").cast("date").alias("intervention_date")).distinct()
+    number = F.unix_date("intervention_date").cast("bigint")
+    studies = checkpointed(days.withColumn("study_id", number))
+    zones = F.explode(F.lit(list(treated_zones)).cast("array<bigint>")).alias("zone_id")
+    listed = studies.select("study_id", zones, F.lit(True).alias("is_treated"))
+    day = F.date_from_unix_date(F.col("study_id").cast("int")).alias("placebo_date")
+    return effects_by_study(before, studies, listed).select(day, "effect", "std_error")

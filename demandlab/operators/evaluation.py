@@ -35,24 +35,23 @@ def with_predictions(rows: DataFrame, models: Mapping[str, DemandModel]) -> Data
     return rows
 
 
-def errors_by_model(rows: DataFrame, predictions: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``n_test``, ``mae`` and ``rmse`` of each prediction column, per group, in one pass.
+def holdout_scores(prediction: str) -> list[Column]:
+    """The aggregates ``n_test``, ``mae`` and ``rmse`` of a prediction column."""
+    return [F.count("*").alias("n_test"), *error_metrics(error_of(prediction))]
 
-    Without groups, every model gets a row even if there is nothing to score.
-    """
-    scores = [
-        F.struct(F.lit(name).alias("model"), F.count("*").alias("n_test"), *error_metrics(error_of(name)))
-        for name in predictions
-    ]
-    return rows.groupBy(*by).agg(F.array(*scores).alias("scores")).select(*by, F.inline("scores"))
+
+def errors_by_model(rows: DataFrame, predictions: Sequence[str]) -> DataFrame:
+    """A row of scores per prediction column, from one pass, even if there is nothing to score."""
+    scores = [F.struct(F.lit(name).alias("model"), *holdout_scores(name)) for name in predictions]
+    return rows.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
 
 
 def metric_matrix(rows: DataFrame, predictions: Sequence[str] = NAIVE_FORECASTS) -> DataFrame:
     """The same errors with a row per metric and a column per prediction."""
-    lines = [
-        F.struct(F.lit(metric).alias("metric"), *(measure(error_of(p)).alias(p) for p in predictions))
-        for metric, measure in (("mae", mean_absolute), ("rmse", root_mean_square))
-    ]
+    lines = []
+    for metric, measure in (("mae", mean_absolute), ("rmse", root_mean_square)):
+        errors = [measure(error_of(name)).alias(name) for name in predictions]
+        lines.append(F.struct(F.lit(metric).alias("metric"), *errors))
     return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 

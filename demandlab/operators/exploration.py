@@ -34,7 +34,8 @@ def zone_week_profile(panel: DataFrame) -> DataFrame:
     )
     total = F.col("total")
     share = total / F.sum(total).over(Window.partitionBy("pickup_zone"))
-    return slots.withColumns({"avg_demand": total / F.col("n_hours"), "demand_share": share}).drop("total")
+    measures = {"avg_demand": total / F.col("n_hours"), "demand_share": share}
+    return slots.withColumns(measures).drop("total")
 
 
 def zone_activity(panel: DataFrame) -> DataFrame:

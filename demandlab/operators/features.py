@@ -1,7 +1,7 @@
 """Calendar, lag and rolling features of a zone's demand.
 
-Lags and rolling statistics count a zone's *rows*, not clock hours: on the sparse panel ``lag_24`` is
-the 24th earlier hour that had a trip. :func:`clock_time_features` counts clock hours instead.
+Lags and rolling statistics count a zone's *rows*, not clock hours: on the sparse panel ``lag_24``
+is the 24th earlier hour that had a trip. :func:`clock_time_features` counts clock hours instead.
 """
 
 from dataclasses import dataclass
@@ -112,7 +112,9 @@ def study_feature_rows(panel: DataFrame) -> DataFrame:
     return rows.drop("avg_total_amount", "day", "weekofyear")
 
 
-def changed_feature_rows(panel: DataFrame, changed: DataFrame, history: History = HISTORY) -> DataFrame:
+def changed_feature_rows(
+    panel: DataFrame, changed: DataFrame, history: History = HISTORY
+) -> DataFrame:
     """The feature rows that are new or different after the zone-hours in ``changed`` got trips.
 
     A row depends only on itself and on the ``depth`` rows before it, which also decide whether it

@@ -40,7 +40,8 @@ def scored_forecasts(log: DataFrame, panel: DataFrame) -> DataFrame:
 
 def errors_by(scored: DataFrame, *groups: str) -> DataFrame:
     """``n_scored``, ``mae`` and ``rmse`` per group."""
-    return scored.groupBy(*groups).agg(F.count("*").alias("n_scored"), *error_metrics(F.col("error")))
+    metrics = error_metrics(F.col("error"))
+    return scored.groupBy(*groups).agg(F.count("*").alias("n_scored"), *metrics)
 
 
 def daily_errors(scored: DataFrame) -> DataFrame:
@@ -55,14 +56,16 @@ def leaderboard(log: DataFrame, panel: DataFrame) -> DataFrame:
     The baseline repeats the zone's previous count, or 0, once for each zone-hour that was scored.
     """
     previous = F.lag("demand_count", 1, 0).over(in_time_order())
-    scored = beside_actuals(current_forecasts(log), demand_only(panel).withColumn("lag_1", previous))
+    actuals = demand_only(panel).withColumn("lag_1", previous)
+    scored = beside_actuals(current_forecasts(log), actuals)
     entries = F.stack(
         F.lit(2),
         *(F.lit("log"), F.col("model"), F.col("error")),
         *(F.lit("baseline"), F.lit("lag_1"), error_of("lag_1").cast("double")),
     )
     predictions = scored.select(*KEYS, entries.alias("source", "model", "error")).distinct()
-    ranked = ranking.numbered(errors_by(predictions, "source", "model"), ["rmse", "source", "model"])
+    errors = errors_by(predictions, "source", "model")
+    ranked = ranking.numbered(errors, ["rmse", "source", "model"])
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 

@@ -1,6 +1,7 @@
 """Joins and merges that several jobs share."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ def fan_out_join(
     requests: DataFrame,
     rows: DataFrame,
     key: str,
-    keep_unmatched: bool = False,
+    how: Literal["inner", "left"] = "inner",
     requests_per_salt: int = REQUESTS_PER_SALT,
 ) -> DataFrame:
     """A join in which each request draws many rows, with popular keys spread over tasks.
@@ -40,7 +41,7 @@ def fan_out_join(
     repeated = rows.join(popular, key, "left").select(
         *rows.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return salted.join(repeated, [key, "_salt"], "left" if keep_unmatched else "inner").drop("_salt")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,7 +19,9 @@ def top(rows: DataFrame, order: Order, n: int, name: str = "rank") -> DataFrame:
     return winners.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def top_per_group(rows: DataFrame, group: str, order: Order, n: int, name: str = "rank") -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group: str, order: Order, n: int, name: str = "rank"
+) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1.
 
     Spark applies the limit before the shuffle too, so a large group arrives already cut down.

@@ -22,7 +22,8 @@ def position() -> Column:
 
 def drop_warm_up(rows: DataFrame, warm_up: int) -> DataFrame:
     """Leave out each zone's first ``warm_up`` rows. Zones that have no more than that vanish."""
-    return rows.withColumn("_position", position()).where(F.col("_position") > warm_up).drop("_position")
+    numbered = rows.withColumn("_position", position())
+    return numbered.where(F.col("_position") > warm_up).drop("_position")
 
 
 def zone_series(panel: DataFrame, zone: int) -> DataFrame:
@@ -61,8 +62,8 @@ def at_offsets(rows: DataFrame, first: Column, last: Column) -> DataFrame:
 def expand_gaps(rows: DataFrame) -> DataFrame:
     """Follow each row with ``gap`` empty hours, which have an ``offset`` above 0.
 
-    One trip stamped by a reset clock opens a gap of many years. So gaps are cut into runs of bounded
-    length and dealt out to all tasks, and only then turned into rows.
+    One trip stamped by a reset clock opens a gap of many years. So gaps are cut into runs of
+    bounded length and dealt out to all tasks, and only then turned into rows.
     """
     start = F.col("_run_start")
     starts = F.sequence(F.lit(0), F.col("gap"), F.lit(HOURS_PER_RUN))

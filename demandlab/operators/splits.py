@@ -46,4 +46,5 @@ def with_share_split(series: DataFrame, train_share: float = defaults.TRAIN_SHAR
         raise InputError(f"The training share must lie between 0 and 1, not {train_share}")
     whole_zone = in_time_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     trains = position() <= F.floor(F.count("*").over(whole_zone) * train_share)
-    return series.withColumns({"position": position(), "split": F.when(trains, TRAIN).otherwise(TEST)})
+    split = F.when(trains, TRAIN).otherwise(TEST)
+    return series.withColumns({"position": position(), "split": split})

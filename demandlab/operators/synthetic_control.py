@@ -1,117 +1,75 @@
 """Synthetic control (Abadie, Diamond and Hainmueller, 2010) for many studies at once.
 
-A treated zone is compared with the blend of its study's control zones that tracked it best before
-the event. Series are aligned by hour, never by position: an hour is used if the zone or any control
-had a trip in it, and a zone without one counts as 0.
+A treated zone is compared with the blend of its study's controls that tracked it best before the
+event. Studies come as a table of members; see :mod:`demandlab.operators.study_members`.
 
-All functions take the studies as a table of *members*, made by :func:`study_members` or
-:func:`single_study`.
+One fit needs one count per hour from each of its controls and nothing else, so that is what a task
+holds. A study with many zones to fit is shared among tasks, and a zone that many studies list is
+salted in the join.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from demandlab.errors import InputError
-from demandlab.functions.clock import Moment, hour_number, to_datetime
+from demandlab.functions.clock import hour_number
+from demandlab.functions.numeric import root_mean_square
 from demandlab.operators.joins import fan_out_join
 from demandlab.operators.panel import demand_only
-from demandlab.runtime import ship_code, small_frame, task_count
+from demandlab.operators.study_members import is_post
+from demandlab.runtime import arrow_rows, ship_code, task_count
 from demandlab.solvers.simplex import blend_weights
+from demandlab.sources.schemas import BIGINT, DOUBLE, declare
 
-# A study with more zones to fit than this is shared among several tasks.
+FIT_KEYS = ["study_id", "treated_zone"]
 FITS_PER_TASK = 64
 # Series travel in blocks of four weeks, so that no row grows with the length of the history.
 HOURS_PER_BLOCK = 672
-# The control matrix gives a study one more task for each so many counts that it has per hour.
-COUNTS_PER_SLICE = 1000
 
-
-def study_members(studies: DataFrame, study_zones: DataFrame) -> DataFrame:
-    """One row per dated study and zone listed for it, flagged ``is_treated`` or ``is_control``.
-
-    A zone listed in both roles stays a control and is not fitted, as it would only match itself.
-    """
-    roles = study_zones.groupBy("study_id", F.col("zone_id").alias("pickup_zone")).agg(
-        F.bool_and("is_treated").alias("is_treated")
-    )
-    dated = studies.select("study_id", "intervention_date").dropna()
-    return roles.join(dated, "study_id")
-
-
-def single_study(
-    spark: SparkSession, treated_zone: int, control_zones: Sequence[int], event: Moment
-) -> DataFrame:
-    """The members of one ad hoc study, which gets the id 0."""
-    if not control_zones or treated_zone in control_zones:
-        raise InputError("A synthetic control needs control zones other than the treated one")
-    day = to_datetime(event).date()
-    rows = [(0, zone, zone == treated_zone, day) for zone in {treated_zone, *control_zones}]
-    return small_frame(
-        spark, rows, "study_id bigint, pickup_zone bigint, is_treated boolean, intervention_date date"
-    )
-
-
-def _is_post() -> Column:
-    return F.col("pickup_hour") >= F.col("intervention_date").cast("timestamp_ntz")
-
-
-def control_matrix(panel: DataFrame, members: DataFrame) -> DataFrame:
-    """Each treated zone's hourly demand beside that of all its controls, by ascending zone.
-
-    A study's hours are aligned once and then shared by its treated zones. The hours of a study
-    with many zones are dealt into several slices, so that no one task has to write all its rows.
-    """
-    treated, zone = F.col("is_treated"), F.col("pickup_zone")
-    tasks = task_count(panel.sparkSession)
-    width = F.count_if(treated) * F.count_if(~treated)
-    rosters = members.groupBy("study_id", "intervention_date").agg(
-        F.collect_list(F.when(treated, zone)).alias("treated_zones"),
-        F.sort_array(F.collect_list(F.when(~treated, zone))).alias("control_zones"),
-        F.least(F.ceil(width / COUNTS_PER_SLICE), F.lit(tasks)).alias("slices"),
+_BATCH_KEYS = ["study_id", "batch"]
+_TREATED_FITS = declare(
+    study_id=BIGINT,
+    treated_zone=BIGINT,
+    control_zone=ArrayType(BIGINT),
+    weight=ArrayType(DOUBLE),
+    n_pre=BIGINT,
+    pre_rmse=DOUBLE,
+)
+_PLACEBO_FITS = declare(
+    study_id=BIGINT, placebo_zone=BIGINT, pre_rmse=DOUBLE, post_rmse=DOUBLE, mean_effect=DOUBLE
+)
+
+
+def _batches(panel: DataFrame, members: DataFrame, is_target: Column) -> DataFrame:
+    """Deal each study's targets into batches, each with the series of its targets and controls."""
+    is_control, n_batches = ~F.col("is_treated"), F.col("n_batches")
+    sizes = members.groupBy("study_id").agg(
+        F.ceil(F.count_if(is_target) / FITS_PER_TASK).alias("n_batches"),
+        F.bool_or(is_control).alias("has_controls"),
     )
-    rosters = rosters.where(F.col("slices") > 0)
-    listed = members.drop("intervention_date").join(rosters.select("study_id", "slices"), "study_id")
-
-    def counts_of(role: Column) -> Column:
-        return F.map_from_entries(F.collect_list(F.when(role, F.struct(zone, "demand_count"))))
-
-    hours = (
-        fan_out_join(listed, demand_only(panel), "pickup_zone")
-        .withColumn("slice", F.pmod(F.xxhash64("pickup_hour"), F.col("slices")))
-        .repartition(tasks, "study_id", "slice")
-        .groupBy("study_id", "slice", "pickup_hour")
-        .agg(counts_of(treated).alias("treated"), counts_of(~treated).alias("controls"))
-    )
-    sliced = rosters.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    zeros = F.map_from_arrays("control_zones", F.array_repeat(F.lit(0), F.size("control_zones")))
-    aligned = F.map_zip_with("zeros", "controls", lambda _, zero, count: F.coalesce(count, zero))
-    users = F.when(F.size("controls") > 0, F.col("treated_zones")).otherwise(F.map_keys("treated"))
-    observed = F.try_element_at("treated", F.col("treated_zone"))
-    return (
-        hours.join(sliced.withColumn("zeros", zeros), ["study_id", "slice"])
-        .withColumn("control_demand", F.map_values(aligned))
-        .withColumn("treated_zone", F.explode(users))
-        .select(
-            "study_id",
-            "treated_zone",
-            "pickup_hour",
-            _is_post().cast("int").alias("post"),
-            F.zeroifnull(observed).alias("demand_count"),
-            "control_zones",
-            "control_demand",
-        )
+    own_batch = F.pmod(F.xxhash64("pickup_zone"), n_batches)
+    every_batch = F.sequence(F.lit(0), n_batches - 1)
+    needed_in = F.when(is_control, every_batch).otherwise(F.array(own_batch))
+    requests = (
+        members.join(sizes.where(F.col("has_controls") & (n_batches > 0)), "study_id")
+        .withColumn("batch", F.explode(needed_in))
+        .withColumn("is_target", is_target & (F.col("batch") == own_batch))
+        .drop("n_batches", "has_controls")
     )
+    block = F.floor(hour_number(F.col("pickup_hour")) / HOURS_PER_BLOCK).alias("block")
+    points = F.collect_list(F.struct("pickup_hour", "demand_count")).alias("points")
+    blocks = panel.repartition("pickup_zone").groupBy("pickup_zone", block).agg(points)
+    return fan_out_join(requests, blocks.drop("block"), "pickup_zone", "left")
 
 
-class _StudySeries:
-    """The series that one task holds: a study's controls and the zones it is to fit."""
+class _Batch:
+    """A batch as a matrix of counts, with a row per hour and a column per zone."""
 
     def __init__(self, blocks: pa.Table) -> None:
         self.study_id = blocks["study_id"][0].as_py()
@@ -123,86 +81,50 @@ class _StudySeries:
 
         lists = blocks["points"].combine_chunks()
         points = lists.flatten()
-        hours, row = np.unique(points.field("hour").to_numpy(), return_inverse=True)
-        self.is_pre = hours < blocks["event_hour"][0].as_py()
+        hours, row = np.unique(points.field("pickup_hour").to_numpy(), return_inverse=True)
+        self.is_pre = hours < blocks["event"].to_numpy()[0]
         self.counts = np.zeros((len(hours), len(self.zones)))
         self.counts[row, column[pc.list_parent_indices(lists)]] = points.field("demand_count")
 
 
-def _fit_targets(
-    panel: DataFrame,
-    members: DataFrame,
-    is_target: Column,
-    fit: Callable[[_StudySeries], Iterator[tuple]],
-    columns: str,
-    needs_post: bool,
+def _fit_batches(
+    batches: DataFrame, fit: Callable[[_Batch], Iterator[tuple]], schema: StructType
 ) -> DataFrame:
-    """Deal each study's target zones into batches, and call ``fit`` with each batch's series."""
-    batches = members.groupBy("study_id").agg(
-        F.ceil(F.count_if(is_target) / FITS_PER_TASK).alias("batches"),
-        F.count_if(~F.col("is_treated")).alias("n_controls"),
-    )
-    own_batch = F.pmod(F.xxhash64("pickup_zone"), F.col("batches"))
-    every_batch = F.sequence(F.lit(0), F.col("batches") - 1)
-    requests = (
-        members.join(batches.where("batches > 0 AND n_controls > 0"), "study_id")
-        .withColumn("batch", F.explode(F.when(F.col("is_treated"), F.array(own_batch)).otherwise(every_batch)))
-        .select(
-            "study_id",
-            "batch",
-            "pickup_zone",
-            "is_treated",
-            (is_target & (F.col("batch") == own_batch)).alias("is_target"),
-            hour_number(F.col("intervention_date").cast("timestamp_ntz")).alias("event_hour"),
-        )
-    )
-    blocks = (
-        panel.withColumn("hour", hour_number(F.col("pickup_hour")))
-        .groupBy("pickup_zone", F.floor(F.col("hour") / HOURS_PER_BLOCK).alias("block"))
-        .agg(F.collect_list(F.struct("hour", "demand_count")).alias("points"))
-    )
-    joined = fan_out_join(requests, blocks, "pickup_zone", keep_unmatched=True)
-    if not needs_post:
-        joined = joined.withColumn("points", F.filter("points", lambda p: p.hour < F.col("event_hour")))
-
-    schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_batch(rows: pa.Table) -> pa.Table:
-        records = [dict(zip(arrow_schema.names, row, strict=True)) for row in fit(_StudySeries(rows))]
-        return pa.Table.from_pylist(records, arrow_schema)
+    def fit_batch(blocks: pa.Table) -> pa.Table:
+        return arrow_rows(fit(_Batch(blocks)), arrow_schema)
 
     ship_code()
-    spread = joined.repartition(task_count(panel.sparkSession), "study_id", "batch")
-    return spread.groupBy("study_id", "batch").applyInArrow(fit_batch, schema)
+    spread = batches.repartition(task_count(batches.sparkSession), *_BATCH_KEYS)
+    return spread.groupBy(*_BATCH_KEYS).applyInArrow(fit_batch, schema)
 
 
-def _root_mean_square(values: np.ndarray) -> float:
-    return float(np.sqrt(np.mean(values**2)))
+def _rmse(gaps: np.ndarray) -> float:
+    return float(np.sqrt(np.mean(gaps**2)))
 
 
-def _fit_treated(study: _StudySeries) -> Iterator[tuple]:
-    donors = study.counts[:, study.controls]
+def _fit_treated(batch: _Batch) -> Iterator[tuple]:
+    donors, donor_zones = batch.counts[:, batch.controls], batch.zones[batch.controls]
     donors_active = donors.any(axis=1)
-    for target in study.targets:
-        observed = study.counts[:, target]
-        used = study.is_pre & (donors_active | (observed > 0))
+    for target in batch.targets:
+        observed = batch.counts[:, target]
+        used = donors_active | (observed > 0)
         if used.any():
             weights = blend_weights(donors[used], observed[used])
-            error = _root_mean_square(observed[used] - donors[used] @ weights)
-            zones = study.zones
-            yield study.study_id, zones[target], zones[study.controls], weights, used.sum(), error
+            gaps = (observed - donors @ weights)[used]
+            yield batch.study_id, batch.zones[target], donor_zones, weights, len(gaps), _rmse(gaps)
 
 
-def _fit_placebos(study: _StudySeries) -> Iterator[tuple]:
-    pre, post = study.counts[study.is_pre], study.counts[~study.is_pre]
-    if len(study.zones) < 2 or not len(pre) or not len(post):
+def _fit_placebos(batch: _Batch) -> Iterator[tuple]:
+    pre, post = batch.counts[batch.is_pre], batch.counts[~batch.is_pre]
+    if len(batch.zones) < 2 or len(pre) == 0 or len(post) == 0:
         return
-    for target in study.targets:
+    for target in batch.targets:
         weights = blend_weights(np.delete(pre, target, axis=1), pre[:, target])
         contrast = np.insert(-weights, target, 1)
         before, after = pre @ contrast, post @ contrast
-        yield study.study_id, study.zones[target], _root_mean_square(before), _root_mean_square(after), after.mean()
+        yield batch.study_id, batch.zones[target], _rmse(before), _rmse(after), after.mean()
 
 
 def control_weights(panel: DataFrame, members: DataFrame) -> DataFrame:
@@ -211,17 +133,11 @@ def control_weights(panel: DataFrame, members: DataFrame) -> DataFrame:
     Weights are non-negative and sum to 1. A zone without controls or without a used hour before the
     event is skipped.
     """
-    fits = _fit_targets(
-        panel,
-        members,
-        F.col("is_treated"),
-        _fit_treated,
-        "study_id bigint, treated_zone bigint, control_zone array<bigint>, weight array<double>, "
-        "n_pre bigint, pre_rmse double",
-        needs_post=False,
-    )
-    pairs = F.inline(F.arrays_zip("control_zone", "weight"))
-    return fits.select("study_id", "treated_zone", pairs, "n_pre", "pre_rmse")
+    before_event = F.filter("points", lambda point: point.pickup_hour < F.col("event"))
+    batches = _batches(panel, members, F.col("is_treated")).withColumn("points", before_event)
+    fits = _fit_batches(batches, _fit_treated, _TREATED_FITS)
+    weights = F.inline(F.arrays_zip("control_zone", "weight"))
+    return fits.select(*FIT_KEYS, weights, "n_pre", "pre_rmse")
 
 
 def effects(panel: DataFrame, members: DataFrame, weights: DataFrame) -> DataFrame:
@@ -229,17 +145,15 @@ def effects(panel: DataFrame, members: DataFrame, weights: DataFrame) -> DataFra
 
     The weights are read more than once, so pass them stored or checkpointed.
     """
-    fit = ["study_id", "treated_zone"]
-    controls = weights.select(*fit, F.col("control_zone").alias("pickup_zone"), "weight")
-    treated = weights.select(*fit, F.col("treated_zone").alias("pickup_zone")).distinct()
-    dates = members.select("study_id", "intervention_date").distinct()
-    terms = controls.unionByName(treated.withColumn("weight", F.lit(0.0))).join(dates, "study_id")
+    controls = weights.select(*FIT_KEYS, F.col("control_zone").alias("pickup_zone"), "weight")
+    treated = weights.select(*FIT_KEYS).distinct().select(*FIT_KEYS, "treated_zone", F.lit(0.0))
+    terms = controls.union(treated).join(members.select("study_id", "event").distinct(), "study_id")
     demand = F.col("demand_count")
     own_demand = F.when(F.col("pickup_zone") == F.col("treated_zone"), demand).otherwise(0)
     return (
         fan_out_join(terms, demand_only(panel), "pickup_zone")
-        .where(_is_post())
-        .groupBy(*fit, "pickup_hour")
+        .where(is_post())
+        .groupBy(*FIT_KEYS, "pickup_hour")
         .agg(
             F.sum(own_demand).alias("demand_count"),
             F.sum(F.col("weight") * demand).alias("synthetic_demand"),
@@ -253,11 +167,28 @@ def placebos(panel: DataFrame, members: DataFrame) -> DataFrame:
 
     A study with fewer than two controls, or without used hours on either side, is skipped.
     """
-    return _fit_targets(
-        panel,
-        members.where(~F.col("is_treated")),
-        F.lit(True),
-        _fit_placebos,
-        "study_id bigint, placebo_zone bigint, pre_rmse double, post_rmse double, mean_effect double",
-        needs_post=True,
+    batches = _batches(panel, members.where(~F.col("is_treated")), F.lit(True))
+    return _fit_batches(batches, _fit_placebos, _PLACEBO_FITS)
+
+
+def significance(weights: DataFrame, effect_rows: DataFrame, placebo_fits: DataFrame) -> DataFrame:
+    """Each treated zone's mean effect, with a permutation test against its study's placebos.
+
+    Zones are compared by how much worse their blend fits after the event than before. ``p_value``
+    is the share of the placebos and the zone itself for which that is at least as true.
+    """
+    after = effect_rows.groupBy(*FIT_KEYS).agg(
+        root_mean_square(F.col("effect")).alias("post_rmse"), F.avg("effect").alias("mean_effect")
+    )
+    treated = weights.select(*FIT_KEYS, "pre_rmse").distinct().join(after, FIT_KEYS)
+    # The angle rises with the ratio of the two errors, and stays defined for a perfect fit.
+    worsening = F.round(F.atan2(F.round("post_rmse", 9), F.round("pre_rmse", 9)), 9)
+    study = Window.partitionBy("study_id")
+    as_extreme = F.count("placebo_zone").over(study.orderBy(worsening.desc()))
+    n_placebos = F.count("placebo_zone").over(study)
+    return (
+        treated.unionByName(placebo_fits, allowMissingColumns=True)
+        .withColumns({"n_placebos": n_placebos, "p_value": (1 + as_extreme) / (1 + n_placebos)})
+        .where(F.col("placebo_zone").isNull())
+        .drop("placebo_zone")
     )

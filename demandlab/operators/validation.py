@@ -62,7 +62,8 @@ def tune_forest_depth(
     """
     start = to_datetime(cutoff) - timedelta(hours=validation_hours)
     train, validation = split_at(features, start, validation_hours)
-    forests = fit_tree_models(train, {str(depth): replace(forest, max_depth=depth) for depth in depths})
+    candidates = {str(depth): replace(forest, max_depth=depth) for depth in depths}
+    forests = fit_tree_models(train, candidates)
     errors = errors_by_model(with_predictions(validation, forests), list(forests)).select(
         F.col("model").cast("int").alias("max_depth"),
         F.lit(train.count()).cast("bigint").alias("n_train"),

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from demandlab import defaults
 from demandlab.functions.clock import Moment
 from demandlab.operators import did, features, forecasting, ranking, segmentation, trees
-from demandlab.operators import synthetic_control as synthetic
 from demandlab.operators.did_studies import effects_by_study
 from demandlab.operators.panel import KEYS, demand_only
 from demandlab.operators.splits import is_before
+from demandlab.operators.study_members import single_study, study_members
+from demandlab.operators.synthetic_control import control_weights, effects
 from demandlab.runtime import checkpointed
 from demandlab.sources.raw import read_studies, read_study_zones
 from demandlab.sources.tables import panel_table, store
@@ -26,8 +27,9 @@ def segment_zones(
     """Profile and cluster all zones, and rank the hotspots among them."""
     profiles = segmentation.zone_profile(panel_table(spark, panel_path).read())
     clustered = segmentation.cluster_zones(profiles, clusters)
-    busiest = ranking.top(clustered, [F.desc("avg_demand"), "pickup_zone"], hotspots, "hotspot_rank")
-    return clustered.join(F.broadcast(busiest.select("pickup_zone", "hotspot_rank")), "pickup_zone", "left")
+    busiest = ranking.top(clustered, [F.desc("avg_demand"), "pickup_zone"], hotspots)
+    ranks = busiest.select("pickup_zone", F.col("rank").alias("hotspot_rank"))
+    return clustered.join(F.broadcast(ranks), "pickup_zone", "left")
 
 
 def forecast_zones(
@@ -40,9 +42,10 @@ def forecast_zones(
 def predict_hour(
     panel: DataFrame, target: Moment, ensemble: trees.Ensemble = trees.RANDOM_FOREST
 ) -> DataFrame:
-    """Predict each established zone's demand in the target hour from what is known before it."""
+    """Predict the demand of each zone past its warm-up from what is known before the hour."""
     known = checkpointed(demand_only(panel).where(is_before(target)))
-    model = trees.fit_tree_model(features.feature_rows(known), ensemble, trees.ADVANCE_FEATURES)
+    train = checkpointed(features.feature_rows(known))
+    model = trees.fit_tree_model(train, ensemble, trees.ADVANCE_FEATURES)
     return model.transform(features.features_for_hour(known, target)).select(*KEYS, "prediction")
 
 
@@ -75,15 +78,29 @@ def study_effects(
 
 def store_synthetic_controls(panel: DataFrame, members: DataFrame, output_path: str) -> DataFrame:
     """Store every fit's ``weights`` and ``effects`` side by side, and return the effects."""
-    weights = store(synthetic.control_weights(panel, members), f"{output_path}/weights")
-    return store(synthetic.effects(panel, members, weights), f"{output_path}/effects")
+    weights = store(control_weights(panel, members), f"{output_path}/weights")
+    return store(effects(panel, members, weights), f"{output_path}/effects")
 
 
 def synthetic_controls(
     spark: SparkSession, panel_path: str, studies_path: str, study_zones_path: str, output_path: str
 ) -> DataFrame:
     """Fit a synthetic control to each study's treated zones; store the weights and the effects."""
-    members = synthetic.study_members(
-        read_studies(spark, studies_path), read_study_zones(spark, study_zones_path)
-    )
-    return store_synthetic_controls(panel_table(spark, panel_path).read(), members, output_path)
+    studies, listed = read_studies(spark, studies_path), read_study_zones(spark, study_zones_path)
+    panel = panel_table(spark, panel_path).read()
+    return store_synthetic_controls(panel, study_members(studies, listed), output_path)
+
+
+def synthetic_control(
+    spark: SparkSession,
+    panel_path: str,
+    output_path: str,
+    zone: int,
+    control_zones: Sequence[int],
+    event: Moment = defaults.EVENT_DATE,
+) -> DataFrame:
+    """Fit a synthetic control to one zone; store the weights and the effects."""
+    members = single_study(spark, zone, control_zones, event)
+    panel = panel_table(spark, panel_path).read()
+    involved = panel.where(F.col("pickup_zone").isin(zone, *control_zones))
+    return store_synthetic_controls(involved, members, output_path)

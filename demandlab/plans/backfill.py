@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.functions.clock import Moment, to_datetime
+from demandlab.functions.clock import Moment, day_text
 from demandlab.operators.panel import demand_panel
 from demandlab.runtime import checkpointed, concurrently
 from demandlab.sources import files
@@ -17,10 +17,6 @@ from demandlab.sources.raw import read_trips
 from demandlab.sources.tables import DailyTable, panel_table
 
 
-def _day_text(day: Moment) -> str:
-    return to_datetime(day).date().isoformat()
-
-
 def _marker(panel: DailyTable, day: str) -> str:
     folder = panel.folder_of(day)
     return f"{folder}/_FINISHED_{files.size_of(panel.spark, folder)}"
@@ -42,11 +38,11 @@ def _write_days(panel: DailyTable, rows: DataFrame) -> list[str]:
 def backfill_panel(
     spark: SparkSession, trips_path: str, panel_path: str, until: Moment | None = None
 ) -> DataFrame:
-    """Write the panel's unfinished days, only those before ``until`` if given, and list all days."""
+    """Write the panel's unfinished days, up to the day before ``until``, and list all days."""
     panel = panel_table(spark, panel_path)
     day = F.col("pickup_hour").cast("date")
     rows = demand_panel(read_trips(spark, trips_path)).where(~day.isin(finished_days(panel)))
-    _write_days(panel, rows if until is None else rows.where(day < _day_text(until)))
+    _write_days(panel, rows if until is None else rows.where(day < day_text(until)))
     return summarise_days(panel.rows_so_far())
 
 
@@ -54,7 +50,7 @@ def rebuild_days(
     spark: SparkSession, trips_path: str, panel_path: str, days: Sequence[Moment]
 ) -> DataFrame:
     """Build the given days anew, finished or not, and list all days."""
-    panel, wanted = panel_table(spark, panel_path), [_day_text(day) for day in days]
+    panel, wanted = panel_table(spark, panel_path), [day_text(day) for day in days]
     rows = demand_panel(read_trips(spark, trips_path))
     written = _write_days(panel, rows.where(F.col("pickup_hour").cast("date").isin(wanted)))
     for day in set(wanted).difference(written).intersection(panel.stored_days()):

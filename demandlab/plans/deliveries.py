@@ -1,7 +1,7 @@
 """Merging deliveries of the live feed into stored tables, without going back to the raw trips.
 
-The ledger of counted messages and the journal lie in the panel's own ``_feed`` folder, which readers
-ignore. Rebuilding the panel from raw trips therefore resets them along with it.
+The ledger of counted messages and the journal lie in the panel's own ``_feed`` folder, which
+readers ignore. Rebuilding the panel from raw trips therefore resets them along with it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,8 @@ def merge_messages(messages: DataFrame, panel_path: str, features_path: str | No
     stop: messages that were counted before change nothing.
     """
     spark = messages.sparkSession
-    panel = panel_table(spark, panel_path)
-    features = feature_table(spark, features_path) if features_path else None
+    panel = panel_table(spark, panel_path).checked()
+    features = feature_table(spark, features_path).checked() if features_path else None
     ledger = MessageLedger(spark, f"{panel_path}/_feed/ledger")
 
     def prepare(change: Change) -> None:
@@ -34,7 +34,7 @@ def merge_messages(messages: DataFrame, panel_path: str, features_path: str | No
         if features:
             whole_panel = panel.rows_not_on(days).unionByName(merged)
             changed = change.stage("changed_features", changed_feature_rows(whole_panel, added))
-            change.stage("features", upsert(features.rows_on(features.days_of(changed)), changed, KEYS))
+            change.stage("features", upsert(features.rows_near(changed), changed, KEYS))
 
     publishers = {"messages": ledger.record, "panel": panel.replace_days}
     if features:

@@ -4,6 +4,6 @@ A data folder holds the tables ``trips``, ``trip_feed``, ``loose_trips``, ``fore
 ``studies`` and ``study_zones`` as ``<name>.parquet``, each a file or a folder. Whatever a report
 stores on the way goes to a new folder under ``spark.checkpoint.dir``.
 
-Where plain SQL can state a result, a constant beside the report does so in DuckDB's dialect, and the
-tests hold the report to it.
+Where plain SQL can state a result, a constant beside the report does so in DuckDB's dialect, and
+the tests hold the report to it.
 """

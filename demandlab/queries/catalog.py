@@ -17,7 +17,17 @@ from demandlab.queries import (
     streams,
 )
 
-TOPICS = (preparation, profiling, exploration, features, models, forecasts, segments, causal, streams)
+TOPICS = (
+    preparation,
+    profiling,
+    exploration,
+    features,
+    models,
+    forecasts,
+    segments,
+    causal,
+    streams,
+)
 
 
 def reports() -> dict[str, Callable[..., DataFrame]]:

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlab.operators import did, synthetic_control
-from demandlab.operators.did_studies import effects_by_study
+from demandlab.operators import did, did_studies, study_members, synthetic_control
 from demandlab.operators.features import established_rows
 from demandlab.operators.panel import demand_only
 from demandlab.plans import analysis
@@ -20,7 +19,11 @@ def _studies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return synthetic_control.study_members(*_studies(spark, data_dir))
+    return study_members.study_members(*_studies(spark, data_dir))
+
+
+def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpointed(demand_only(panel_in(spark, data_dir)))
 
 
 DID_DESIGN_SQL = f"""{FROM_TRIPS_SQL}
@@ -40,11 +43,22 @@ def intervention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.intervention_report(spark, stored_panel_path(spark, data_dir))
 
 
-def did_top_zones_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline effect, with the three busiest established zones as the treated group."""
+def _fit_on_busiest_zones(spark: SparkSession, data_dir: str) -> tuple[did.Regression, list[int]]:
     rows = checkpointed(established_rows(demand_only(panel_in(spark, data_dir))))
     treated = did.busiest_zones(rows)
-    return did.headline_effect(spark, did.fit_did(did.did_design(rows, treated)), treated)
+    return did.fit_did(did.did_design(rows, treated)), treated
+
+
+def did_top_zones_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline effect, with the three busiest established zones as the treated group."""
+    regression, treated = _fit_on_busiest_zones(spark, data_dir)
+    return regression.headline(spark, treated)
+
+
+def did_top_zones_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coefficient of the regression that treats the three busiest established zones."""
+    regression, _ = _fit_on_busiest_zones(spark, data_dir)
+    return regression.report(spark)
 
 
 def did_fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +85,12 @@ def did_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def did_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The difference-in-differences effect of every recorded study."""
-    return effects_by_study(panel_in(spark, data_dir), *_studies(spark, data_dir))
+    return did_studies.effects_by_study(_counts(spark, data_dir), *_studies(spark, data_dir))
+
+
+def did_placebo_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effect found on each day before the event, when nothing had happened yet."""
+    return did_studies.placebo_dates(panel_in(spark, data_dir))
 
 
 CONTROL_MATRIX_SQL = f"""{FROM_TRIPS_SQL}, pools AS (
@@ -96,7 +115,7 @@ FROM hours"""
 
 def control_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each treated zone's hourly demand, aligned with that of its control zones."""
-    return synthetic_control.control_matrix(panel_in(spark, data_dir), _members(spark, data_dir))
+    return study_members.control_matrix(panel_in(spark, data_dir), _members(spark, data_dir))
 
 
 def synthetic_control_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +125,19 @@ def synthetic_control_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_control_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every treated zone's demand after the event against its blend's, stored with the weights."""
-    panel = checkpointed(demand_only(panel_in(spark, data_dir)))
-    output_path = scratch_path(spark, "synthetic-control")
-    return analysis.store_synthetic_controls(panel, _members(spark, data_dir), output_path)
+    panel, members = _counts(spark, data_dir), _members(spark, data_dir)
+    return analysis.store_synthetic_controls(panel, members, scratch_path(spark, "synthetic"))
 
 
 def synthetic_control_placebos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each control zone fitted as if it had been treated, to show what effects arise by chance."""
     return synthetic_control.placebos(panel_in(spark, data_dir), _members(spark, data_dir))
+
+
+def synthetic_control_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every treated zone's mean effect, with a p-value from its study's placebos."""
+    panel, members = _counts(spark, data_dir), _members(spark, data_dir)
+    weights = checkpointed(synthetic_control.control_weights(panel, members))
+    effects = synthetic_control.effects(panel, members, weights)
+    placebos = synthetic_control.placebos(panel, members)
+    return synthetic_control.significance(weights, effects, placebos)

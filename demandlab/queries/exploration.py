@@ -60,6 +60,17 @@ def hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.hotspots(panel_in(spark, data_dir))
 
 
+ESTABLISHED_HOTSPOTS_SQL = f"""{FROM_TRIPS_SQL}
+SELECT pickup_zone, sum(demand_count) / count(*) AS avg_hourly_demand,
+    row_number() OVER (ORDER BY avg_hourly_demand DESC, pickup_zone)::INT AS rank
+FROM established GROUP BY pickup_zone QUALIFY rank <= 20"""
+
+
+def established_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotspots without warm-up rows, so that a short burst cannot put a zone on the list."""
+    return exploration.hotspots(established_rows(panel_in(spark, data_dir)))
+
+
 HOTSPOTS_BY_HOUR_SQL = f"""{FROM_TRIPS_SQL}
 SELECT hour, pickup_zone, count(*) AS n_days, sum(demand_count) / count(*) AS avg_hourly_demand,
     row_number() OVER (PARTITION BY hour ORDER BY avg_hourly_demand DESC, pickup_zone)::INT AS rank
@@ -125,5 +136,6 @@ WHERE pickup_zone = (
 
 def busiest_zone_forecast_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest established zone's series, laid out and split for a forecaster."""
-    busiest = exploration.busiest_zone_rows(established_rows(demand_only(panel_in(spark, data_dir))))
+    rows = established_rows(demand_only(panel_in(spark, data_dir)))
+    busiest = exploration.busiest_zone_rows(rows)
     return series.forecast_frame(with_share_split(busiest)).drop("position")

@@ -105,7 +105,8 @@ def clock_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEXT_HOUR_FEATURES_SQL = f"""{FROM_TRIPS_SQL}, extended AS (
-    SELECT pickup_zone, pickup_hour, demand_count FROM panel WHERE pickup_hour < '2024-01-31 18:00:00'
+    SELECT pickup_zone, pickup_hour, demand_count FROM panel
+    WHERE pickup_hour < '2024-01-31 18:00:00'
     UNION ALL SELECT DISTINCT pickup_zone, TIMESTAMP '2024-01-31 18:00:00', NULL FROM panel
 ), known AS (
     SELECT pickup_zone, pickup_hour, 18 AS hour, 2 AS day_of_week, 1 AS month, 0 AS is_weekend,

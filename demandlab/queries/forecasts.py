@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlab import defaults
-from demandlab.operators import evaluation, forecast_log
+from demandlab.functions.clock import Moment
+from demandlab.operators import evaluation, forecast_log, forecasting
+from demandlab.operators.exploration import busiest_zone_rows
 from demandlab.operators.features import established_rows, feature_rows
 from demandlab.operators.forecasting import ARIMA, SEASONAL, forecast_holdout
+from demandlab.operators.panel import demand_only
 from demandlab.operators.series import fill_gaps
 from demandlab.operators.splits import split_at
 from demandlab.plans import analysis
 from demandlab.queries.inputs import FROM_TRIPS_SQL, panel_in, stored_panel_path, table_path
+from demandlab.runtime import checkpointed
 from demandlab.sources.raw import read_forecast_log
 
 
@@ -31,7 +35,20 @@ def arima_gap_filled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone's forecast from a trend and daily and weekly cycles, with those three parts."""
-    return forecast_holdout(panel_in(spark, data_dir), SEASONAL).drop("n_train", "step")
+    return forecast_holdout(panel_in(spark, data_dir), SEASONAL).drop("n_train")
+
+
+def seasonal_outlook(
+    spark: SparkSession, data_dir: str, target: Moment = defaults.TARGET_HOUR
+) -> DataFrame:
+    """Every zone's seasonal forecast for the 24 hours from the target hour on."""
+    return forecasting.seasonal_outlook(panel_in(spark, data_dir), target)
+
+
+def busiest_zone_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both forecasters beside the observed demand, over the busiest established zone's holdout."""
+    rows = established_rows(demand_only(panel_in(spark, data_dir)))
+    return forecasting.compare_forecasters(checkpointed(busiest_zone_rows(rows)))
 
 
 BASELINE_METRICS_SQL = f"""{FROM_TRIPS_SQL}, errors AS (

@@ -1,6 +1,7 @@
 """Count regressions and tree ensembles: training, predictions and comparisons."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,16 @@ def negative_binomial_coefficients(spark: SparkSession, data_dir: str) -> DataFr
     return count_models.fit_count_model(train, count_models.NEGATIVE_BINOMIAL).coefficients(spark)
 
 
+def count_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both count regressions' coefficients with their tests, and how well each variance fits."""
+    train = _holdout(spark, data_dir).train
+    summaries = [
+        count_models.summarise_fit(model, train).select(F.lit(name).alias("model"), "*")
+        for name, model in count_models.fit_count_models(train).items()
+    ]
+    return reduce(DataFrame.union, summaries)
+
+
 def count_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holdout zone-hour, scored by both count regressions."""
     train, test = _holdout(spark, data_dir)
@@ -104,7 +115,8 @@ def score_with_saved_model(
     model.save(spark, f"{folder}/model")
     scored = training.score_rows(model.transform(rows, "original"), f"{folder}/model")
     matches = (F.abs(F.col("prediction") - F.col("original")) <= 1e-9).alias("matches_original")
-    return store(scored.select(*KEYS, "demand_count", "split", "prediction", matches), f"{folder}/predictions")
+    predictions = scored.select(*KEYS, "demand_count", "split", "prediction", matches)
+    return store(predictions, f"{folder}/predictions")
 
 
 def next_hour_forecast(
@@ -128,7 +140,8 @@ def train_tree_models(
     spark: SparkSession, data_dir: str, ensembles: Mapping[str, Ensemble] = trees.ENSEMBLES
 ) -> DataFrame:
     """Holdout errors of the three tree ensembles, trained on the stored feature table and saved."""
-    features_path, models_path = inputs.stored_features_path(spark, data_dir), scratch_path(spark, "models")
+    features_path = inputs.stored_features_path(spark, data_dir)
+    models_path = scratch_path(spark, "models")
     return training.train_tree_models(spark, features_path, models_path, ensembles=ensembles)
 
 

@@ -51,7 +51,8 @@ def trip_rejection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COERCED_TRIPS_SQL = rf"""
 WITH typed AS (
-    SELECT * REPLACE (try_cast(trim(tpep_pickup_datetime, ' ') AS TIMESTAMP) AS tpep_pickup_datetime),
+    SELECT try_cast(trim(tpep_pickup_datetime, ' ') AS TIMESTAMP) AS tpep_pickup_datetime,
+        pulocationid, trip_distance, fare_amount, total_amount,
         try_cast(trunc(pulocationid) AS BIGINT) AS pickup_zone
     FROM loose_trips
     WHERE regexp_full_match(
@@ -75,7 +76,8 @@ PANEL_SQL = f"{FROM_TRIPS_SQL} FROM panel"
 
 def prepare_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone-by-hour demand panel, as stored."""
-    return preparation.prepare_panel(spark, table_path(data_dir, "trips"), scratch_path(spark, "panel"))
+    panel_path = scratch_path(spark, "panel")
+    return preparation.prepare_panel(spark, table_path(data_dir, "trips"), panel_path)
 
 
 FEATURE_TABLE_SQL = f"{FROM_TRIPS_SQL} FROM features"
@@ -115,7 +117,8 @@ def refresh_feature_table(
     spark: SparkSession, data_dir: str, second_delivery: Moment = defaults.HOLDOUT_CUTOFF
 ) -> DataFrame:
     """The feature table, stored after the feed's first delivery and refreshed with its second."""
-    panel_path, features_path = inputs.stored_panel_path(spark, data_dir), scratch_path(spark, "features")
+    panel_path = inputs.stored_panel_path(spark, data_dir)
+    features_path = scratch_path(spark, "features")
     first, second = _deliveries(spark, data_dir, second_delivery)
     deliveries.merge_messages(first, panel_path)
     preparation.build_features(spark, panel_path, features_path)

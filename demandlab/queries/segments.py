@@ -51,7 +51,8 @@ def segment_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four clusters of established zones, described in the original units."""
-    return segmentation.cluster_summary(segmentation.cluster_zones(zone_profile_compact(spark, data_dir)))
+    clustered = segmentation.cluster_zones(zone_profile_compact(spark, data_dir))
+    return segmentation.cluster_summary(clustered)
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlab import defaults
 from demandlab.operators.count_models import fit_count_model
-from demandlab.operators.splits import split_at
+from demandlab.plans.training import stored_split
 from demandlab.queries import inputs
 from demandlab.queries.forecasts import ERROR_COLUMNS_SQL, FROM_SCORED_SQL
 from demandlab.queries.inputs import FROM_TRIPS_SQL, STEPS_SQL, table_path
 from demandlab.runtime import scratch_path
-from demandlab.sources.tables import feature_table
 from demandlab.streaming import jobs
 
 
@@ -70,7 +69,7 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout's feature rows, streamed through a saved Poisson model."""
     features_path = inputs.stored_features_path(spark, data_dir)
-    train = split_at(feature_table(spark, features_path).read(), defaults.HOLDOUT_CUTOFF).train
+    train = stored_split(spark, features_path, defaults.HOLDOUT_CUTOFF).train
     model_path = scratch_path(spark, "model")
     fit_count_model(train).save(spark, model_path)
     output, state = _output_and_state(spark, "live-scores")

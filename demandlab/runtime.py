@@ -77,8 +77,12 @@ def ship_code() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+def arrow_rows(rows: Iterable[Sequence[Any]], schema: pa.Schema) -> pa.Table:
+    """An Arrow table of rows that list their values in the schema's order."""
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A model-sized result as a DataFrame. Going through Arrow starts no Python workers."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_rows(rows, to_arrow_schema(struct)), struct)

@@ -1,7 +1,5 @@
 """The Spark session used by the command line."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -18,6 +16,6 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "demandlab", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str = "demandlab") -> SparkSession:
     """A session with the library's settings; the master and resources come from spark-submit."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()

@@ -1,5 +1,6 @@
 """Least squares from sums, for designs with few columns and any number of rows."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,13 @@ _INDEPENDENCE = 1e-11
 _FULL_LEVERAGE = 1 - 1e-9
 # Share of the label's sum of squares below which what is left over is rounding error.
 _PERFECT_FIT = 1e-20
+_LEAST_P_VALUE = 1e-12
+
+
+def two_sided_p(z: float) -> float:
+    """The chance of a normal deviate at least this far from 0; a negligible one is 0."""
+    chance = math.erfc(abs(z) / math.sqrt(2))
+    return chance if chance >= _LEAST_P_VALUE else 0.0
 
 
 def independent_columns(gram: np.ndarray) -> list[int]:
@@ -72,11 +80,11 @@ def fit_cells(
     if errors.sum() <= _PERFECT_FIT * squares.sum():
         errors[:] = 0
     n_obs = int(sizes.sum())
-    total = within.sum() + sizes @ (means - sums.sum() / max(n_obs, 1)) ** 2
+    total = float(within.sum() + sizes @ (means - sums.sum() / max(n_obs, 1)) ** 2)
 
     influence = x @ bread
     leverage = (influence * x).sum(axis=1)
     std_errors = None
     if len(kept) == design.shape[1] and leverage.max() < _FULL_LEVERAGE:
         std_errors = np.sqrt(errors / (1 - leverage) ** 2 @ influence**2)
-    return LeastSquaresFit(coefficients, std_errors, len(kept), n_obs, float(errors.sum()), float(total))
+    return LeastSquaresFit(coefficients, std_errors, len(kept), n_obs, float(errors.sum()), total)

@@ -38,7 +38,8 @@ def _most_even(gaps: np.ndarray, weights: np.ndarray) -> np.ndarray:
     It is the positive part of a vector in the constraints' row space, which Newton steps on the
     dual problem find (Mangasarian, 2004).
     """
-    _, strengths, axes = np.linalg.svd(np.vstack((gaps, np.ones(len(weights)))), full_matrices=False)
+    constraints = np.vstack((gaps, np.ones(len(weights))))
+    _, strengths, axes = np.linalg.svd(constraints, full_matrices=False)
     axes = axes[strengths > 1e-12 * strengths[0]]
     if len(axes) == len(weights):
         return weights
@@ -64,7 +65,7 @@ def _most_even(gaps: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def blend_weights(donors: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Non-negative weights, summing to 1, that minimise ``|donors @ weights - target|``.
 
-    Where several do, as with identical donors or more donors than hours, the most even one is taken.
+    Where several do, as with identical donors or more donors than hours, the most even is taken.
     """
     gaps = donors - target[:, None]
     lengths = np.linalg.norm(gaps, axis=0)

@@ -86,6 +86,10 @@ class DailyTable(Table):
         stored = sorted(set(days).intersection(self.stored_days()))
         return self._scan(*map(self.folder_of, stored)) if stored else self._no_rows()
 
+    def rows_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days that ``rows`` fall on."""
+        return self.rows_on(self.days_of(rows)) if self.stored_days() else self._no_rows()
+
     def rows_not_on(self, days: list[str]) -> DataFrame:
         """The stored rows of all but the given days."""
         return self.rows_on(sorted(set(self.stored_days()).difference(days)))

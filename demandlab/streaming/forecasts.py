@@ -9,15 +9,19 @@ from demandlab.operators.panel import demand_only
 from demandlab.plans.training import load_model
 from demandlab.sources import schemas
 from demandlab.sources.journal import Change
-from demandlab.sources.schemas import BIGINT, DATE, DOUBLE, STRING
+from demandlab.sources.schemas import BIGINT, DATE, DOUBLE, STRING, declare
 from demandlab.sources.tables import DailyTable, Table, panel_table
 from demandlab.streaming.runner import resumable_writer, start_merging
 
-DAILY_ERRORS = schemas.declare(model=STRING, pickup_date=DATE, n_scored=BIGINT, mae=DOUBLE, rmse=DOUBLE)
+DAILY_ERRORS = declare(model=STRING, pickup_date=DATE, n_scored=BIGINT, mae=DOUBLE, rmse=DOUBLE)
 
 
 def start_model_scoring(
-    features: DataFrame, model_path: str, output_path: str, state_path: str, every: str | None = None
+    features: DataFrame,
+    model_path: str,
+    output_path: str,
+    state_path: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Score arriving feature rows with a saved model and append the predictions to a table.
 

@@ -1,7 +1,7 @@
 """The streams as jobs over paths.
 
-Given ``every``, such as "1 minute", a job keeps looking for new files. Without it, the job catches up
-with the files that have arrived and returns the stored result; a later run goes on from there.
+Given ``every``, such as "1 minute", a job keeps looking for new files. Without it, the job catches
+up with the files that have arrived and returns the stored result; a later run goes on from there.
 """
 
 from pyspark.sql import DataFrame, SparkSession

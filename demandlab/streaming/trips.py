@@ -1,7 +1,6 @@
 """Tables kept current from arriving trip files: the panel, the hotspots and zone features."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandlab import defaults
@@ -28,7 +27,7 @@ def start_demand_panel(
 
     def merge(batch: DataFrame, change: Change) -> None:
         added = change.stage("added", demand_panel(batch))
-        change.stage("panel", add_panels(panel.rows_on(panel.days_of(added)), added))
+        change.stage("panel", add_panels(panel.rows_near(added), added))
 
     return start_merging(trips, merge, {"panel": panel.replace_days}, state_path, every)
 
@@ -51,12 +50,11 @@ def start_hotspots(
 
     def merge(batch: DataFrame, change: Change) -> None:
         added = change.stage("added", demand_only(demand_panel(batch)))
-        opened = change.stage("opened", added.join(seen.rows_on(seen.days_of(added)), KEYS, "left_anti"))
-        gains = added.selectExpr("pickup_zone", "0 AS n_hours", "demand_count AS total_demand").union(
-            opened.select("pickup_zone", F.lit(1), F.lit(0))
-        )
-        totals = change.stage("activity", add_counts(activity.rows_so_far(), gains, ["pickup_zone"]))
-        change.stage("hotspots", rank_hotspots(totals, hotspots))
+        opened = change.stage("opened", added.join(seen.rows_near(added), KEYS, "left_anti"))
+        new_trips = added.selectExpr("pickup_zone", "0 AS n_hours", "demand_count AS total_demand")
+        new_hours = opened.selectExpr("pickup_zone", "1 AS n_hours", "0 AS total_demand")
+        totals = add_counts(activity.rows_so_far(), new_trips.union(new_hours), ["pickup_zone"])
+        change.stage("hotspots", rank_hotspots(change.stage("activity", totals), hotspots))
 
     publishers = {
         "opened": seen.append,
@@ -83,7 +81,8 @@ def start_zone_features(
         counts = add_counts(recent.rows_so_far(), added, KEYS)
         kept = change.stage("recent", features.latest_rows(counts, features.HISTORY.depth + 1))
         touched = kept.join(added.select("pickup_zone").distinct(), "pickup_zone", "left_semi")
-        change.stage("current", upsert(current.rows_so_far(), features.latest_features(touched), ["pickup_zone"]))
+        changed = change.stage("changed", features.latest_features(touched))
+        change.stage("current", upsert(current.rows_so_far(), changed, ["pickup_zone"]))
 
     publishers = {"recent": recent.write, "current": current.write}
     return start_merging(trips, merge, publishers, state_path, every)

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from demandlab.errors import InputError
-from demandlab.operators import synthetic_control
+from demandlab.operators import study_members, synthetic_control
 from demandlab.plans import analysis
 from demandlab.queries import causal
 from demandlab.queries.preparation import PANEL_SQL
@@ -27,7 +27,7 @@ def test_a_planted_blend_and_effect(spark, tmp_path):
             9: evening + [17, 13, 27, 14, 27, 35],
         },
     )
-    members = synthetic_control.single_study(spark, 9, [1, 2, 3], date(2024, 1, 2))
+    members = study_members.single_study(spark, 9, [1, 2, 3], date(2024, 1, 2))
     effects = to_pandas(analysis.store_synthetic_controls(panel, members, str(tmp_path)), "pickup_hour")
     weights = to_pandas(spark.read.parquet(f"{tmp_path}/weights"), "control_zone")
     assert weights.weight.tolist() == pytest.approx([0.25, 0.75, 0])
@@ -39,7 +39,7 @@ def test_a_planted_blend_and_effect(spark, tmp_path):
 @pytest.mark.parametrize("controls", [[], [9, 1]])
 def test_a_single_study_needs_other_zones_as_controls(spark, controls):
     with pytest.raises(InputError):
-        synthetic_control.single_study(spark, 9, controls, "2024-01-02")
+        study_members.single_study(spark, 9, controls, "2024-01-02")
 
 
 @pytest.fixture(scope="module")
