@@ -98,7 +98,8 @@ def random_trips(random: np.random.Generator, share: float) -> list[tuple]:
         for hour in np.repeat(np.arange(744), random.poisson(share * rate * cycle)):
             distance = round(random.gamma(2, 1.5), 2)
             fare = round(3 + 2.5 * distance + random.uniform(0, 4), 2)
-            trips.append((START + timedelta(hours=hour + random.random()), zone, distance, fare, fare + 2))
+            time = START + timedelta(hours=hour + random.random())
+            trips.append((time, zone, distance, fare, fare + 2))
     trips += trips[::40] + EDGE_TRIPS
     return [trips[index] for index in random.permutation(len(trips))]
 
@@ -108,8 +109,8 @@ def trips_table(random: np.random.Generator) -> pa.Table:
     n = len(table)
     extras = {
         "tpep_dropoff_datetime": table["tpep_pickup_datetime"].take(random.permutation(n)),
-        "passenger_count": pa.array(random.integers(0, 6, n), pa.int32(), mask=random.random(n) < 0.3),
-        "store_and_fwd_flag": pa.array(random.choice(["Y", "N", "", "NaN"], n), mask=random.random(n) < 0.1),
+        "passenger_count": pa.array(random.choice([None, 0, 1, 2, 5], n), pa.int32()),
+        "store_and_fwd_flag": pa.array(random.choice([None, "Y", "N", "", "NaN"], n)),
         "payment_type": pa.nulls(n, pa.int32()),
         "tip_amount": pa.array([1.5] + [NAN] * (n - 1)),
     }

@@ -55,7 +55,8 @@ def test_empty_hours_count_only_once_filled(trips):
 def test_a_rejected_trip_gets_the_first_rule_it_breaks(spark, trips):
     expected = [(*trip, outcome) for outcome, trip in INVALID.items()]
     assert_same_rows(
-        cleaning.rejected_trips(trips), small_frame(spark, expected, f"{TRIP_COLUMNS}, outcome string")
+        cleaning.rejected_trips(trips),
+        small_frame(spark, expected, f"{TRIP_COLUMNS}, outcome string"),
     )
 
 
@@ -90,7 +91,7 @@ def test_quarantine_holds_exactly_the_rejected_rows(spark, odd_dir, tmp_path):
 
 
 def test_only_unreadable_time_text_is_quarantined(spark, odd_dir, tmp_path):
-    clean = preparation.coerce_trips(spark, f"{odd_dir}/loose_trips.parquet", str(tmp_path / "aside"))
+    clean = preparation.coerce_trips(spark, f"{odd_dir}/loose_trips.parquet", f"{tmp_path}/aside")
     aside = to_pandas(spark.read.parquet(str(tmp_path / "aside")))
     assert set(aside.tpep_pickup_datetime) == set(odd_data.LOOSE_TIMES[4:-1])
     assert set(to_pandas(clean).pickup_zone) == {132, 7, 0, -7, -(2**62)}
@@ -113,7 +114,8 @@ def test_wall_clock_arithmetic_ignores_daylight_saving(spark):
     for row in rows.toArrow().to_pylist():
         start = row["time"].replace(minute=0, second=0, microsecond=0)
         assert row["floored"] == row["renumbered"] == start
-        assert row["seconds"] == pytest.approx((row["time"] - clock.EPOCH).total_seconds(), abs=1e-7)
+        seconds = (row["time"] - clock.EPOCH).total_seconds()
+        assert row["seconds"] == pytest.approx(seconds, abs=1e-7)
 
 
 def test_calendar_at_the_turn_of_a_year(spark):

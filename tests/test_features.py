@@ -26,7 +26,8 @@ def test_features_of_a_ramp(ramps):
     expected |= {f"rolling_mean_{k}": (rows.demand_count - (k + 1) / 2, k) for k in (24, 168)}
     expected["rolling_std_24"] = (np.sqrt(50), 24)
     for name, (values, needed) in expected.items():
-        np.testing.assert_allclose(rows[name], np.where(place > needed, values, np.nan), err_msg=name)
+        once_known = np.where(place > needed, values, np.nan)
+        np.testing.assert_allclose(rows[name], once_known, err_msg=name)
 
 
 def test_warm_ups_and_the_stored_schema(ramps):

@@ -95,10 +95,27 @@ def test_zones_that_cannot_be_fitted_repeat_their_last_value(mixed):
 def test_holdout_values_never_reach_the_fit(mixed):
     is_holdout = f"pickup_hour >= timestamp_ntz '{hour(320)}'"
     altered = mixed.selectExpr(*KEYS, f"if({is_holdout}, 999, demand_count) AS demand_count")
-    first, second = (forecasting.forecast_holdout(rows, ARIMA, SEASONAL) for rows in (mixed, altered))
+    first = forecasting.forecast_holdout(mixed, ARIMA, SEASONAL)
+    second = forecasting.forecast_holdout(altered, ARIMA, SEASONAL)
     assert_same_rows(first.drop("demand_count"), second.drop("demand_count"))
 
 
+def test_an_outlook_is_the_forecast_that_the_same_training_rows_give(mixed):
+    outlook = forecasting.seasonal_outlook(mixed, hour(320))
+    assert to_pandas(outlook).groupby("pickup_zone").size().tolist() == [24] * 5
+    holdout = forecasting.forecast_holdout(mixed, SEASONAL).select(*outlook.columns)
+    assert_same_rows(outlook.where("pickup_zone = 1"), to_pandas(holdout, *KEYS).head(24))
+
+
+def test_the_busiest_zone_is_forecast_by_both_models(spark, data_dir, zones):
+    found = to_pandas(forecasts.busiest_zone_forecasts(spark, data_dir), "pickup_hour")
+    observed = zones[132].iloc[192:]
+    for model, series in (("arima", observed.asfreq("h", fill_value=0)), ("seasonal", observed)):
+        for rows, train in holdouts(found[found.model == model], {132: series}):
+            naive = rmse(train.mean() - rows.demand_count)
+            assert rmse(rows.forecast - rows.demand_count) < 1.2 * naive
+
+
 def test_every_odd_zone_gets_finite_errors(spark, odd_dir):
     found = to_pandas(forecasts.forecast_all_zones(spark, odd_dir))
     assert len(found) == 14
@@ -106,7 +123,8 @@ def test_every_odd_zone_gets_finite_errors(spark, odd_dir):
 
 
 def test_error_metrics(spark):
-    rows = small_frame(spark, [(3, 2, 3), (5, 5, 5), (2, 4, 2), (10, 7, 10)], "demand_count int, a int, b int")
+    values = [(3, 2, 3), (5, 5, 5), (2, 4, 2), (10, 7, 10)]
+    rows = small_frame(spark, values, "demand_count int, a int, b int")
     assert evaluation.errors_by_model(rows, ["a", "b"]).collect() == [
         ("a", 4, 1.5, pytest.approx(1.870829)),
         ("b", 4, 0.0, 0.0),
@@ -132,6 +150,7 @@ def test_the_last_revision_counts_even_if_it_is_unusable(spark):
     )
     panel = panel_of(spark, {1: [5]})
     assert sorted(to_pandas(forecast_log.scored_forecasts(log, panel)).forecast_id) == [2, 3]
-    assert to_pandas(forecast_log.leaderboard(log, panel), "rank").model.tolist() == ["b", "a", "lag_1"]
+    ranked = to_pandas(forecast_log.leaderboard(log, panel), "rank")
+    assert ranked.model.tolist() == ["b", "a", "lag_1"]
     best = forecast_log.best_model_per_zone(log, panel).first()
     assert (best.model, best.n_models) == ("a", 2)

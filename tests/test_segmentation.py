@@ -28,7 +28,8 @@ def test_scaling_uses_the_population_deviation_and_ignores_rounding_error(spark)
 
 
 def test_separated_groups_are_found_and_numbered_by_demand(spark):
-    profiles = profiles_of(spark, [group + member / 50 for group in (3, 0, 2, 1) for member in range(3)])
+    values = [group + member / 50 for group in (3, 0, 2, 1) for member in range(3)]
+    profiles = profiles_of(spark, values)
     model = segmentation.fit_clusters(profiles)
     found = to_pandas(model.transform(profiles), "pickup_zone")
     assert found.cluster.tolist() == [3] * 3 + [0] * 3 + [2] * 3 + [1] * 3
@@ -57,9 +58,11 @@ def test_the_sweep_stops_at_the_number_of_distinct_profiles(spark):
 
 def test_segments_are_near_the_best_possible(spark, data_dir):
     found = to_pandas(segments.segment_zones(spark, data_dir))
-    assert_same_rows(found[["pickup_zone", *FEATURES]], run_sql(data_dir, segments.ZONE_PROFILE_SQL))
+    profiles = run_sql(data_dir, segments.ZONE_PROFILE_SQL)
+    assert_same_rows(found[profiles.columns], profiles)
     hotspots = run_sql(data_dir, f"{exploration.HOTSPOTS_SQL} ORDER BY rank")
-    assert found.dropna().sort_values("hotspot_rank").pickup_zone.tolist() == hotspots.pickup_zone.tolist()
+    ranked = found.dropna().sort_values("hotspot_rank")
+    assert ranked.pickup_zone.tolist() == hotspots.pickup_zone.tolist()
 
     points = z_scores(found[FEATURES])
     centres = np.array([points[found.cluster == cluster].mean(axis=0) for cluster in range(4)])

@@ -12,7 +12,15 @@ from demandlab.sources import journal, schemas
 from demandlab.sources.tables import panel_table
 from demandlab.streaming import jobs
 from tests.odd_data import LOG_FIELDS, table_of
-from tests.support import assert_same_rows, fail_once, hour, panel_of, run_sql, write_parts
+from tests.support import (
+    assert_same_rows,
+    fail_once,
+    hour,
+    panel_of,
+    run_sql,
+    to_pandas,
+    write_parts,
+)
 
 
 @pytest.fixture
@@ -50,7 +58,8 @@ def test_trip_streams(odd_dir, follow, job, sql):
 
 
 def test_feed_intake_sets_each_message_aside_once(spark, odd_dir, tmp_path, follow):
-    assert_same_rows(follow(jobs.follow_feed, "trip_feed"), run_sql(odd_dir, streams.FEED_COUNTS_SQL))
+    counts = follow(jobs.follow_feed, "trip_feed")
+    assert_same_rows(counts, run_sql(odd_dir, streams.FEED_COUNTS_SQL))
     messages = f"WITH source AS (SELECT DISTINCT * FROM trip_feed), {STEPS_SQL} SELECT message_id"
     for table, condition in {
         "late": "FROM clean WHERE sent_at > pickup_hour + INTERVAL 3 HOUR",
@@ -75,7 +84,7 @@ def test_a_withdrawn_forecast_leaves_no_trace(spark, tmp_path):
     paths = [f"{tmp_path}/{name}" for name in ("log", "panel", "errors", "state")]
     for part, errors in enumerate(([2.0, 3.0], [3.0])):
         write_parts(table_of(revisions, LOG_FIELDS), tmp_path / "log", 2, only=[part])
-        assert sorted(row.mae for row in jobs.follow_forecast_errors(spark, *paths).collect()) == errors
+        assert sorted(to_pandas(jobs.follow_forecast_errors(spark, *paths)).mae) == errors
 
 
 def test_scoring_resumes_without_repeating_rows(spark, tmp_path):

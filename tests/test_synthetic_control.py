@@ -28,7 +28,8 @@ def test_a_planted_blend_and_effect(spark, tmp_path):
         },
     )
     members = study_members.single_study(spark, 9, [1, 2, 3], date(2024, 1, 2))
-    effects = to_pandas(analysis.store_synthetic_controls(panel, members, str(tmp_path)), "pickup_hour")
+    stored = analysis.store_synthetic_controls(panel, members, str(tmp_path))
+    effects = to_pandas(stored, "pickup_hour")
     weights = to_pandas(spark.read.parquet(f"{tmp_path}/weights"), "control_zone")
     assert weights.weight.tolist() == pytest.approx([0.25, 0.75, 0])
     assert effects.pickup_hour.dt.hour.tolist() == [0, 1, 3]
@@ -93,7 +94,8 @@ def test_effects(spark, odd_dir, fit):
         for row in result[2].itertuples()
     ]
     found = causal.synthetic_control_effects(spark, odd_dir)
-    assert_same_rows(found, pd.DataFrame(expected, columns=found.columns).astype({"pickup_hour": "M8[us]"}), 1e-7)
+    expected = pd.DataFrame(expected, columns=found.columns).astype({"pickup_hour": "M8[us]"})
+    assert_same_rows(found, expected, 1e-7)
 
 
 def test_placebos(spark, odd_dir, fit, batch_size):
@@ -109,6 +111,28 @@ def test_placebos(spark, odd_dir, fit, batch_size):
     assert_same_rows(found, pd.DataFrame(expected, columns=found.columns), 1e-7)
 
 
+def test_p_values_count_the_placebos_that_worsen_at_least_as_much(spark, odd_dir, fit):
+    def worsening(zone, donors, event):
+        _, pre, post = fit(zone, [other for other in donors if other != zone], event)
+        return np.arctan2(round(rmse(post.gap), 9), round(rmse(pre.gap), 9))
+
+    found = causal.synthetic_control_significance(spark, odd_dir).collect()
+    assert {row.study_id for row in found} == {1, 2, 3, 9, 10, 12}
+    for row in found:
+        event, _, controls = odd_data.STUDIES[row.study_id]
+        placebos = sorted(set(controls)) if row.study_id not in (9, 12) else []
+        own = worsening(row.treated_zone, set(controls), event)
+        as_extreme = sum(worsening(zone, placebos, event) >= own - 1e-9 for zone in placebos)
+        assert row.n_placebos == len(placebos)
+        assert row.p_value == (1 + as_extreme) / (1 + len(placebos))
+
+
+def test_slicing_a_wide_study_does_not_change_its_matrix(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(study_members, "COUNTS_PER_SLICE", 2)
+    expected = run_sql(odd_dir, causal.CONTROL_MATRIX_SQL)
+    assert_same_rows(causal.control_matrix(spark, odd_dir), expected)
+
+
 def test_weights_of_large_pools_meet_the_conditions_for_an_optimum(spark, data_dir):
     matrix = run_sql(data_dir, causal.CONTROL_MATRIX_SQL).query("post == 0")
     hours = matrix.groupby(["study_id", "treated_zone"])

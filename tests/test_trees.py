@@ -40,7 +40,7 @@ def expected(data_dir):
 
 
 def test_default_settings_reach_mllib(spark):
-    groves, (subsampled,), (full,) = (settings.estimators() for settings in trees.ENSEMBLES.values())
+    groves, (subsampled,), (full,) = (each.estimators() for each in trees.ENSEMBLES.values())
     assert sum(grove.getNumTrees() for grove in groves) == 100
     assert {grove.getMaxDepth() for grove in groves} == {12}
     assert len({grove.getSeed() for grove in groves}) == len(groves)
@@ -54,7 +54,8 @@ def test_default_settings_reach_mllib(spark):
 def test_the_learning_rate_is_the_share_of_the_residual_that_a_tree_removes(spark):
     rows = panel_of(spark, {1: [10, 20], 2: [110, 120]}).withColumn("hour", F.hour("pickup_hour"))
     stumps = Boosting(trees=2, max_depth=1, learning_rate=0.1)
-    scored = to_pandas(trees.fit_tree_model(rows, stumps, ["pickup_zone", "hour"]).transform(rows), *KEYS)
+    model = trees.fit_tree_model(rows, stumps, ["pickup_zone", "hour"])
+    scored = to_pandas(model.transform(rows), *KEYS)
     assert scored.prediction.tolist() == pytest.approx([14.5, 15.5, 114.5, 115.5])
 
 
@@ -122,7 +123,8 @@ def test_importances(spark, data_dir):
 
 
 def test_the_busiest_zones_first_hundred_hours(spark, data_dir, expected):
-    found = to_pandas(models.busiest_zone_actual_vs_predicted(spark, data_dir, BOOSTING), "position")
+    report = models.busiest_zone_actual_vs_predicted(spark, data_dir, BOOSTING)
+    found = to_pandas(report, "position")
     shown = expected[1].query("pickup_zone == 132").head(100)
     assert found.position.tolist() == list(range(1, 101))
     assert found[KEYS].values.tolist() == shown[KEYS].values.tolist()
@@ -131,7 +133,7 @@ def test_the_busiest_zones_first_hundred_hours(spark, data_dir, expected):
 
 def test_scoring_with_a_saved_model(spark, data_dir, expected):
     found = to_pandas(models.score_with_saved_model(spark, data_dir, FOREST))
-    assert found.split.value_counts().to_dict() == {"train": len(expected[0]), "test": len(expected[1])}
+    assert found.split.value_counts()[["train", "test"]].tolist() == list(map(len, expected))
     assert found.matches_original.all()
 
 
@@ -151,7 +153,7 @@ def test_depth_is_tuned_before_the_holdout(spark, data_dir, expected):
     assert found.is_best.tolist() == [True, False, False]
 
 
-def test_a_training_run_leaves_models_that_later_jobs_can_score_with(spark, data_dir, expected, tmp_path):
+def test_a_training_run_leaves_models_for_later_jobs(spark, data_dir, expected, tmp_path):
     run = training.training_run(spark, f"{data_dir}/trips.parquet", str(tmp_path), ensembles=SMALL)
     metrics = to_pandas(run).set_index("model")
     assert set(metrics.index) == {"poisson", "negative_binomial", *SMALL}
