@@ -3,7 +3,7 @@
 import numpy as np
 
 _TOLERANCE = 1e-11
-_MAX_NEWTON_STEPS = 200
+_MAX_NEWTON_STEPS = 500
 
 
 def _affine_minimum(points: np.ndarray) -> np.ndarray:
@@ -32,11 +32,18 @@ def _nearest_blend(gaps: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         weights = goal
 
 
+def _least_norm(constraints: np.ndarray, required: np.ndarray, live: np.ndarray) -> np.ndarray:
+    """The least weights on the ``live`` columns that meet the constraints, to full precision."""
+    weights = np.zeros(len(live))
+    weights[live] = np.linalg.lstsq(constraints[:, live], required)[0]
+    return weights if weights.min() >= 0 else _least_norm(constraints, required, weights > 0)
+
+
 def _most_even(gaps: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Of all blends that give the same series as ``weights``, the one of least squared weight.
 
-    It is the positive part of a vector in the constraints' row space, which Newton steps on the
-    dual problem find (Mangasarian, 2004).
+    It is the positive part of a vector in the constraints' row space, which damped Newton steps on
+    the dual problem find (Mangasarian, 2004). Should rounding defeat them, ``weights`` still stand.
     """
     constraints = np.vstack((gaps, np.ones(len(weights))))
     _, strengths, axes = np.linalg.svd(constraints, full_matrices=False)
@@ -44,22 +51,21 @@ def _most_even(gaps: np.ndarray, weights: np.ndarray) -> np.ndarray:
     if len(axes) == len(weights):
         return weights
     required = axes @ weights
-    multipliers = required.copy()
 
     def shortfall(at: np.ndarray) -> np.ndarray:
         return required - axes @ np.maximum(at @ axes, 0)
 
+    multipliers, damping = required, 1e-2
     for _ in range(_MAX_NEWTON_STEPS):
         missing = shortfall(multipliers)
-        size = np.linalg.norm(missing)
-        if size < 1e-13:
-            break
+        if np.abs(missing).max() < 1e-14 * (1 + np.linalg.norm(multipliers)):
+            return _least_norm(constraints, constraints @ weights, multipliers @ axes > 0)
         live = axes[:, multipliers @ axes > 0]
-        step = np.linalg.solve(live @ live.T + max(size / 100, 1e-12) * np.eye(len(axes)), missing)
-        while shortfall(multipliers + step) @ step < -1e-3 * (missing @ step):
-            step /= 2
-        multipliers += step
-    return np.maximum(multipliers @ axes, 0)
+        step = np.linalg.solve(live @ live.T + damping * np.eye(len(axes)), missing)
+        while shortfall(multipliers + step) @ step < -0.1 * abs(missing @ step):
+            step, damping = step / 2, damping * 2
+        multipliers, damping = multipliers + step, max(damping / 10, 1e-14)
+    return weights
 
 
 def blend_weights(donors: np.ndarray, target: np.ndarray) -> np.ndarray:
