@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -112,6 +113,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and print the first rows of its result. Returns the exit status."""
     options = vars(build_parser().parse_args(arguments))
     job, result_path, shown = options.pop("job"), options.pop("save_result"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("demandlab").setLevel(logging.INFO)
     try:
         result = job(SparkSession.getActiveSession() or build_session(), **options)
     except InputError as error:

@@ -23,7 +23,8 @@ def current_forecasts(log: DataFrame) -> DataFrame:
     Being an aggregate, this thins out a much-revised forecast before the shuffle.
     """
     latest = F.max(F.struct("issued_at", "forecast_id", "expected_trips")).alias("latest")
-    return log.groupBy(*FORECAST_KEYS).agg(latest).select(*FORECAST_KEYS, "latest.*")
+    # Spark sorts rows to compare structs, which is quickest with the most varied key first.
+    return log.groupBy(*KEYS, "model").agg(latest).select(*FORECAST_KEYS, "latest.*")
 
 
 def beside_actuals(current: DataFrame, actuals: DataFrame) -> DataFrame:

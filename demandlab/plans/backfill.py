@@ -4,18 +4,23 @@ A day is finished once its folder holds a marker that names the size of its file
 written last, so a day that was half written, or damaged afterwards, is built again.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlab.errors import InputError
 from demandlab.functions.clock import Moment, day_text
 from demandlab.operators.panel import demand_panel
+from demandlab.plans.deliveries import feed_folder
 from demandlab.runtime import checkpointed, concurrently
 from demandlab.sources import files
 from demandlab.sources.raw import read_trips
 from demandlab.sources.tables import DailyTable, panel_table
 
+logger = logging.getLogger(__name__)
+
 
 def _marker(panel: DailyTable, day: str) -> str:
     folder = panel.folder_of(day)
@@ -28,10 +33,13 @@ def finished_days(panel: DailyTable) -> list[str]:
 
 
 def _write_days(panel: DailyTable, rows: DataFrame) -> list[str]:
+    if files.exists(panel.spark, feed_folder(panel.path)):
+        raise InputError(f"{panel.path} holds feed messages, which a backfill would drop")
     computed = checkpointed(rows)
     days = panel.days_of(computed)
     panel.replace_days(computed)
     concurrently(panel.spark, lambda day: files.touch(panel.spark, _marker(panel, day)), days)
+    logger.info("Wrote %d days to %s", len(days), panel.path)
     return days
 
 

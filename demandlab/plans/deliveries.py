@@ -15,6 +15,11 @@ from demandlab.sources.raw import read_feed
 from demandlab.sources.tables import feature_table, panel_table
 
 
+def feed_folder(panel_path: str) -> str:
+    """Where a panel keeps its ledger and journal."""
+    return f"{panel_path}/_feed"
+
+
 def merge_messages(messages: DataFrame, panel_path: str, features_path: str | None = None) -> None:
     """Count each new message as a further trip, in the panel and, if given, the feature table.
 
@@ -24,7 +29,7 @@ def merge_messages(messages: DataFrame, panel_path: str, features_path: str | No
     spark = messages.sparkSession
     panel = panel_table(spark, panel_path).checked()
     features = feature_table(spark, features_path).checked() if features_path else None
-    ledger = MessageLedger(spark, f"{panel_path}/_feed/ledger")
+    ledger = MessageLedger(spark, f"{feed_folder(panel_path)}/ledger")
 
     def prepare(change: Change) -> None:
         fresh = change.stage("messages", ledger.unseen(messages))
@@ -39,7 +44,7 @@ def merge_messages(messages: DataFrame, panel_path: str, features_path: str | No
     publishers = {"messages": ledger.record, "panel": panel.replace_days}
     if features:
         publishers["features"] = features.replace_days
-    Journal(spark, f"{panel_path}/_feed/journal", publishers).commit_next(prepare)
+    Journal(spark, f"{feed_folder(panel_path)}/journal", publishers).commit_next(prepare)
 
 
 def merge_delivery(

@@ -1,5 +1,7 @@
 """From raw trip files to the stored panel and feature table. A rerun replaces its output."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.operators import cleaning
@@ -8,14 +10,18 @@ from demandlab.operators.panel import demand_panel
 from demandlab.sources.raw import read_trips
 from demandlab.sources.tables import feature_table, panel_table, store
 
+logger = logging.getLogger(__name__)
+
 
 def prepare_panel(spark: SparkSession, trips_path: str, panel_path: str) -> DataFrame:
     """Store the demand panel of raw trips."""
+    logger.info("Aggregating %s into %s", trips_path, panel_path)
     return panel_table(spark, panel_path).replace(demand_panel(read_trips(spark, trips_path)))
 
 
 def build_features(spark: SparkSession, panel_path: str, features_path: str) -> DataFrame:
     """Store the feature table of a stored panel."""
+    logger.info("Deriving features from %s into %s", panel_path, features_path)
     panel = panel_table(spark, panel_path).read()
     return feature_table(spark, features_path).replace(feature_rows(panel))
 

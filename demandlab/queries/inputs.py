@@ -1,4 +1,4 @@
-"""The tables of a data folder, and the SQL for the steps that most reference queries share."""
+"""The tables of a data folder, and the steps that most of the reports' SQL statements share."""
 
 from pyspark.sql import DataFrame, SparkSession
 

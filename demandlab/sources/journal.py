@@ -6,15 +6,19 @@ them. Copying is repeatable, and a marker file after each phase tells a restarte
 go on. One job at a time may write through a journal.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandlab.errors import InputError
 from demandlab.runtime import concurrently
 from demandlab.sources import files
 from demandlab.sources.tables import store
 
+logger = logging.getLogger(__name__)
+
 # Copies staged rows into their table. Calling it again with the same rows must do no harm.
 Publisher = Callable[[DataFrame], object]
 
@@ -41,24 +45,32 @@ class Journal:
 
     def commit(self, number: int, prepare: Callable[[Change], object]) -> None:
         """Apply change ``number``, skipping the phases that an earlier attempt completed."""
-        staged = f"{self.path}/staged/{number}"
-        if not files.exists(self.spark, staged):
+        if not files.exists(self.spark, self._staged_marker(number)):
             prepare(Change(number, f"{self.path}/rows"))
-            files.touch(self.spark, staged)
+            files.touch(self.spark, self._staged_marker(number))
         self._publish(number)
 
     def commit_next(self, prepare: Callable[[Change], object]) -> None:
         """Finish the latest change if it was interrupted, then apply a new one."""
-        numbers = [int(name) for name in files.names_in(self.spark, f"{self.path}/staged")]
-        if numbers:
-            self._publish(max(numbers))
-        self.commit(max(numbers, default=-1) + 1, prepare)
+        markers = files.names_in(self.spark, f"{self.path}/staged")
+        latest = max((int(name.partition("-")[0]) for name in markers), default=-1)
+        if markers:
+            self._publish(latest)
+        self.commit(latest + 1, prepare)
+
+    def _staged_marker(self, number: int) -> str:
+        return f"{self.path}/staged/{number}-{'-'.join(sorted(self.publishers))}"
 
     def _publish(self, number: int) -> None:
+        published_marker = f"{self.path}/published/{number}"
+        if files.exists(self.spark, published_marker):
+            return
+        if not files.exists(self.spark, self._staged_marker(number)):
+            raise InputError(f"Repeat the interrupted job of {self.path} with the same tables")
+
         def publish(name: str) -> None:
             self.publishers[name](self.spark.read.parquet(f"{self.path}/rows/{name}"))
 
-        published = f"{self.path}/published/{number}"
-        if not files.exists(self.spark, published):
-            concurrently(self.spark, publish, self.publishers)
-            files.touch(self.spark, published)
+        concurrently(self.spark, publish, self.publishers)
+        files.touch(self.spark, published_marker)
+        logger.info("Published change %d of %s", number, self.path)

@@ -25,7 +25,8 @@ def start_model_scoring(
 ) -> StreamingQuery:
     """Score arriving feature rows with a saved model and append the predictions to a table.
 
-    Rows are scored independently, so Spark's own file sink makes this exactly-once.
+    Rows are scored independently, so Spark's own file sink makes this exactly-once. Every new file
+    is scored, so the source must only grow: a day that is rewritten would be scored again.
     """
     scored = load_model(features.sparkSession, model_path).transform(features)
     writer = resumable_writer(scored.select(*schemas.PREDICTIONS.names), state_path, every)
