@@ -28,7 +28,8 @@ from demandlab.solvers.simplex import blend_weights
 from demandlab.sources.schemas import BIGINT, DOUBLE, declare
 
 FIT_KEYS = ["study_id", "treated_zone"]
-FITS_PER_TASK = 64
+# A study gets one batch for each so many weights that it has to find.
+WEIGHTS_PER_BATCH = 5000
 # Series travel in blocks of four weeks, so that no row grows with the length of the history.
 HOURS_PER_BLOCK = 672
 
@@ -49,15 +50,15 @@ _PLACEBO_FITS = declare(
 def _batches(panel: DataFrame, members: DataFrame, is_target: Column) -> DataFrame:
     """Deal each study's targets into batches, each with the series of its targets and controls."""
     is_control, n_batches = ~F.col("is_treated"), F.col("n_batches")
-    sizes = members.groupBy("study_id").agg(
-        F.ceil(F.count_if(is_target) / FITS_PER_TASK).alias("n_batches"),
-        F.bool_or(is_control).alias("has_controls"),
-    )
+    by_work = F.ceil(F.count_if(is_target) * F.count_if(is_control) / WEIGHTS_PER_BATCH)
+    # Every batch needs a copy of the controls, so a few per task are the most that pay.
+    most = F.least(F.count_if(is_target), F.lit(4 * task_count(panel.sparkSession)))
+    sizes = members.groupBy("study_id").agg(F.least(by_work, most).alias("n_batches"))
     own_batch = F.pmod(F.xxhash64("pickup_zone"), n_batches)
     every_batch = F.sequence(F.lit(0), n_batches - 1)
     needed_in = F.when(is_control, every_batch).otherwise(F.array(own_batch))
     requests = (
-        members.join(sizes.where(F.col("has_controls") & (n_batches > 0)), "study_id")
+        members.join(sizes.where(n_batches > 0), "study_id")
         .withColumn("batch", F.explode(needed_in))
         .withColumn("is_target", is_target & (F.col("batch") == own_batch))
         .drop("n_batches", "has_controls")

@@ -68,9 +68,9 @@ def dated_studies():
             yield study, event, set(treated) - set(controls), sorted(set(controls))
 
 
-@pytest.fixture(params=[64, 1], ids=["one task per study", "one task per fit"])
+@pytest.fixture(params=[5000, 1], ids=["one batch per study", "several"])
 def batch_size(request, monkeypatch):
-    monkeypatch.setattr(synthetic_control, "FITS_PER_TASK", request.param)
+    monkeypatch.setattr(synthetic_control, "WEIGHTS_PER_BATCH", request.param)
 
 
 def test_weights(spark, odd_dir, fit, batch_size):
