@@ -3,9 +3,13 @@
 Spark orders NaN above every number, so ``NaN >= 0`` holds. Here NaN means missing, like null.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
 _BIGINT_LIMIT = 2.0**63
 
 
@@ -29,6 +33,23 @@ def truncate_to_bigint(value: Column) -> Column:
     return F.when((value >= -_BIGINT_LIMIT) & (value < _BIGINT_LIMIT), value.try_cast("bigint"))
 
 
+def quantile_sketch(value: Column, rank_error: float) -> Column:
+    """Aggregate: a sketch of doubles whose quantiles are off by under ``rank_error * n`` places.
+
+    This KLL sketch (Karnin, Lang and Liberty, 2016) is sized so that the bound lies some seven
+    standard errors out. It keeps the count and both extremes exactly, and takes in values about
+    three times as fast as ``percentile_approx``.
+    """
+    return F.kll_sketch_agg_double(value, round(8 / rank_error))
+
+
+def sketch_quantiles(sketch: Column, shares: Mapping[str, float]) -> list[Column]:
+    """A column per named quantile of a sketch; null if it holds no values."""
+    has_values = F.kll_sketch_get_n_double(sketch) > 0
+    values = F.kll_sketch_get_quantile_double(sketch, F.lit(list(shares.values())))
+    return [F.when(has_values, values)[index].alias(name) for index, name in enumerate(shares)]
+
+
 def mean_absolute(error: Column) -> Column:
     """Aggregate: the mean absolute error."""
     return F.avg(F.abs(error))

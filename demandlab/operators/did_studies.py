@@ -15,7 +15,7 @@ from demandlab import defaults
 from demandlab.functions.clock import Moment
 from demandlab.operators.did import CELL, CELL_SUMS, WEEK_SLOT, Regression, cell_sums, week_slot
 from demandlab.operators.joins import fan_out_join
-from demandlab.operators.panel import demand_only
+from demandlab.operators.panel import demand_only, pickup_date
 from demandlab.operators.splits import is_before
 from demandlab.runtime import checkpointed, ship_code, task_count
 
@@ -29,7 +29,7 @@ def _panel_cells_by_date(panel: DataFrame, dates: DataFrame) -> DataFrame:
     weeks = (
         panel.groupBy("pickup_hour")
         .agg(*cell_sums())
-        .withColumns({**week_slot(), "day": F.col("pickup_hour").cast("date")})
+        .withColumns({**week_slot(), "day": pickup_date()})
         .drop("pickup_hour")
     )
     probes = (
@@ -61,7 +61,7 @@ def _treated_cells(panel: DataFrame, studies: DataFrame, study_zones: DataFrame)
     """For each study, its treated zones' sums per week slot. ``post`` is null without a date."""
     listed = study_zones.where("is_treated").selectExpr("study_id", "zone_id AS pickup_zone")
     rows = fan_out_join(listed.distinct().join(studies, "study_id"), panel, "pickup_zone")
-    post = (F.col("pickup_hour").cast("date") >= F.col("intervention_date")).cast("int")
+    post = (pickup_date() >= F.col("intervention_date")).cast("int")
     marked = rows.withColumns({"post": post, **week_slot()})
     return marked.groupBy("study_id", "post", *WEEK_SLOT).agg(*cell_sums())
 
@@ -118,7 +118,7 @@ def placebo_dates(
     Nothing happened on those days, so their effects show how large a finding can be by chance.
     """
     before = checkpointed(demand_only(panel).where(is_before(event)))
-    days = before.select(F.col("pickup_hour").cast("date").alias("intervention_date")).distinct()
+    days = before.select(pickup_date().alias("intervention_date")).distinct()
     number = F.unix_date("intervention_date").cast("bigint")
     studies = checkpointed(days.withColumn("study_id", number))
     zones = F.explode(F.lit(list(treated_zones)).cast("array<bigint>")).alias("zone_id")

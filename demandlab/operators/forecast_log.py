@@ -3,13 +3,13 @@
 Forecasters' names are compared as typed: case, white space and accents all matter.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlab.functions.numeric import error_metrics, is_number
 from demandlab.operators import ranking
 from demandlab.operators.evaluation import error_of
-from demandlab.operators.panel import KEYS, demand_only
+from demandlab.operators.panel import KEYS, demand_only, pickup_date
 from demandlab.operators.series import in_time_order
 
 FORECAST_KEYS = ["model", *KEYS]
@@ -39,7 +39,7 @@ def scored_forecasts(log: DataFrame, panel: DataFrame) -> DataFrame:
     return scored.select(*FORECAST_KEYS, "forecast_id", "expected_trips", "demand_count", "error")
 
 
-def errors_by(scored: DataFrame, *groups: str) -> DataFrame:
+def errors_by(scored: DataFrame, *groups: Column | str) -> DataFrame:
     """``n_scored``, ``mae`` and ``rmse`` per group."""
     metrics = error_metrics(F.col("error"))
     return scored.groupBy(*groups).agg(F.count("*").alias("n_scored"), *metrics)
@@ -47,8 +47,7 @@ def errors_by(scored: DataFrame, *groups: str) -> DataFrame:
 
 def daily_errors(scored: DataFrame) -> DataFrame:
     """Each model's errors per day of the forecast hour."""
-    dated = scored.withColumn("pickup_date", F.col("pickup_hour").cast("date"))
-    return errors_by(dated, "model", "pickup_date")
+    return errors_by(scored, "model", pickup_date())
 
 
 def leaderboard(log: DataFrame, panel: DataFrame) -> DataFrame:

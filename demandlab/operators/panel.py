@@ -1,6 +1,6 @@
 """The demand panel: one row per pickup zone and hour in which there was a trip."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlab.operators.cleaning import clean_trips
@@ -15,6 +15,11 @@ MEANS = {
 }
 
 
+def pickup_date() -> Column:
+    """The day of a row's hour."""
+    return F.col("pickup_hour").cast("date").alias("pickup_date")
+
+
 def aggregate_trips(clean: DataFrame) -> DataFrame:
     """Count clean trips per zone and hour, and average their distance, fare and total.
 
@@ -52,3 +57,12 @@ def add_panels(first: DataFrame, second: DataFrame) -> DataFrame:
         for name in MEANS
     ]
     return first.unionByName(second).groupBy(*KEYS).agg(F.sum(count).alias("demand_count"), *means)
+
+
+def summarise_days(panel: DataFrame) -> DataFrame:
+    """Per pickup day: the panel's rows, its distinct zones and their total demand."""
+    return panel.groupBy(pickup_date()).agg(
+        F.count("*").alias("panel_rows"),
+        F.count_distinct("pickup_zone").alias("n_zones"),
+        F.sum("demand_count").alias("demand_count"),
+    )

@@ -5,14 +5,14 @@ written last, so a day that was half written, or damaged afterwards, is built ag
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.errors import InputError
 from demandlab.functions.clock import Moment, day_text
-from demandlab.operators.panel import demand_panel
+from demandlab.operators.panel import demand_panel, pickup_date, summarise_days
 from demandlab.plans.deliveries import feed_folder
 from demandlab.runtime import checkpointed, concurrently
 from demandlab.sources import files
@@ -32,15 +32,21 @@ def finished_days(panel: DailyTable) -> list[str]:
     return [day for day in panel.stored_days() if files.exists(panel.spark, _marker(panel, day))]
 
 
-def _write_days(panel: DailyTable, rows: DataFrame) -> list[str]:
-    if files.exists(panel.spark, feed_folder(panel.path)):
+def _write_days(
+    panel: DailyTable, trips_path: str, wanted: Column, required: Collection[str] = ()
+) -> DataFrame:
+    """Write and mark the days that meet the condition, then summarise all stored days."""
+    spark = panel.spark
+    if files.exists(spark, feed_folder(panel.path)):
         raise InputError(f"{panel.path} holds feed messages, which a backfill would drop")
-    computed = checkpointed(rows)
-    days = panel.days_of(computed)
-    panel.replace_days(computed)
-    concurrently(panel.spark, lambda day: files.touch(panel.spark, _marker(panel, day)), days)
+    rows = checkpointed(demand_panel(read_trips(spark, trips_path)).where(wanted))
+    days = panel.days_of(rows)
+    if absent := sorted(set(required).difference(days)):
+        raise InputError(f"{trips_path} holds no valid trip on {', '.join(absent)}")
+    panel.replace_days(rows)
+    concurrently(spark, lambda day: files.touch(spark, _marker(panel, day)), days)
     logger.info("Wrote %d days to %s", len(days), panel.path)
-    return days
+    return summarise_days(panel.rows_so_far())
 
 
 def backfill_panel(
@@ -48,28 +54,17 @@ def backfill_panel(
 ) -> DataFrame:
     """Write the panel's unfinished days, up to the day before ``until``, and list all days."""
     panel = panel_table(spark, panel_path)
-    day = F.col("pickup_hour").cast("date")
-    rows = demand_panel(read_trips(spark, trips_path)).where(~day.isin(finished_days(panel)))
-    _write_days(panel, rows if until is None else rows.where(day < day_text(until)))
-    return summarise_days(panel.rows_so_far())
+    is_due = F.lit(True) if until is None else pickup_date() < day_text(until)
+    return _write_days(panel, trips_path, is_due & ~pickup_date().isin(finished_days(panel)))
 
 
 def rebuild_days(
     spark: SparkSession, trips_path: str, panel_path: str, days: Sequence[Moment]
 ) -> DataFrame:
-    """Build the given days anew, finished or not, and list all days."""
-    panel, wanted = panel_table(spark, panel_path), [day_text(day) for day in days]
-    rows = demand_panel(read_trips(spark, trips_path))
-    written = _write_days(panel, rows.where(F.col("pickup_hour").cast("date").isin(wanted)))
-    for day in set(wanted).difference(written).intersection(panel.stored_days()):
-        panel.empty_day(day)
-    return summarise_days(panel.rows_so_far())
-
+    """Build the given days anew, finished or not, and list all days.
 
-def summarise_days(panel: DataFrame) -> DataFrame:
-    """Per pickup day: the panel's rows, its distinct zones and their total demand."""
-    return panel.groupBy(F.col("pickup_hour").cast("date").alias("pickup_date")).agg(
-        F.count("*").alias("panel_rows"),
-        F.count_distinct("pickup_zone").alias("n_zones"),
-        F.sum("demand_count").alias("demand_count"),
-    )
+    Nothing is changed if one of them has no trips, as that points to the wrong input.
+    """
+    wanted = [day_text(day) for day in days]
+    panel = panel_table(spark, panel_path)
+    return _write_days(panel, trips_path, pickup_date().isin(wanted), required=wanted)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlab.operators import did, did_studies, study_members, synthetic_control
+from demandlab.operators import did, did_diagnostics, did_studies, study_members, synthetic_control
 from demandlab.operators.features import established_rows
 from demandlab.operators.panel import demand_only
 from demandlab.plans import analysis
@@ -63,7 +63,7 @@ def did_top_zones_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def did_fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and residual statistics of the event's regression, to judge how far to trust it."""
-    return did.fit_diagnostics(did_design(spark, data_dir))
+    return did_diagnostics.fit_diagnostics(did_design(spark, data_dir))
 
 
 DAILY_TRENDS_SQL = f"""
@@ -80,7 +80,7 @@ FROM design GROUP BY pickup_date"""
 
 def did_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treated against control demand day by day, to see whether trends ran parallel."""
-    return did.daily_trends(panel_in(spark, data_dir))
+    return did_diagnostics.daily_trends(panel_in(spark, data_dir))
 
 
 def did_by_study(spark: SparkSession, data_dir: str) -> DataFrame:

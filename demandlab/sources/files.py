@@ -1,5 +1,7 @@
 """The few file operations that Spark has no API for, through Hadoop's file system client."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -21,12 +23,11 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     """Names of the entries of a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return (entry.getPath().getName() for entry in entries)
 
 
 def size_of(spark: SparkSession, folder: str) -> int:

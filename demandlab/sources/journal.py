@@ -54,7 +54,7 @@ class Journal:
         """Finish the latest change if it was interrupted, then apply a new one."""
         markers = files.names_in(self.spark, f"{self.path}/staged")
         latest = max((int(name.partition("-")[0]) for name in markers), default=-1)
-        if markers:
+        if latest >= 0:
             self._publish(latest)
         self.commit(latest + 1, prepare)
 

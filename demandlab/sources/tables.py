@@ -1,6 +1,7 @@
 """Stored tables: Parquet folders with a declared schema and, where it helps, a folder per day."""
 
 from dataclasses import dataclass
+from itertools import islice
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from demandlab.errors import InputError, require_columns
 from demandlab.sources import files, schemas
 
+_NAMES_CHECKED = 200
+
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Replace the folders for the values of ``column`` found in ``rows``, and no others."""
@@ -44,6 +47,7 @@ class Table:
 
     def write(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of any earlier content."""
+        self._require_replaceable()
         rows.select(*self.schema.names).write.parquet(self.path, mode="overwrite")
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -51,6 +55,12 @@ class Table:
         self.write(rows)
         return self._scan(self.path)
 
+    def _require_replaceable(self, *own_prefixes: str) -> None:
+        """Refuse a path that holds anything but a table, which a typing error would wipe out."""
+        for name in islice(files.names_in(self.spark, self.path), _NAMES_CHECKED):
+            if not name.startswith(("part-", "_", ".", *own_prefixes)):
+                raise InputError(f"{self.path} holds {name}, so it is not a table to replace")
+
     def _scan(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
@@ -96,6 +106,7 @@ class DailyTable(Table):
 
     def write(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of all earlier days."""
+        self._require_replaceable(f"{self.day_column}=")
         writer = self._by_day(rows).write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.day_column)
 
@@ -103,10 +114,6 @@ class DailyTable(Table):
         """Replace the days that ``rows`` fall on and leave all others as they are."""
         replace_partitions(self._by_day(rows), self.path, self.day_column)
 
-    def empty_day(self, day: str) -> None:
-        """Replace a day by one without rows."""
-        self._no_rows().write.parquet(self.folder_of(day), mode="overwrite")
-
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days."""
         self._by_day(rows).write.parquet(self.path, mode="append", partitionBy=self.day_column)
