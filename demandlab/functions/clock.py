@@ -45,6 +45,11 @@ def parse_wall_clock(text: Column) -> Column:
     return F.when(trimmed.rlike(_TIME_TEXT), trimmed.try_cast("timestamp_ntz"))
 
 
+def midnight(day: Column) -> Column:
+    """Start of a date."""
+    return day.cast("timestamp_ntz")
+
+
 def floor_to_hour(time: Column) -> Column:
     """Start of the hour, by integer arithmetic. Spark drops the rows whose time is null."""
     return F.window(time, "1 hour")["start"]

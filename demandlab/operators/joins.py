@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlab.runtime import task_count
@@ -16,10 +16,13 @@ def fan_out_join(
     rows: DataFrame,
     key: str,
     how: Literal["inner", "left"] = "inner",
+    condition: Column | bool = True,
     requests_per_salt: int = REQUESTS_PER_SALT,
 ) -> DataFrame:
     """A join in which each request draws many rows, with popular keys spread over tasks.
 
+    A row matches a request if it has the same ``key`` and the pair meets the ``condition``.
+
     Adaptive execution judges skew by a join's input, so it misses a key whose *output* is huge,
     such as a zone listed in a third of all studies. Here the requests for such a key are salted and
     its rows are repeated once per salt. Only as many keys as there are tasks can hold more than one
@@ -39,9 +42,11 @@ def fan_out_join(
         *requests.columns, F.pmod(F.xxhash64(*requests.columns), salts).alias("_salt")
     )
     repeated = rows.join(popular, key, "left").select(
-        *rows.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+        *rows.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_copy")
     )
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    matches = (F.col(key) == F.col("_key")) & (F.col("_salt") == F.col("_copy")) & condition
+    joined = salted.join(repeated.withColumnRenamed(key, "_key"), matches, how)
+    return joined.drop("_key", "_salt", "_copy")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from demandlab.functions.clock import add_hours, hour_number
-from demandlab.operators.panel import KEYS, demand_only
+from demandlab.operators.panel import KEYS, demand_only, pickup_date
 from demandlab.runtime import task_count
 
 HOURS_PER_RUN = 2048
@@ -38,6 +38,17 @@ def forecast_frame(series: DataFrame) -> DataFrame:
     return complete.withColumnsRenamed({"pickup_hour": "ds", "demand_count": "y"})
 
 
+def zone_days(panel: DataFrame) -> DataFrame:
+    """One row per zone and observed day, with its 24 hourly ``counts``; an empty hour has 0.
+
+    A join that hands out whole series moves far fewer rows in this form.
+    """
+    rows = panel.withColumn("hour", F.hour("pickup_hour"))
+    counts = [f"sum(if(hour = {hour}, demand_count, 0))" for hour in range(24)]
+    by_hour = F.array(*map(F.expr, counts)).alias("counts")
+    return rows.repartition("pickup_zone").groupBy("pickup_zone", pickup_date()).agg(by_hour)
+
+
 def with_gap(panel: DataFrame) -> DataFrame:
     """The panel's counts with ``gap``, the number of empty hours up to the zone's next row."""
     hour = hour_number(F.col("pickup_hour"))

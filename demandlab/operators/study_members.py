@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.errors import InputError
-from demandlab.functions.clock import Moment, to_datetime
+from demandlab.functions.clock import Moment, add_hours, midnight, to_datetime
 from demandlab.operators.joins import fan_out_join
-from demandlab.operators.panel import demand_only
+from demandlab.operators.series import zone_days
 from demandlab.runtime import small_frame, task_count
 
-# In the control matrix, a study gets one task for each so many counts that it has per hour.
-COUNTS_PER_SLICE = 1000
+FIT_KEYS = ["study_id", "treated_zone"]
 
 _MEMBERS = "study_id bigint, pickup_zone bigint, is_treated boolean, event timestamp_ntz"
 
@@ -29,7 +28,7 @@ def study_members(studies: DataFrame, study_zones: DataFrame) -> DataFrame:
     roles = study_zones.groupBy("study_id", F.col("zone_id").alias("pickup_zone")).agg(
         F.bool_and("is_treated").alias("is_treated")
     )
-    event = F.col("intervention_date").cast("timestamp_ntz").alias("event")
+    event = midnight(F.col("intervention_date")).alias("event")
     return roles.join(studies.select("study_id", event).dropna(), "study_id")
 
 
@@ -49,58 +48,58 @@ def is_post() -> Column:
     return F.col("pickup_hour") >= F.col("event")
 
 
-def _rosters(members: DataFrame, tasks: int) -> DataFrame:
-    """Per study with zones in both roles: those zones, and how many slices its hours need."""
-    treated, zone = F.col("is_treated"), F.col("pickup_zone")
-    counts_per_hour = F.count_if(treated) * F.count_if(~treated)
+def _rosters(members: DataFrame) -> DataFrame:
+    """The studies that have zones in both roles, with those zones in ascending order."""
+
+    def zones(role: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(role, F.col("pickup_zone"))))
+
     rosters = members.groupBy("study_id", "event").agg(
-        F.collect_list(F.when(treated, zone)).alias("treated_zones"),
-        F.sort_array(F.collect_list(F.when(~treated, zone))).alias("control_zones"),
-        F.least(F.ceil(counts_per_hour / COUNTS_PER_SLICE), F.lit(tasks)).alias("slices"),
+        zones(F.col("is_treated")).alias("treated_zones"),
+        zones(~F.col("is_treated")).alias("control_zones"),
     )
-    return rosters.where(F.col("slices") > 0)
+    return rosters.where((F.size("treated_zones") > 0) & (F.size("control_zones") > 0))
 
 
 def _counts_by_zone(role: Column) -> Column:
-    entry = F.when(role, F.struct("pickup_zone", "demand_count"))
-    return F.map_from_entries(F.collect_list(entry))
+    """Aggregate: the day's counts of the zones in a role that had any trips."""
+    return F.map_from_entries(F.collect_list(F.when(role, F.struct("pickup_zone", "counts"))))
+
+
+def _in_roster_order(zones: str, counts_by_zone: str) -> Column:
+    """The counts of all listed zones, in their order; null for a zone without trips."""
+    listed = F.map_from_arrays(zones, zones)
+    return F.map_zip_with(listed, counts_by_zone, lambda _zone, _listed, counts: counts)
 
 
 def control_matrix(panel: DataFrame, members: DataFrame) -> DataFrame:
     """Each treated zone's demand in its used hours, beside that of all its controls in zone order.
 
-    A study's hours are aligned once and then shared by its treated zones. The hours of a study
-    with many zones are dealt into slices, so that no one task has to write all its rows.
+    A study's zones are aligned once per day. Its days are then dealt out to all tasks, and only
+    there unfolded into hours and treated zones, so that no one task writes a large study's rows.
     """
-    tasks = task_count(panel.sparkSession)
-    rosters = _rosters(members, tasks)
-    listed = members.drop("event").join(rosters.select("study_id", "slices"), "study_id")
-    hours = (
-        fan_out_join(listed, demand_only(panel), "pickup_zone")
-        .withColumn("slice", F.pmod(F.xxhash64("pickup_hour"), F.col("slices")))
-        .repartition(tasks, "study_id", "slice")
-        .groupBy("study_id", "slice", "pickup_hour")
+    days = (
+        fan_out_join(members.drop("event"), zone_days(panel), "pickup_zone")
+        .groupBy("study_id", "pickup_date")
         .agg(
             _counts_by_zone(F.col("is_treated")).alias("treated"),
             _counts_by_zone(~F.col("is_treated")).alias("controls"),
         )
+        .join(_rosters(members), "study_id")
+        .repartition(task_count(panel.sparkSession), "study_id", "pickup_date")
+        .withColumn("treated", _in_roster_order("treated_zones", "treated"))
+        .withColumn("controls", F.map_values(_in_roster_order("control_zones", "controls")))
     )
-    zeros = F.map_from_arrays("control_zones", F.array_repeat(F.lit(0), F.size("control_zones")))
-    slices = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    layouts = rosters.withColumn("zeros", zeros).withColumn("slice", slices)
-    aligned = F.map_zip_with("zeros", "controls", lambda _, zero, count: F.coalesce(count, zero))
-    users = F.when(F.size("controls") > 0, F.col("treated_zones")).otherwise(F.map_keys("treated"))
+
+    def at_hour(counts: Column) -> Column:
+        return F.coalesce(counts[F.col("hour")], F.lit(0))
+
     return (
-        hours.join(layouts, ["study_id", "slice"])
-        .withColumn("control_demand", F.map_values(aligned))
-        .withColumn("treated_zone", F.explode(users))
-        .select(
-            "study_id",
-            "treated_zone",
-            "pickup_hour",
-            is_post().cast("int").alias("post"),
-            F.zeroifnull(F.try_element_at("treated", "treated_zone")).alias("demand_count"),
-            "control_zones",
-            "control_demand",
-        )
+        days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .withColumn("pickup_hour", add_hours(midnight(F.col("pickup_date")), F.col("hour")))
+        .withColumn("control_demand", F.transform("controls", at_hour))
+        .select("*", F.explode("treated").alias("treated_zone", "counts"))
+        .withColumns({"post": is_post().cast("int"), "demand_count": at_hour(F.col("counts"))})
+        .where((F.col("demand_count") > 0) | (F.array_max("control_demand") > 0))
+        .select(*FIT_KEYS, "pickup_hour", "post", "demand_count", "control_zones", "control_demand")
     )

@@ -12,26 +12,23 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from demandlab.functions.clock import hour_number
+from demandlab.functions.clock import midnight
 from demandlab.functions.numeric import root_mean_square
 from demandlab.operators.joins import fan_out_join
 from demandlab.operators.panel import demand_only
-from demandlab.operators.study_members import is_post
+from demandlab.operators.series import zone_days
+from demandlab.operators.study_members import FIT_KEYS, is_post
 from demandlab.runtime import arrow_rows, ship_code, task_count
 from demandlab.solvers.simplex import blend_weights
 from demandlab.sources.schemas import BIGINT, DOUBLE, declare
 
-FIT_KEYS = ["study_id", "treated_zone"]
 # A study gets one batch for each so many weights that it has to find.
 WEIGHTS_PER_BATCH = 5000
-# Series travel in blocks of four weeks, so that no row grows with the length of the history.
-HOURS_PER_BLOCK = 672
 
 _BATCH_KEYS = ["study_id", "batch"]
 _TREATED_FITS = declare(
@@ -47,45 +44,46 @@ _PLACEBO_FITS = declare(
 )
 
 
-def _batches(panel: DataFrame, members: DataFrame, is_target: Column) -> DataFrame:
-    """Deal each study's targets into batches, each with the series of its targets and controls."""
+def _deal_batches(members: DataFrame, is_target: Column) -> DataFrame:
+    """Deal the zones that each study has to fit into batches, and give every batch all controls."""
     is_control, n_batches = ~F.col("is_treated"), F.col("n_batches")
     by_work = F.ceil(F.count_if(is_target) * F.count_if(is_control) / WEIGHTS_PER_BATCH)
     # Every batch needs a copy of the controls, so a few per task are the most that pay.
-    most = F.least(F.count_if(is_target), F.lit(4 * task_count(panel.sparkSession)))
+    most = F.least(F.count_if(is_target), F.lit(4 * task_count(members.sparkSession)))
     sizes = members.groupBy("study_id").agg(F.least(by_work, most).alias("n_batches"))
     own_batch = F.pmod(F.xxhash64("pickup_zone"), n_batches)
     every_batch = F.sequence(F.lit(0), n_batches - 1)
     needed_in = F.when(is_control, every_batch).otherwise(F.array(own_batch))
-    requests = (
+    return (
         members.join(sizes.where(n_batches > 0), "study_id")
         .withColumn("batch", F.explode(needed_in))
         .withColumn("is_target", is_target & (F.col("batch") == own_batch))
-        .drop("n_batches", "has_controls")
+        .drop("n_batches")
     )
-    block = F.floor(hour_number(F.col("pickup_hour")) / HOURS_PER_BLOCK).alias("block")
-    points = F.collect_list(F.struct("pickup_hour", "demand_count")).alias("points")
-    blocks = panel.repartition("pickup_zone").groupBy("pickup_zone", block).agg(points)
-    return fan_out_join(requests, blocks.drop("block"), "pickup_zone", "left")
 
 
 class _Batch:
-    """A batch as a matrix of counts, with a row per hour and a column per zone."""
+    """A batch as a matrix of counts, with a row per hour that has any and a column per zone.
+
+    It is built from one row per zone and day. A zone without trips has one row without a day.
+    """
 
-    def __init__(self, blocks: pa.Table) -> None:
-        self.study_id = blocks["study_id"][0].as_py()
-        self.zones, first_block, column = np.unique(
-            blocks["pickup_zone"].to_numpy(), return_index=True, return_inverse=True
+    def __init__(self, rows: pa.Table) -> None:
+        self.study_id = rows["study_id"][0].as_py()
+        self.zones, first_row, column = np.unique(
+            rows["pickup_zone"].to_numpy(), return_index=True, return_inverse=True
         )
-        self.controls = np.flatnonzero(~blocks["is_treated"].to_numpy()[first_block])
-        self.targets = np.flatnonzero(blocks["is_target"].to_numpy()[first_block])
+        self.controls = np.flatnonzero(~rows["is_treated"].to_numpy()[first_row])
+        self.targets = np.flatnonzero(rows["is_target"].to_numpy()[first_row])
 
-        lists = blocks["points"].combine_chunks()
-        points = lists.flatten()
-        hours, row = np.unique(points.field("pickup_hour").to_numpy(), return_inverse=True)
-        self.is_pre = hours < blocks["event"].to_numpy()[0]
-        self.counts = np.zeros((len(hours), len(self.zones)))
-        self.counts[row, column[pc.list_parent_indices(lists)]] = points.field("demand_count")
+        has_day = rows["pickup_date"].is_valid().to_numpy()
+        days, day = np.unique(rows["pickup_date"].drop_null().to_numpy(), return_inverse=True)
+        hourly = rows["counts"].combine_chunks().flatten().to_numpy()
+        grid = np.zeros((len(days), 24, len(self.zones)))
+        grid[day, :, column[has_day]] = hourly.reshape(-1, 24)
+        active = grid.any(axis=2)
+        hours = days[:, None] + np.arange(24).astype("timedelta64[h]")
+        self.counts, self.is_pre = grid[active], hours[active] < rows["event"].to_numpy()[0]
 
 
 def _fit_batches(
@@ -93,8 +91,8 @@ def _fit_batches(
 ) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_batch(blocks: pa.Table) -> pa.Table:
-        return arrow_rows(fit(_Batch(blocks)), arrow_schema)
+    def fit_batch(rows: pa.Table) -> pa.Table:
+        return arrow_rows(fit(_Batch(rows)), arrow_schema)
 
     ship_code()
     spread = batches.repartition(task_count(batches.sparkSession), *_BATCH_KEYS)
@@ -110,7 +108,7 @@ def _fit_treated(batch: _Batch) -> Iterator[tuple]:
     donors_active = donors.any(axis=1)
     for target in batch.targets:
         observed = batch.counts[:, target]
-        used = donors_active | (observed > 0)
+        used = batch.is_pre & (donors_active | (observed > 0))
         if used.any():
             weights = blend_weights(donors[used], observed[used])
             gaps = (observed - donors @ weights)[used]
@@ -134,8 +132,9 @@ def control_weights(panel: DataFrame, members: DataFrame) -> DataFrame:
     Weights are non-negative and sum to 1. A zone without controls or without a used hour before the
     event is skipped.
     """
-    before_event = F.filter("points", lambda point: point.pickup_hour < F.col("event"))
-    batches = _batches(panel, members, F.col("is_treated")).withColumn("points", before_event)
+    requests = _deal_batches(members, F.col("is_treated"))
+    before_event = midnight(F.col("pickup_date")) < F.col("event")
+    batches = fan_out_join(requests, zone_days(panel), "pickup_zone", "left", before_event)
     fits = _fit_batches(batches, _fit_treated, _TREATED_FITS)
     weights = F.inline(F.arrays_zip("control_zone", "weight"))
     return fits.select(*FIT_KEYS, weights, "n_pre", "pre_rmse")
@@ -168,7 +167,8 @@ def placebos(panel: DataFrame, members: DataFrame) -> DataFrame:
 
     A study with fewer than two controls, or without used hours on either side, is skipped.
     """
-    batches = _batches(panel, members.where(~F.col("is_treated")), F.lit(True))
+    requests = _deal_batches(members.where(~F.col("is_treated")), F.lit(True))
+    batches = fan_out_join(requests, zone_days(panel), "pickup_zone", "left")
     return _fit_batches(batches, _fit_placebos, _PLACEBO_FITS)
 
 

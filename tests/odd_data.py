@@ -35,6 +35,7 @@ EDGE_TRIPS = [
     (datetime(2023, 11, 5, 1, 30), 138, 1.0, 5.0, 6.0),
     (datetime(2023, 12, 31, 23, 10), 7, 1.0, 5.0, 6.0),
     (datetime(1969, 12, 31, 23, 59, 59, 500_000), 60, 1.0, 5.0, 6.0),
+    (datetime(2024, 1, 30, 12), 62, 1.0, 5.0, 6.0),
     (None, 7, 1.0, 5.0, 6.0),
     (None, None, None, None, None),
     (START, None, 1.0, 5.0, 6.0),
@@ -69,10 +70,11 @@ LOOSE_TIMES = [
 ]
 LOOSE_ZONES = [132.0, 132.7, -0.5, -7.9, NAN, None, float("inf"), 2.0**63, -(2.0**62)]
 
-# Per study: its date, its treated zones and its controls. Zones 998 and 999 have no trips.
+# Per study: its date, its treated zones and its controls. Zones 998 and 999 have no trips, and zone
+# 62 has its only one after the event.
 STUDIES = {
     1: (date(2024, 1, 15), [138, 138, 7], [132, -3, HUGE_ZONE, 50, 50]),
-    2: (date(2024, 1, 10), [50], [7, 51, 998, 999]),
+    2: (date(2024, 1, 10), [50], [7, 51, 62, 998, 999]),
     3: (date(2024, 1, 20), [7, -3], [7, 138, HUGE_ZONE]),
     4: (None, [132], [138, 7]),
     5: (date(1960, 1, 1), [132], [138, 7]),

@@ -127,12 +127,6 @@ def test_p_values_count_the_placebos_that_worsen_at_least_as_much(spark, odd_dir
         assert row.p_value == (1 + as_extreme) / (1 + len(placebos))
 
 
-def test_slicing_a_wide_study_does_not_change_its_matrix(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(study_members, "COUNTS_PER_SLICE", 2)
-    expected = run_sql(odd_dir, causal.CONTROL_MATRIX_SQL)
-    assert_same_rows(causal.control_matrix(spark, odd_dir), expected)
-
-
 def test_weights_of_large_pools_meet_the_conditions_for_an_optimum(spark, data_dir):
     matrix = run_sql(data_dir, causal.CONTROL_MATRIX_SQL).query("post == 0")
     hours = matrix.groupby(["study_id", "treated_zone"])
