@@ -55,6 +55,16 @@ def metric_matrix(rows: DataFrame, predictions: Sequence[str] = NAIVE_FORECASTS)
     return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
+def rank_by_rmse(errors: DataFrame, *tie_breaks: str) -> DataFrame:
+    """Add ``rank``, from 1 for the lowest ``rmse``.
+
+    Twelve digits are compared, as equal errors that were summed in another order differ beyond.
+    """
+    rmse = F.format_string("%.11e", "rmse").try_cast("double")
+    ranked = ranking.numbered(errors, [rmse, *tie_breaks])
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
 def first_hours(series: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` earliest rows of one zone's series, with their ``position``."""
     return ranking.top(series, ["pickup_hour"], n, "position")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from demandlab.functions.numeric import error_metrics, is_number
 from demandlab.operators import ranking
-from demandlab.operators.evaluation import error_of
+from demandlab.operators.evaluation import error_of, rank_by_rmse
 from demandlab.operators.panel import KEYS, demand_only, pickup_date
 from demandlab.operators.series import in_time_order
 
@@ -64,9 +64,7 @@ def leaderboard(log: DataFrame, panel: DataFrame) -> DataFrame:
         *(F.lit("baseline"), F.lit("lag_1"), error_of("lag_1").cast("double")),
     )
     predictions = scored.select(*KEYS, entries.alias("source", "model", "error")).distinct()
-    errors = errors_by(predictions, "source", "model")
-    ranked = ranking.numbered(errors, ["rmse", "source", "model"])
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    return rank_by_rmse(errors_by(predictions, "source", "model"), "source", "model")
 
 
 def best_model_per_zone(log: DataFrame, panel: DataFrame) -> DataFrame:
