@@ -71,7 +71,9 @@ def write_parts(table: pa.Table, folder: Path, parts: int, only=None) -> str:
     folder.mkdir(exist_ok=True)
     for number, rows in enumerate(np.array_split(np.arange(len(table)), parts)):
         if only is None or number in only:
-            pq.write_table(table.take(rows), folder / f"part-{number}.parquet")
+            # A running stream must not see the file before it is complete.
+            pq.write_table(table.take(rows), folder / "_arriving")
+            (folder / "_arriving").rename(folder / f"part-{number}.parquet")
     return str(folder)
 
 

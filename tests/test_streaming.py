@@ -9,9 +9,10 @@ from demandlab.operators.features import feature_rows
 from demandlab.queries import exploration, preparation, streams
 from demandlab.queries.inputs import STEPS_SQL, stored_panel_path
 from demandlab.sources import journal, schemas
+from demandlab.sources.raw import stream_files
 from demandlab.sources.tables import panel_table
-from demandlab.streaming import jobs
-from tests.odd_data import LOG_FIELDS, table_of
+from demandlab.streaming import jobs, trips
+from tests.odd_data import LOG_FIELDS, TRIP_FIELDS, table_of
 from tests.support import (
     assert_same_rows,
     fail_once,
@@ -57,6 +58,22 @@ def test_trip_streams(odd_dir, follow, job, sql):
     assert_same_rows(follow(job, "trips"), run_sql(odd_dir, sql))
 
 
+def test_a_running_stream_takes_files_one_batch_at_a_time(spark, tmp_path):
+    rows = table_of([(hour(n // 2), 1, 1.0, float(n), 9.0) for n in (0, 2, 1)], TRIP_FIELDS)
+    folder, paths = tmp_path / "arrivals", (f"{tmp_path}/panel", f"{tmp_path}/state")
+    arriving = stream_files(spark, write_parts(rows, folder, 3, only=[0, 1]), schemas.TRIPS, 1)
+    query = trips.start_demand_panel(arriving, *paths, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_parts(rows, folder, 3, only=[2])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len({batch.batchId for batch in query.recentProgress if batch.numInputRows}) == 3
+    stored = panel_table(spark, paths[0]).read().select("pickup_hour", "demand_count", "avg_fare")
+    assert sorted(stored.collect()) == [(hour(0), 2, 0.5), (hour(1), 1, 2.0)]
+
+
 def test_feed_intake_sets_each_message_aside_once(spark, odd_dir, tmp_path, follow):
     counts = follow(jobs.follow_feed, "trip_feed")
     assert_same_rows(counts, run_sql(odd_dir, streams.FEED_COUNTS_SQL))
