@@ -20,6 +20,11 @@ EVENT_DATE = date(2024, 1, 15)
 # Size of the treated group when it is chosen by demand.
 BUSIEST_TREATED = 3
 
+# The feed comes in two deliveries: the messages sent before this day, and the rest.
+SECOND_DELIVERY = date(2024, 1, 25)
+# The month is backfilled in two runs, of which the first ends before this day.
+BACKFILL_PAUSE = date(2024, 1, 15)
+
 TOP_ZONES = 20
 CLUSTERS = 4
 SEED = 42

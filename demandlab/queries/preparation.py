@@ -101,7 +101,7 @@ MERGED_PANEL_SQL = f"{FROM_TRIPS_AND_FEED_SQL} FROM panel"
 
 
 def merge_feed_into_panel(
-    spark: SparkSession, data_dir: str, second_delivery: Moment = defaults.HOLDOUT_CUTOFF
+    spark: SparkSession, data_dir: str, second_delivery: Moment = defaults.SECOND_DELIVERY
 ) -> DataFrame:
     """The stored panel after the feed has been merged into it in two deliveries."""
     panel_path = inputs.stored_panel_path(spark, data_dir)
@@ -114,7 +114,7 @@ REFRESHED_FEATURE_TABLE_SQL = f"{FROM_TRIPS_AND_FEED_SQL} FROM features"
 
 
 def refresh_feature_table(
-    spark: SparkSession, data_dir: str, second_delivery: Moment = defaults.HOLDOUT_CUTOFF
+    spark: SparkSession, data_dir: str, second_delivery: Moment = defaults.SECOND_DELIVERY
 ) -> DataFrame:
     """The feature table, stored after the feed's first delivery and refreshed with its second."""
     panel_path = inputs.stored_panel_path(spark, data_dir)
@@ -133,7 +133,7 @@ FROM panel GROUP BY ALL"""
 
 
 def backfill_panel_by_day(
-    spark: SparkSession, data_dir: str, pause_at: Moment = defaults.EVENT_DATE
+    spark: SparkSession, data_dir: str, pause_at: Moment = defaults.BACKFILL_PAUSE
 ) -> DataFrame:
     """The days of a panel that is backfilled up to a date, and completed by a second run."""
     trips_path, panel_path = table_path(data_dir, "trips"), scratch_path(spark, "panel")

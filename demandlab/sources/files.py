@@ -5,6 +5,9 @@ from collections.abc import Iterator
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Spark reads no data from files and folders whose names start like this.
+HIDDEN = ("_", ".")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -43,7 +46,7 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     def search(entries: JavaObject) -> str | None:
         for entry in entries:
             child = entry.getPath()
-            if child.getName().startswith(("_", ".")):
+            if child.getName().startswith(HIDDEN):
                 continue
             found = child.toString() if entry.isFile() else search(file_system.listStatus(child))
             if found:

@@ -58,7 +58,7 @@ class Table:
     def _require_replaceable(self, *own_prefixes: str) -> None:
         """Refuse a path that holds anything but a table, which a typing error would wipe out."""
         for name in islice(files.names_in(self.spark, self.path), _NAMES_CHECKED):
-            if not name.startswith(("part-", "_", ".", *own_prefixes)):
+            if not name.startswith(("part-", *files.HIDDEN, *own_prefixes)):
                 raise InputError(f"{self.path} holds {name}, so it is not a table to replace")
 
     def _scan(self, *folders: str) -> DataFrame:
@@ -82,10 +82,13 @@ class DailyTable(Table):
         return sorted(day for (day,) in days.collect())
 
     def stored_days(self) -> list[str]:
-        """The days that have a folder."""
+        """The days that have a folder. Fails if rows lie outside, where they would be missed."""
         prefix = f"{self.day_column}="
-        names = files.names_in(self.spark, self.path)
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        entries = files.names_in(self.spark, self.path)
+        names = [name for name in entries if not name.startswith(files.HIDDEN)]
+        if not all(name.startswith(prefix) for name in names):
+            raise InputError(f"{self.path} is not laid out in one folder per {self.day_column}")
+        return sorted(name.removeprefix(prefix) for name in names)
 
     def folder_of(self, day: str) -> str:
         """Where a day's files lie."""
