@@ -92,7 +92,7 @@ def _add_job(commands: argparse.Action, name: str, job: Job) -> None:
             option.update(default=parameter.default, help=f"{option['help']} [%(default)s]")
         flag = parameter.name.removesuffix("_path").replace("_", "-")
         command.add_argument(f"--{flag}", **option)
-    command.add_argument("--save-result", metavar="PATH", help="also store the result as Parquet")
+    command.add_argument("--save-result", dest="result_path", help="also store the whole result")
     command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print [20]")
 
 
@@ -111,8 +111,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and print the first rows of its result. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path, shown = options.pop("job"), options.pop("save_result"), options.pop("show")
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    paths = [path.rstrip("/") for name, path in options.items() if name.endswith("_path") and path]
+    if len(set(paths)) < len(paths):
+        parser.error("no two paths may be the same, or an output would replace an input")
+    job, result_path, shown = options.pop("job"), options.pop("result_path"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("demandlab").setLevel(logging.INFO)
     try:

@@ -39,7 +39,7 @@ def merge_messages(messages: DataFrame, panel_path: str, features_path: str | No
         if features:
             whole_panel = panel.rows_not_on(days).unionByName(merged)
             changed = change.stage("changed_features", changed_feature_rows(whole_panel, added))
-            change.stage("features", upsert(features.rows_near(changed), changed, KEYS))
+            change.stage("features", upsert(features.same_day_rows(changed), changed, KEYS))
 
     publishers = {"messages": ledger.record, "panel": panel.replace_days}
     if features:

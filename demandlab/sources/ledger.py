@@ -17,7 +17,7 @@ class MessageLedger:
 
     def unseen(self, messages: DataFrame) -> DataFrame:
         """The messages that are not in the ledger, once each."""
-        seen = self._ids.rows_near(messages)
+        seen = self._ids.same_day_rows(messages)
         # Copies collapse within each task, so a message resent endlessly does not skew the shuffle.
         return messages.dropDuplicates(["message_id"]).join(seen, "message_id", "left_anti")
 

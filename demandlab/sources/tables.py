@@ -29,11 +29,14 @@ class Table:
     schema: StructType
 
     def checked(self) -> Self:
-        """This table, after making sure that it has been written and has all declared columns."""
+        """This table, after making sure that it is fully written and has all declared columns."""
+        succeeded = files.exists(self.spark, f"{self.path}/_SUCCESS")
+        if not succeeded and files.exists(self.spark, f"{self.path}/_temporary"):
+            raise InputError(f"The job that writes {self.path} has not finished")
         sample = files.first_data_file(self.spark, self.path)
         if sample is not None:
             require_columns(self.spark.read.parquet(sample), self.schema.names, self.path)
-        elif not files.exists(self.spark, f"{self.path}/_SUCCESS"):
+        elif not succeeded:
             raise InputError(f"There is no table at {self.path}")
         return self
 
@@ -99,7 +102,7 @@ class DailyTable(Table):
         stored = sorted(set(days).intersection(self.stored_days()))
         return self._scan(*map(self.folder_of, stored)) if stored else self._no_rows()
 
-    def rows_near(self, rows: DataFrame) -> DataFrame:
+    def same_day_rows(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that ``rows`` fall on."""
         return self.rows_on(self.days_of(rows)) if self.stored_days() else self._no_rows()
 

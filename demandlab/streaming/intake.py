@@ -51,7 +51,7 @@ def start_feed_intake(
         added = valid.groupBy(*KEYS).agg(
             F.count_if(~is_late).alias("on_time_count"), F.count_if(is_late).alias("late_count")
         )
-        change.stage("counts", add_counts(counts.rows_near(valid), added, KEYS))
+        change.stage("counts", add_counts(counts.same_day_rows(valid), added, KEYS))
 
     publishers = {
         "messages": ledger.record,

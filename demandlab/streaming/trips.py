@@ -27,7 +27,7 @@ def start_demand_panel(
 
     def merge(batch: DataFrame, change: Change) -> None:
         added = change.stage("added", demand_panel(batch))
-        change.stage("panel", add_panels(panel.rows_near(added), added))
+        change.stage("panel", add_panels(panel.same_day_rows(added), added))
 
     return start_merging(trips, merge, {"panel": panel.replace_days}, state_path, every)
 
@@ -50,7 +50,7 @@ def start_hotspots(
 
     def merge(batch: DataFrame, change: Change) -> None:
         added = change.stage("added", demand_only(demand_panel(batch)))
-        opened = change.stage("opened", added.join(seen.rows_near(added), KEYS, "left_anti"))
+        opened = change.stage("opened", added.join(seen.same_day_rows(added), KEYS, "left_anti"))
         new_trips = added.selectExpr("pickup_zone", "0 AS n_hours", "demand_count AS total_demand")
         new_hours = opened.selectExpr("pickup_zone", "1 AS n_hours", "0 AS total_demand")
         totals = add_counts(activity.rows_so_far(), new_trips.union(new_hours), ["pickup_zone"])

@@ -52,3 +52,9 @@ def test_unusable_input_is_reported_in_one_line(spark, tiny_dir, tmp_path, capsy
     assert run("prepare-panel", trips=f"{tiny_dir}/studies.parquet", panel=tmp_path / "panel") == 1
     assert "tpep_pickup_datetime" in capsys.readouterr().err
     assert not (tmp_path / "panel").exists()
+
+
+def test_an_output_cannot_be_put_in_place_of_an_input(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("audit-trips", trips=tmp_path, quarantine=f"{tmp_path}/")
+    assert "no two paths" in capsys.readouterr().err
