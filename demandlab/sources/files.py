@@ -1,10 +1,13 @@
 """The few file operations that Spark has no API for, through Hadoop's file system client."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from demandlab.runtime import scratch_path
+
 # Spark reads no data from files and folders whose names start like this.
 HIDDEN = ("_", ".")
 
@@ -26,6 +29,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared space, which is removed with its content when the block ends."""
+    folder = scratch_path(spark, label)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     """Names of the entries of a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
