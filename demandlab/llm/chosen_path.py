@@ -5,12 +5,14 @@ into the sets that share its value, so a pair of similarity J stays together wit
 Small buckets are searched by brute force on the sketches and large ones are split again. Runs are
 repeated until, at the depths they reached, a pair at the threshold is found with the target recall.
 
-Only connectivity is reported, never all pairs. That also ends the recursion for a crowd of near
-copies: once all sets of a bucket are linked to one pivot, it has nothing more to show.
+Splitting hardly shrinks a crowd of near copies, so a large bucket that is *dense* is searched as it
+stands. Only connectivity is reported, never all pairs. The sets close to a pivot are simply linked to
+it, and only pairs with one of the other sets are compared.
 """
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
@@ -22,13 +24,16 @@ from pyspark.sql import functions as F
 
 from demandlab.errors import InputError
 from demandlab.llm import frames
-from demandlab.llm.components import spanning_links
+from demandlab.llm.components import component_labels
 from demandlab.llm.frames import Columns, Store
 from demandlab.llm.shingles import SKETCH_BITS, TOKENS
+from demandlab.llm.tiles import TILE, tiles
 
 logger = logging.getLogger(__name__)
 
 _ROWS_PER_LANE = 2048
+# A bucket is dense if this share of it is close to a member drawn at random.
+_DENSE_SHARE = 0.25
 # The part of the permitted misses that the sketch filter may cause.
 _SKETCH_SHARE = 0.01
 
@@ -53,8 +58,8 @@ class Search:
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.999
-    bucket_limit: int = 256
-    runs_at_once: int = 16
+    bucket_limit: int = 4096
+    runs_at_once: int = 8
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
@@ -85,46 +90,65 @@ def _distance(first: Column, second: Column) -> Column:
 
 
 def _brute_force(lane: pa.RecordBatch, distance: int) -> Columns:
-    """Links that span the close pairs within each of a lane's small buckets."""
-    lane = lane.sort_by("bucket")
+    """Links that span the close pairs within each of a lane's buckets.
+
+    All rows are held against the row ``gap`` places on, unless the two are connected already.
+    """
+    lane = lane.sort_by([("bucket", "ascending"), ("node", "ascending")])
     bucket, node = lane["bucket"].to_numpy(), lane["node"].to_numpy()
     sketch = lane["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
-    lefts, rights = [], []
-    first = np.arange(len(node))
+    rows = label = np.arange(len(node))
+    bucket_end = np.searchsorted(bucket, bucket, side="right")
     for gap in count(1):
-        first = first[first + gap < len(node)]
-        first = first[bucket[first] == bucket[first + gap]]
-        close = first[np.bitwise_count(sketch[first] ^ sketch[first + gap]).sum(axis=1) <= distance]
-        lefts.append(node[close])
-        rights.append(node[close + gap])
-        if not len(first):
+        rows = rows[rows + gap < bucket_end[rows]]
+        if not len(rows):
             break
-    return spanning_links(np.concatenate(lefts), np.concatenate(rights))
-
+        apart = rows[label[rows] != label[rows + gap]]
+        close = apart[np.bitwise_count(sketch[apart] ^ sketch[apart + gap]).sum(axis=1) <= distance]
+        if len(close):
+            label = component_labels(len(node), label[close], label[close + gap])[label]
+    is_linked = node[label] != node
+    return node[is_linked], node[label[is_linked]]
+
+
+def _around_pivots(crowded: DataFrame, distance: int, store: Store) -> DataFrame:
+    """The members of large buckets, with the bucket's ``pivot`` and ``in_core`` if close to it."""
+    pivot = F.min_by(F.struct("node", "sketch"), F.xxhash64("bucket", "sketch")).alias("pivot")
+    pivots = store(crowded.groupBy("bucket").agg(F.count("*").alias("size"), pivot))
+    in_core = _distance(F.col("sketch"), F.col("pivot.sketch")) <= distance
+    return store(
+        frames.lookup(crowded, pivots, ["bucket"], "size", by="node").select(
+            *crowded.columns, F.col("pivot.node").alias("pivot"), in_core.alias("in_core")
+        )
+    )
 
-def _first_split(sets: DataFrame, runs: range, store: Store) -> DataFrame:
-    """``run``, ``bucket``, ``node`` and ``size`` where a set has company. Most sets have none."""
-    members = sets.select("node", "tokens", F.explode(F.lit(list(runs))).alias("run"))
-    members = members.select("run", "node", _child(F.xxhash64("run")).alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return store(frames.lookup(members, store(sizes), ["bucket"], "size", by="node"))
 
+def _search_buckets(members: DataFrame, distance: int) -> DataFrame:
+    lane = F.pmod("bucket", F.lit(math.ceil((members.count() or 1) / _ROWS_PER_LANE)))
+    lanes = members.select("bucket", "node", "sketch", lane.alias("lane"))
+    schema = "left long, right long"
+    return frames.map_groups(lanes, ["lane"], _brute_force, schema, distance=distance)
 
-def _held_against_pivots(members: DataFrame, distance: int, store: Store) -> DataFrame:
-    """The members of buckets that are not yet linked throughout, with ``size`` and a new ``leader``.
 
-    A member's leader is its bucket's randomly drawn pivot if the two are close, else itself.
-    """
-    pivot = F.min_by(F.struct("node", "sketch"), F.xxhash64("bucket", "sketch"))
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        pivot.alias("pivot"),
-        (F.min("leader") != F.max("leader")).alias("open"),
-    )
-    joined = frames.lookup(members, store(buckets.where("open")), ["bucket"], "size", by="node")
-    is_close = _distance(F.col("sketch"), F.col("pivot.sketch")) <= distance
-    leader = F.when(is_close, F.col("pivot.node")).otherwise(F.col("node"))
-    return store(joined.withColumn("leader", leader).drop("pivot", "open"))
+def _search_level(
+    members: DataFrame, search: Search, store: Store
+) -> tuple[DataFrame, DataFrame | None]:
+    """The links within the small and the dense buckets, and the members of any others."""
+    distance = search.sketch_distance()
+    sizes = members.groupBy("bucket").count()
+    large = store(sizes.where(F.col("count") > search.bucket_limit).select("bucket"))
+    if large.isEmpty():
+        return store(_search_buckets(members, distance)), None
+
+    crowded = _around_pivots(frames.matching(members, large), distance, store)
+    shares = crowded.groupBy("bucket").agg(F.avg(F.col("in_core").cast("int")).alias("share"))
+    dense = store(shares.where(F.col("share") >= _DENSE_SHARE).select("bucket"))
+    crowds = store(frames.matching(crowded.drop("tokens"), dense))
+    cores = crowds.where("in_core").selectExpr("node AS left", "pivot AS right")
+    tiled = tiles(crowds.withColumnRenamed("bucket", "group"), F.lit(2 / search.bucket_limit), store)
+    small = frames.matching(members, large, "anti").select("bucket", "node", "sketch")
+    found = _search_buckets(small.union(tiled.select(F.xxhash64(*TILE), "node", "sketch")), distance)
+    return store(found.union(cores)), store(frames.matching(crowded, dense, "anti"))
 
 
 def candidate_links(sets: DataFrame, search: Search, store: Store) -> DataFrame:
@@ -132,32 +156,18 @@ def candidate_links(sets: DataFrame, search: Search, store: Store) -> DataFrame:
 
     ``sets`` is a stored table of a unique ``node`` with its ``tokens`` and ``sketch``.
     """
-    distance = search.sketch_distance()
-    is_small = F.col("size") <= search.bucket_limit
-    depths: dict[int, int] = {}
-    leaves, links = [], []
+    depths: Counter[int] = Counter()
+    links = []
     while search.recall_after(list(depths.values())) < search.recall:
-        runs = range(len(depths), len(depths) + search.runs_at_once)
-        depths |= dict.fromkeys(runs, 1)
-        placed = _first_split(sets, runs, store)
-        leaves.append(placed.where(is_small).select("bucket", "node"))
-        crowded = placed.where(~is_small).drop("size")
-        members = crowded.join(sets.select("node", "tokens", "sketch"), "node")
-        members = members.withColumn("leader", F.col("node"))
-        unfinished = not crowded.isEmpty()
-        while unfinished:
-            placed = _held_against_pivots(members, distance, store)
-            leaves.append(placed.where(is_small).select("bucket", "node"))
-            crowded = placed.where(~is_small).drop("size")
-            links.append(crowded.select(F.col("node").alias("left"), F.col("leader").alias("right")))
-            members = crowded.withColumn("bucket", _child(F.col("bucket")))
-            unfinished = crowded.agg(F.collect_set("run")).first()[0]
-            depths |= {run: depths[run] + 1 for run in unfinished}
+        runs = list(range(len(depths), len(depths) + search.runs_at_once))
+        members = sets.withColumn("run", F.explode(F.lit(runs)))
+        members = members.withColumn("bucket", F.xxhash64("run"))
+        while runs:
+            depths.update(runs)
+            child = _child(F.col("bucket")).alias("bucket")
+            members = members.select("run", "node", "tokens", "sketch", child)
+            found, members = _search_level(members, search, store)
+            links.append(found)
+            runs = [] if members is None else members.agg(F.collect_set("run")).first()[0]
         logger.info("Finished %d runs, up to %d splits deep", len(depths), max(depths.values()))
-
-    small = frames.union(leaves)
-    lane = F.pmod("bucket", F.lit(math.ceil((small.count() or 1) / _ROWS_PER_LANE)))
-    lanes = small.join(sets.select("node", "sketch"), "node").withColumn("lane", lane)
-    schema = "left long, right long"
-    links.append(frames.map_groups(lanes, ["lane"], _brute_force, schema, distance=distance))
     return frames.union(links).where(F.col("left") != F.col("right")).distinct()

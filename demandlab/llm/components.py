@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 from demandlab.llm.frames import Store
 
 
-def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect what the given ones connect: from each node to its component's least."""
-    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    left, right = np.split(ends, 2)
-    parent = np.arange(len(nodes))
+def component_labels(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node of a small graph, numbered from 0, the least node of its component."""
+    parent = np.arange(n_nodes)
     while len(left):
         np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(parent[parent], parent):
             parent = parent[parent]
         apart = parent[left] != parent[right]
         left, right = parent[left[apart]], parent[right[apart]]
-    has_parent = nodes[parent] != nodes
-    return nodes[has_parent], nodes[parent[has_parent]]
+    return parent
+
+
+def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect what the given ones connect: from each node to its component's least."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    least = nodes[component_labels(len(nodes), *np.split(ends, 2))]
+    return nodes[least != nodes], least[least != nodes]
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

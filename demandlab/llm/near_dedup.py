@@ -14,7 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlab.llm import arrays, frames
@@ -22,6 +22,7 @@ from demandlab.llm.chosen_path import Search, candidate_links
 from demandlab.llm.components import components, spanning_links
 from demandlab.llm.frames import ROW_KEY, Columns, Store
 from demandlab.llm.shingles import shingle_sets, similarities, summaries
+from demandlab.llm.tiles import TILE, tiles
 
 SETS_PER_BLOCK = 256
 SHINGLES_PER_BLOCK = 500_000
@@ -90,36 +91,12 @@ def _with_cores(members: DataFrame, closeness: float, store: Store) -> DataFrame
     )
 
 
-def _tiles(members: DataFrame, block_sets: int, store: Store) -> DataFrame:
-    """Each member once for every pair of blocks (``first``, ``second``) that it takes part in.
-
-    A group's outer blocks are numbered before those of its core, and every tile has an outer one.
-    """
-    in_core = F.col("leader") == F.col("group")
-    load = F.greatest(F.lit(1 / block_sets), F.col("length") / SHINGLES_PER_BLOCK)
-
-    def blocks(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.least(load, F.lit(1))).otherwise(0)))
-
-    layout = members.groupBy("group").agg(
-        F.count("*").alias("size"), blocks(~in_core).alias("outer"), blocks(in_core).alias("inner")
-    )
-    outer, inner, draw = F.col("outer"), F.col("inner"), F.hash("node")
-    placed = frames.lookup(members, store(layout.where(outer > 0)), ["group"], "size", by="node")
-    block = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
-    return placed.select("*", block.alias("block"), F.explode(partners).alias("partner")).select(
-        *("group", "node", "weight", "leader", "shingles", "block"),
-        F.least("block", "partner").alias("first"),
-        F.greatest("block", "partner").alias("second"),
-    )
-
-
 def _checked(members: DataFrame, threshold: float, block_sets: int, store: Store) -> DataFrame:
     """Each member's class ``label``, and ``n_links`` to the documents of other sets."""
-    tiles = _tiles(members, block_sets, store)
-    keys, schema = ["group", "first", "second"], "node long, n_links long, left long, right long"
-    found = store(frames.map_groups(tiles, keys, _compare_tile, schema, threshold=threshold))
+    load = F.greatest(F.lit(1 / block_sets), F.col("length") / SHINGLES_PER_BLOCK)
+    dealt = tiles(members.withColumn("in_core", F.col("leader") == F.col("group")), load, store)
+    schema = "node long, n_links long, left long, right long"
+    found = store(frames.map_groups(dealt, TILE, _compare_tile, schema, threshold=threshold))
     classes = components(found.where(F.col("right").isNotNull()), store)
     leaders = members.groupBy("leader").agg(
         F.count("*").alias("size"), F.sum("weight").alias("following")
