@@ -58,9 +58,14 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def iteration_task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
-    """Partitions for data that is scanned many times, where a nearly idle task only adds delay."""
-    return max(2, min(task_count(spark), math.ceil(n_rows / rows_per_task)))
+def iteration_task_count(n_rows: int, rows_per_task: int) -> int:
+    """Partitions for training rows, which are scanned many times.
+
+    MLlib seeds its samples per partition, so the count follows the rows alone and no setting of the
+    session. Each task ships statistics of the whole model after every scan. The square root keeps
+    that cost in step with the scan's, starting from ``rows_per_task``.
+    """
+    return max(2, math.ceil(math.sqrt(n_rows / rows_per_task)))
 
 
 def concurrently(
