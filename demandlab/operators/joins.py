@@ -26,7 +26,8 @@ def fan_out_join(
     Adaptive execution judges skew by a join's input, so it misses a key whose *output* is huge,
     such as a zone listed in a third of all studies. Here the requests for such a key are salted and
     its rows are repeated once per salt. Only as many keys as there are tasks can hold more than one
-    task's share, which bounds the list of keys that is broadcast.
+    task's share, which bounds the list of keys that is broadcast. Both sides are dealt out by key
+    and salt before the join, so the spread also holds where Spark decides to broadcast one.
     """
     tasks = task_count(requests.sparkSession)
     popular = F.broadcast(
@@ -45,7 +46,8 @@ def fan_out_join(
         *rows.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_copy")
     )
     matches = (F.col(key) == F.col("_key")) & (F.col("_salt") == F.col("_copy")) & condition
-    joined = salted.join(repeated.withColumnRenamed(key, "_key"), matches, how)
+    repeated = repeated.withColumnRenamed(key, "_key").repartition(tasks, "_key", "_copy")
+    joined = salted.repartition(tasks, key, "_salt").join(repeated, matches, how)
     return joined.drop("_key", "_salt", "_copy")
 
 

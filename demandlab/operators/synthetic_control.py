@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from demandlab.functions.clock import midnight
 from demandlab.functions.numeric import root_mean_square
@@ -24,7 +24,7 @@ from demandlab.operators.panel import demand_only
 from demandlab.operators.series import zone_days
 from demandlab.operators.study_members import FIT_KEYS, is_post
 from demandlab.runtime import arrow_rows, ship_code, task_count
-from demandlab.solvers.simplex import blend_weights
+from demandlab.solvers.simplex import best_blend
 from demandlab.sources.schemas import BIGINT, DOUBLE, declare
 
 # A study gets one batch for each so many weights that it has to find.
@@ -38,9 +38,15 @@ _TREATED_FITS = declare(
     weight=ArrayType(DOUBLE),
     n_pre=BIGINT,
     pre_rmse=DOUBLE,
+    converged=BooleanType(),
 )
 _PLACEBO_FITS = declare(
-    study_id=BIGINT, placebo_zone=BIGINT, pre_rmse=DOUBLE, post_rmse=DOUBLE, mean_effect=DOUBLE
+    study_id=BIGINT,
+    placebo_zone=BIGINT,
+    pre_rmse=DOUBLE,
+    post_rmse=DOUBLE,
+    mean_effect=DOUBLE,
+    converged=BooleanType(),
 )
 
 
@@ -104,59 +110,78 @@ def _rmse(gaps: np.ndarray) -> float:
 
 
 def _fit_treated(batch: _Batch) -> Iterator[tuple]:
-    donors, donor_zones = batch.counts[:, batch.controls], batch.zones[batch.controls]
-    donors_active = donors.any(axis=1)
+    donors = batch.counts[np.ix_(batch.is_pre, batch.controls)]
+    donor_zones, donors_active = batch.zones[batch.controls], donors.any(axis=1)
     for target in batch.targets:
-        observed = batch.counts[:, target]
-        used = batch.is_pre & (donors_active | (observed > 0))
+        observed = batch.counts[batch.is_pre, target]
+        used = donors_active | (observed > 0)
         if used.any():
-            weights = blend_weights(donors[used], observed[used])
+            # An unused hour is all zeros and cannot move the fit, so it need not be cut out.
+            weights, converged = best_blend(donors, observed)
             gaps = (observed - donors @ weights)[used]
-            yield batch.study_id, batch.zones[target], donor_zones, weights, len(gaps), _rmse(gaps)
+            fit = donor_zones, weights, len(gaps), _rmse(gaps), converged
+            yield batch.study_id, batch.zones[target], *fit
 
 
 def _fit_placebos(batch: _Batch) -> Iterator[tuple]:
-    pre, post = batch.counts[batch.is_pre], batch.counts[~batch.is_pre]
+    pre, post = np.split(batch.counts, [batch.is_pre.sum()])
     if len(batch.zones) < 2 or len(pre) == 0 or len(post) == 0:
         return
     for target in batch.targets:
-        weights = blend_weights(np.delete(pre, target, axis=1), pre[:, target])
-        contrast = np.insert(-weights, target, 1)
+        # With the target moved to the front for a while, the other zones are a view and no copy.
+        batch.counts[:, [0, target]] = batch.counts[:, [target, 0]]
+        weights, converged = best_blend(pre[:, 1:], pre[:, 0])
+        contrast = np.append(1, -weights)
         before, after = pre @ contrast, post @ contrast
-        yield batch.study_id, batch.zones[target], _rmse(before), _rmse(after), after.mean()
+        batch.counts[:, [0, target]] = batch.counts[:, [target, 0]]
+        fit = _rmse(before), _rmse(after), after.mean(), converged
+        yield batch.study_id, batch.zones[target], *fit
 
 
 def control_weights(panel: DataFrame, members: DataFrame) -> DataFrame:
     """Each treated zone's weight on each control, and how well the blend fits before the event.
 
     Weights are non-negative and sum to 1. A zone without controls or without a used hour before the
-    event is skipped.
+    event is skipped. ``converged`` is false if a tie between equally good blends was left open.
     """
     requests = _deal_batches(members, F.col("is_treated"))
     before_event = midnight(F.col("pickup_date")) < F.col("event")
     batches = fan_out_join(requests, zone_days(panel), "pickup_zone", "left", before_event)
     fits = _fit_batches(batches, _fit_treated, _TREATED_FITS)
     weights = F.inline(F.arrays_zip("control_zone", "weight"))
-    return fits.select(*FIT_KEYS, weights, "n_pre", "pre_rmse")
+    return fits.select(*FIT_KEYS, weights, "n_pre", "pre_rmse", "converged")
+
+
+def _effect_terms(counts: DataFrame, members: DataFrame, weights: DataFrame) -> DataFrame:
+    """For each fit and hour from the event on: its own row, its weighted controls' and a blank."""
+    fits = weights.select(*FIT_KEYS).distinct()
+    controls = members.where(~F.col("is_treated")).join(fits, "study_id", "left_semi")
+    active = fan_out_join(controls, counts, "pickup_zone", condition=is_post())
+    blanks = fan_out_join(fits, active.select("study_id", "pickup_hour").distinct(), "study_id")
+
+    positive = weights.where(F.col("weight") > 0).withColumnRenamed("control_zone", "pickup_zone")
+    own = fits.select(*FIT_KEYS, "treated_zone", F.lit(0.0))
+    terms = positive.select(*FIT_KEYS, "pickup_zone", "weight").union(own)
+    terms = terms.join(members.select("study_id", "event").distinct(), "study_id")
+    rows = fan_out_join(terms, counts, "pickup_zone", condition=is_post())
+    return rows.unionByName(blanks, allowMissingColumns=True)
 
 
 def effects(panel: DataFrame, members: DataFrame, weights: DataFrame) -> DataFrame:
     """From the event on, each fitted zone's observed demand, its blend's, and their difference.
 
-    The weights are read more than once, so pass them stored or checkpointed.
+    Most weights are zero, so only the others draw their zone's hours. The hours in which any control
+    had trips are found once per study. The weights are read more than once, so pass them stored or
+    checkpointed.
     """
-    controls = weights.select(*FIT_KEYS, F.col("control_zone").alias("pickup_zone"), "weight")
-    treated = weights.select(*FIT_KEYS).distinct().select(*FIT_KEYS, "treated_zone", F.lit(0.0))
-    terms = controls.union(treated).join(members.select("study_id", "event").distinct(), "study_id")
     demand = F.col("demand_count")
     own_demand = F.when(F.col("pickup_zone") == F.col("treated_zone"), demand).otherwise(0)
     return (
-        fan_out_join(terms, demand_only(panel), "pickup_zone")
-        .where(is_post())
+        _effect_terms(demand_only(panel), members, weights)
         .groupBy(*FIT_KEYS, "pickup_hour")
         .agg(
             F.sum(own_demand).alias("demand_count"),
-            F.sum(F.col("weight") * demand).alias("synthetic_demand"),
+            F.sum(F.zeroifnull(F.col("weight") * demand)).alias("synthetic_demand"),
         )
         .withColumn("effect", demand - F.col("synthetic_demand"))
     )
@@ -188,7 +213,7 @@ def significance(weights: DataFrame, effect_rows: DataFrame, placebo_fits: DataF
     as_extreme = F.count("placebo_zone").over(study.orderBy(worsening.desc()))
     n_placebos = F.count("placebo_zone").over(study)
     return (
-        treated.unionByName(placebo_fits, allowMissingColumns=True)
+        treated.unionByName(placebo_fits.drop("converged"), allowMissingColumns=True)
         .withColumns({"n_placebos": n_placebos, "p_value": (1 + as_extreme) / (1 + n_placebos)})
         .where(F.col("placebo_zone").isNull())
         .drop("placebo_zone")

@@ -1,11 +1,20 @@
 """The blend of donor series that comes closest to a target series."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 _TOLERANCE = 1e-11
 _MAX_NEWTON_STEPS = 500
 
 
+class Blend(NamedTuple):
+    """Weights that fit best. If not ``converged``, equally good ones may be more even."""
+
+    weights: np.ndarray
+    converged: bool
+
+
 def _affine_minimum(points: np.ndarray) -> np.ndarray:
     """Weights of any sign that sum to 1 and bring the columns' blend nearest to the origin."""
     others = np.linalg.lstsq(points[:, 1:] - points[:, :1], -points[:, 0])[0]
@@ -39,11 +48,11 @@ def _least_norm(constraints: np.ndarray, required: np.ndarray, live: np.ndarray)
     return weights if weights.min() >= 0 else _least_norm(constraints, required, weights > 0)
 
 
-def _most_even(gaps: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _most_even(gaps: np.ndarray, weights: np.ndarray) -> np.ndarray | None:
     """Of all blends that give the same series as ``weights``, the one of least squared weight.
 
     It is the positive part of a vector in the constraints' row space, which damped Newton steps on
-    the dual problem find (Mangasarian, 2004). Should rounding defeat them, ``weights`` still stand.
+    the dual problem find (Mangasarian, 2004). Should rounding defeat them, there is no result.
     """
     constraints = np.vstack((gaps, np.ones(len(weights))))
     _, strengths, axes = np.linalg.svd(constraints, full_matrices=False)
@@ -65,20 +74,22 @@ def _most_even(gaps: np.ndarray, weights: np.ndarray) -> np.ndarray:
         while shortfall(multipliers + step) @ step < -0.1 * abs(missing @ step):
             step, damping = step / 2, damping * 2
         multipliers, damping = multipliers + step, max(damping / 10, 1e-14)
-    return weights
+    return None
 
 
-def blend_weights(donors: np.ndarray, target: np.ndarray) -> np.ndarray:
+def best_blend(donors: np.ndarray, target: np.ndarray) -> Blend:
     """Non-negative weights, summing to 1, that minimise ``|donors @ weights - target|``.
 
     Where several do, as with identical donors or more donors than hours, the most even is taken.
     """
     gaps = donors - target[:, None]
-    lengths = np.linalg.norm(gaps, axis=0)
+    lengths = np.sqrt(np.einsum("ij,ij->j", gaps, gaps))
     weights = _nearest_blend(gaps, lengths)
     point = gaps @ weights
     # Only donors on the same face of the hull as the nearest point can share the weight.
     slack = _TOLERANCE * (lengths @ weights) * np.maximum(lengths, lengths @ weights)
     tied = (point @ gaps - point @ point <= slack) | (weights > 0)
-    weights[tied] = _most_even(gaps[:, tied], weights[tied])
-    return weights / weights.sum()
+    even = _most_even(gaps[:, tied], weights[tied])
+    if even is not None:
+        weights[tied] = even
+    return Blend(weights / weights.sum(), even is not None)

@@ -11,9 +11,10 @@ from demandlab.operators import study_members, synthetic_control
 from demandlab.plans import analysis
 from demandlab.queries import causal
 from demandlab.queries.preparation import PANEL_SQL
+from demandlab.runtime import small_frame
 from tests import odd_data
 from tests.brute_force import blend_weights
-from tests.support import assert_same_rows, panel_of, rmse, run_sql, to_pandas
+from tests.support import assert_same_rows, hour, panel_of, rmse, run_sql, to_pandas
 
 
 def test_a_planted_blend_and_effect(spark, tmp_path):
@@ -32,11 +33,29 @@ def test_a_planted_blend_and_effect(spark, tmp_path):
     effects = to_pandas(stored, "pickup_hour")
     weights = to_pandas(spark.read.parquet(f"{tmp_path}/weights"), "control_zone")
     assert weights.weight.tolist() == pytest.approx([0.25, 0.75, 0])
+    assert weights.converged.all()
     assert effects.pickup_hour.dt.hour.tolist() == [0, 1, 3]
     assert effects.synthetic_demand.tolist() == pytest.approx([22, 30, 1])
     assert effects.effect.tolist() == pytest.approx([5, 5, -1])
 
 
+def test_a_large_study_joins_no_pair_without_weight_yet_keeps_its_hours(spark):
+    treated, controls = range(30), range(100, 160)
+    # In the last hour only a control that has no weight in any fit has a trip.
+    panel = panel_of(spark, dict.fromkeys([*treated, *controls], [2] * 9) | {159: [2] * 10})
+    listed = [(1, zone, zone in treated, hour(0)) for zone in (*treated, *controls)]
+    columns = "study_id long, pickup_zone long, is_treated boolean, event timestamp_ntz"
+    members = small_frame(spark, listed, columns)
+    pairs = [(1, t, c, float(c == 100 + t)) for t in treated for c in controls]
+    columns = "study_id long, treated_zone long, control_zone long, weight double"
+    weights = small_frame(spark, pairs, columns)
+
+    found = to_pandas(synthetic_control.effects(panel, members, weights))
+    assert len(found) == 30 * 10 and (found.effect == 0).all()
+    assert set(found[found.pickup_hour == hour(9)].synthetic_demand) == {0}
+    assert synthetic_control._effect_terms(panel, members, weights).count() <= 3 * len(found)
+
+
 @pytest.mark.parametrize("controls", [[], [9, 1]])
 def test_a_single_study_needs_other_zones_as_controls(spark, controls):
     with pytest.raises(InputError):
