@@ -19,6 +19,18 @@ from demandlab.operators.panel import demand_only, pickup_date
 from demandlab.operators.splits import is_before
 from demandlab.runtime import checkpointed, ship_code, task_count
 
+# A placebo date needs this many of each group's rows on either side, and this share of them.
+MIN_PLACEBO_ROWS = 24
+MIN_PLACEBO_SHARE = 0.1
+
+# The panel rows of each group and period, with their values of ``treated`` and ``post``.
+_ROW_COUNTS = {
+    "n_treated_pre": (1, 0),
+    "n_treated_post": (1, 1),
+    "n_control_pre": (0, 0),
+    "n_control_post": (0, 1),
+}
+
 
 def _panel_cells_by_date(panel: DataFrame, dates: DataFrame) -> DataFrame:
     """For each ``intervention_date``, the whole panel's sums per week slot before and from it.
@@ -68,22 +80,20 @@ def _treated_cells(panel: DataFrame, studies: DataFrame, study_zones: DataFrame)
 
 def _fit_study(cells: pa.Table) -> pa.Table:
     estimate = (None, None) if cells["post"].null_count else Regression.from_cells(cells).estimate()
+    treated, post, size = (cells[name].to_numpy() for name in ("treated", "post", "size"))
+    counts = {name: [size @ ((treated == t) & (post == p))] for name, (t, p) in _ROW_COUNTS.items()}
     return pa.table(
         {
             "study_id": cells["study_id"][:1],
-            "n_treated_rows": [cells["treated"].to_numpy() @ cells["size"].to_numpy()],
+            "n_treated_rows": [treated @ size],
+            **counts,
             "effect": pa.array(estimate[:1], pa.float64()),
             "std_error": pa.array(estimate[1:2], pa.float64()),
         }
     )
 
 
-def effects_by_study(panel: DataFrame, studies: DataFrame, study_zones: DataFrame) -> DataFrame:
-    """Each study's effect and HC3 error, with all zones but its treated ones as controls.
-
-    They are null for a study without a date or whose coefficients are not unique. The panel is read
-    twice, so pass it stored or checkpointed.
-    """
+def _fit_studies(panel: DataFrame, studies: DataFrame, study_zones: DataFrame) -> DataFrame:
     counts = demand_only(panel)
     events = studies.select("study_id", "intervention_date")
     dated = events.where(F.col("intervention_date").isNotNull())
@@ -102,10 +112,19 @@ def effects_by_study(panel: DataFrame, studies: DataFrame, study_zones: DataFram
         .where(F.col("size") > 0)
     )
     ship_code()
-    fits = cells.groupBy("study_id").applyInArrow(
-        _fit_study, "study_id bigint, n_treated_rows bigint, effect double, std_error double"
-    )
-    return events.select("study_id").join(fits, "study_id", "left").fillna(0, "n_treated_rows")
+    integers = ", ".join(f"{name} bigint" for name in ("study_id", "n_treated_rows", *_ROW_COUNTS))
+    schema = f"{integers}, effect double, std_error double"
+    return cells.groupBy("study_id").applyInArrow(_fit_study, schema)
+
+
+def effects_by_study(panel: DataFrame, studies: DataFrame, study_zones: DataFrame) -> DataFrame:
+    """Each study's effect and HC3 error, with all zones but its treated ones as controls.
+
+    They are null for a study without a date or whose coefficients are not unique. The panel is read
+    twice, so pass it stored or checkpointed.
+    """
+    fits = _fit_studies(panel, studies, study_zones).drop(*_ROW_COUNTS)
+    return studies.select("study_id").join(fits, "study_id", "left").fillna(0, "n_treated_rows")
 
 
 def placebo_dates(
@@ -115,7 +134,9 @@ def placebo_dates(
 ) -> DataFrame:
     """The effect found when each earlier day poses as the event, on the rows before the event.
 
-    Nothing happened on those days, so their effects show how large a finding can be by chance.
+    Nothing happened on those days, so their effects show how large a finding can be by chance. That
+    holds only where ``is_supported``: a day with just a few stray rows before it compares those with
+    normal demand, and finds a large effect that says nothing about chance.
     """
     before = checkpointed(demand_only(panel).where(is_before(event)))
     days = before.select(pickup_date().alias("intervention_date")).distinct()
@@ -124,4 +145,12 @@ def placebo_dates(
     zones = F.explode(F.lit(list(treated_zones)).cast("array<bigint>")).alias("zone_id")
     listed = studies.select("study_id", zones, F.lit(True).alias("is_treated"))
     day = F.date_from_unix_date(F.col("study_id").cast("int")).alias("placebo_date")
-    return effects_by_study(before, studies, listed).select(day, "effect", "std_error")
+
+    def has_both_sides(group: str) -> Column:
+        pre, post = F.col(f"n_{group}_pre"), F.col(f"n_{group}_post")
+        needed = F.greatest(F.lit(MIN_PLACEBO_ROWS), (pre + post) * MIN_PLACEBO_SHARE)
+        return F.least(pre, post) >= needed
+
+    is_supported = (has_both_sides("treated") & has_both_sides("control")).alias("is_supported")
+    fits = _fit_studies(before, studies, listed)
+    return fits.select(day, "effect", "std_error", *_ROW_COUNTS, is_supported)

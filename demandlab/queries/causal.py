@@ -66,6 +66,11 @@ def did_fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return did_diagnostics.fit_diagnostics(did_design(spark, data_dir))
 
 
+def did_overall_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event regression's robust joint F test, log-likelihood, AIC and BIC."""
+    return did.fit_did(did_design(spark, data_dir)).overall_test(spark)
+
+
 DAILY_TRENDS_SQL = f"""
 WITH design AS ({DID_DESIGN_SQL})
 SELECT pickup_hour::DATE AS pickup_date, (pickup_date - DATE '2024-01-15')::INT AS days_from_event,
@@ -120,7 +125,8 @@ def control_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_control_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every treated zone, the blend of controls that best matches it before the event."""
-    return synthetic_control.control_weights(panel_in(spark, data_dir), _members(spark, data_dir))
+    panel, members = panel_in(spark, data_dir), _members(spark, data_dir)
+    return synthetic_control.control_weights(panel, members).drop("converged")
 
 
 def synthetic_control_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +137,8 @@ def synthetic_control_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_control_placebos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each control zone fitted as if it had been treated, to show what effects arise by chance."""
-    return synthetic_control.placebos(panel_in(spark, data_dir), _members(spark, data_dir))
+    panel, members = panel_in(spark, data_dir), _members(spark, data_dir)
+    return synthetic_control.placebos(panel, members).drop("converged")
 
 
 def synthetic_control_significance(spark: SparkSession, data_dir: str) -> DataFrame:

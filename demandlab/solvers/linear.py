@@ -35,13 +35,27 @@ class LeastSquaresFit:
     """An ordinary least squares fit. A column that is linear in earlier ones gets coefficient 0."""
 
     coefficients: np.ndarray
-    # None if the coefficients are not unique or some row has leverage 1.
-    std_errors: np.ndarray | None
+    # HC3; None if the coefficients are not unique or some row has leverage 1.
+    covariance: np.ndarray | None
     rank: int
     n_obs: int
     residual_squares: float
     total_squares: float
 
+    @property
+    def std_errors(self) -> np.ndarray | None:
+        """The coefficients' robust errors, where they have a covariance."""
+        return None if self.covariance is None else np.sqrt(np.diag(self.covariance))
+
+    def joint_f(self) -> float | None:
+        """The Wald statistic per coefficient for all but the first being zero, if it exists."""
+        if self.covariance is None:
+            return None
+        slopes, covariance = self.coefficients[1:], self.covariance[1:, 1:]
+        if np.linalg.matrix_rank(covariance, hermitian=True) < len(slopes):
+            return None
+        return float(slopes @ np.linalg.solve(covariance, slopes)) / len(slopes)
+
     @property
     def is_unique(self) -> bool:
         """Whether no other coefficients fit equally well."""
@@ -84,7 +98,7 @@ def fit_cells(
 
     influence = x @ bread
     leverage = (influence * x).sum(axis=1)
-    std_errors = None
+    covariance = None
     if len(kept) == design.shape[1] and leverage.max() < _FULL_LEVERAGE:
-        std_errors = np.sqrt(errors / (1 - leverage) ** 2 @ influence**2)
-    return LeastSquaresFit(coefficients, std_errors, len(kept), n_obs, float(errors.sum()), total)
+        covariance = influence.T * (errors / (1 - leverage) ** 2) @ influence
+    return LeastSquaresFit(coefficients, covariance, len(kept), n_obs, float(errors.sum()), total)

@@ -42,6 +42,7 @@ def did_regression(panel: pd.DataFrame, treated_zones, event) -> dict:
     return {
         "estimate": pd.Series(inverse @ y if is_unique else unknown, design.columns),
         "std_error": pd.Series(errors, design.columns),
+        "covariance": inverse * (residuals / (1 - leverage)) ** 2 @ inverse.T if has_errors else None,
         "residuals": residuals,
         "rank": rank,
         "r_squared": 1 - residuals.var() / y.var(),
