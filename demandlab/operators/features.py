@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from demandlab.functions.clock import Moment, calendar_parts, wall_clock
 from demandlab.operators import series
-from demandlab.operators.panel import KEYS, demand_only
+from demandlab.operators.panel import KEYS, demand_only, pickup_date
 from demandlab.operators.ranking import top_per_group
 from demandlab.operators.splits import is_before
 
@@ -112,6 +112,23 @@ def study_feature_rows(panel: DataFrame) -> DataFrame:
     return rows.drop("avg_total_amount", "day", "weekofyear")
 
 
+def days_in_reach(day_sizes: DataFrame, changed: DataFrame, history: History = HISTORY) -> DataFrame:
+    """The zone-days that :func:`changed_feature_rows` needs for the zone-hours in ``changed``.
+
+    ``day_sizes`` has the panel's ``n_rows`` per zone and ``day``. A day is needed if fewer than
+    ``depth`` of the zone's rows lie between it and a changed day, however long ago that was.
+    """
+    marks = changed.select("pickup_zone", pickup_date().alias("day"), F.lit(True).alias("changed"))
+    touched = day_sizes.join(marks.select("pickup_zone").distinct(), "pickup_zone", "left_semi")
+    rows = touched.join(marks.distinct(), ["pickup_zone", "day"], "left")
+    for name, order in (("after", F.asc("day")), ("before", F.desc("day"))):
+        so_far = Window.partitionBy("pickup_zone").orderBy(order)
+        rows = rows.withColumn("passed", F.sum("n_rows").over(so_far))
+        at_change = F.max(F.when(F.col("changed"), F.col("passed"))).over(so_far)
+        rows = rows.withColumn(name, F.col("passed") - F.col("n_rows") - at_change)
+    return rows.where(F.least("after", "before") < history.depth).select(*day_sizes.columns)
+
+
 def changed_feature_rows(
     panel: DataFrame, changed: DataFrame, history: History = HISTORY
 ) -> DataFrame:

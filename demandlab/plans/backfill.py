@@ -16,6 +16,7 @@ from demandlab.operators.panel import demand_panel, pickup_date, summarise_days
 from demandlab.plans.deliveries import feed_folder
 from demandlab.runtime import checkpointed, concurrently
 from demandlab.sources import files
+from demandlab.sources.guards import separate_paths
 from demandlab.sources.raw import read_trips
 from demandlab.sources.tables import DailyTable, panel_table
 
@@ -32,32 +33,46 @@ def finished_days(panel: DailyTable) -> list[str]:
     return [day for day in panel.stored_days() if files.exists(panel.spark, _marker(panel, day))]
 
 
+def _panel_without_messages(spark: SparkSession, path: str) -> DailyTable:
+    if files.exists(spark, feed_folder(path)):
+        raise InputError(f"{path} holds feed messages, which a backfill would drop")
+    return panel_table(spark, path)
+
+
 def _write_days(
-    panel: DailyTable, trips_path: str, wanted: Column, required: Collection[str] = ()
+    panel: DailyTable, trips: DataFrame, wanted: Column, required: Collection[str] = ()
 ) -> DataFrame:
     """Write and mark the days that meet the condition, then summarise all stored days."""
     spark = panel.spark
-    if files.exists(spark, feed_folder(panel.path)):
-        raise InputError(f"{panel.path} holds feed messages, which a backfill would drop")
-    rows = checkpointed(demand_panel(read_trips(spark, trips_path)).where(wanted))
+    rows = checkpointed(demand_panel(trips).where(wanted))
     days = panel.days_of(rows)
     if absent := sorted(set(required).difference(days)):
-        raise InputError(f"{trips_path} holds no valid trip on {', '.join(absent)}")
+        raise InputError(f"The input holds no valid trip on {', '.join(absent)}")
     panel.replace_days(rows)
     concurrently(spark, lambda day: files.touch(spark, _marker(panel, day)), days)
     logger.info("Wrote %d days to %s", len(days), panel.path)
     return summarise_days(panel.rows_so_far())
 
 
+@separate_paths
 def backfill_panel(
     spark: SparkSession, trips_path: str, panel_path: str, until: Moment | None = None
 ) -> DataFrame:
-    """Write the panel's unfinished days, up to the day before ``until``, and list all days."""
-    panel = panel_table(spark, panel_path)
+    """Write the panel's unfinished days, up to the day before ``until``, and list all days.
+
+    Other jobs refuse to read the panel until a run without ``until`` has come to its end.
+    """
+    panel = _panel_without_messages(spark, panel_path)
+    trips = read_trips(spark, trips_path)
+    panel.record_progress(finished=False)
     is_due = F.lit(True) if until is None else pickup_date() < day_text(until)
-    return _write_days(panel, trips_path, is_due & ~pickup_date().isin(finished_days(panel)))
+    summary = _write_days(panel, trips, is_due & ~pickup_date().isin(finished_days(panel)))
+    if until is None:
+        panel.record_progress(finished=True)
+    return summary
 
 
+@separate_paths
 def rebuild_days(
     spark: SparkSession, trips_path: str, panel_path: str, days: Sequence[Moment]
 ) -> DataFrame:
@@ -66,5 +81,5 @@ def rebuild_days(
     Nothing is changed if one of them has no trips, as that points to the wrong input.
     """
     wanted = [day_text(day) for day in days]
-    panel = panel_table(spark, panel_path)
-    return _write_days(panel, trips_path, pickup_date().isin(wanted), required=wanted)
+    panel, trips = _panel_without_messages(spark, panel_path), read_trips(spark, trips_path)
+    return _write_days(panel, trips, pickup_date().isin(wanted), required=wanted)

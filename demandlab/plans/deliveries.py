@@ -1,18 +1,24 @@
 """Merging deliveries of the live feed into stored tables, without going back to the raw trips.
 
-The ledger of counted messages and the journal lie in the panel's own ``_feed`` folder, which
-readers ignore. Rebuilding the panel from raw trips therefore resets them along with it.
+The ledger of counted messages, the journal and each zone's number of rows per day lie in the panel's
+own ``_feed`` folder, which readers ignore. Rebuilding the panel from raw trips resets them with it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from demandlab.operators.features import changed_feature_rows
+from demandlab.errors import InputError
+from demandlab.operators.features import changed_feature_rows, days_in_reach
 from demandlab.operators.joins import upsert
-from demandlab.operators.panel import KEYS, add_panels, demand_panel
+from demandlab.operators.panel import KEYS, add_panels, demand_panel, pickup_date
+from demandlab.sources.guards import separate_paths
 from demandlab.sources.journal import Change, Journal
 from demandlab.sources.ledger import MessageLedger
 from demandlab.sources.raw import read_feed
-from demandlab.sources.tables import feature_table, panel_table
+from demandlab.sources.schemas import BIGINT, DATE, declare
+from demandlab.sources.tables import DailyTable, feature_table, panel_table
+
+_DAY_SIZES = declare(pickup_zone=BIGINT, day=DATE, n_rows=BIGINT)
 
 
 def feed_folder(panel_path: str) -> str:
@@ -20,33 +26,52 @@ def feed_folder(panel_path: str) -> str:
     return f"{panel_path}/_feed"
 
 
+def _day_sizes(panel: DataFrame) -> DataFrame:
+    zone_days = panel.groupBy("pickup_zone", pickup_date().alias("day"))
+    return zone_days.agg(F.count("*").alias("n_rows"))
+
+
 def merge_messages(messages: DataFrame, panel_path: str, features_path: str | None = None) -> None:
     """Count each new message as a further trip, in the panel and, if given, the feature table.
 
-    Only the days that change are rewritten. A delivery may be repeated at any time, also after a
-    stop: messages that were counted before change nothing.
+    Only the days that change are rewritten, and only those that their features depend on are read.
+    To know which, the first delivery counts the rows of all days. A delivery may be repeated at any
+    time, also after a stop: messages that were counted before change nothing.
     """
     spark = messages.sparkSession
     panel = panel_table(spark, panel_path).checked()
     features = feature_table(spark, features_path).checked() if features_path else None
     ledger = MessageLedger(spark, f"{feed_folder(panel_path)}/ledger")
+    sizes = DailyTable(spark, f"{feed_folder(panel_path)}/day_sizes", _DAY_SIZES, "day")
+    if panel.owner():
+        raise InputError(f"A stream writes to {panel_path}, so deliveries cannot be merged into it")
 
     def prepare(change: Change) -> None:
         fresh = change.stage("messages", ledger.unseen(messages))
         added = change.stage("added", demand_panel(fresh))
         days = panel.days_of(added)
         merged = change.stage("panel", add_panels(panel.rows_on(days), added))
+        counted = sorted(set(sizes.stored_days()).difference(days))
+        uncounted = panel.rows_on(sorted(set(panel.stored_days()).difference(counted, days)))
+        new_sizes = change.stage("sizes", _day_sizes(uncounted.unionByName(merged)))
         if features:
-            whole_panel = panel.rows_not_on(days).unionByName(merged)
-            changed = change.stage("changed_features", changed_feature_rows(whole_panel, added))
+            reach = days_in_reach(sizes.rows_on(counted).unionByName(new_sizes), added)
+            around = panel.rows_on(sorted(set(sizes.days_of(reach)).difference(days)))
+            changed = changed_feature_rows(around.unionByName(merged), added)
+            changed = change.stage("changed_features", changed)
             change.stage("features", upsert(features.same_day_rows(changed), changed, KEYS))
 
-    publishers = {"messages": ledger.record, "panel": panel.replace_days}
+    publishers = {
+        "messages": ledger.record,
+        "panel": panel.replace_days,
+        "sizes": sizes.replace_days,
+    }
     if features:
         publishers["features"] = features.replace_days
     Journal(spark, f"{feed_folder(panel_path)}/journal", publishers).commit_next(prepare)
 
 
+@separate_paths
 def merge_delivery(
     spark: SparkSession, feed_path: str, panel_path: str, features_path: str | None = None
 ) -> DataFrame:

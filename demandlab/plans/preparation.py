@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlab.operators import cleaning
 from demandlab.operators.features import feature_rows
 from demandlab.operators.panel import demand_panel
+from demandlab.sources.guards import separate_paths
 from demandlab.sources.raw import read_trips
 from demandlab.sources.tables import feature_table, panel_table, store
 
 logger = logging.getLogger(__name__)
 
 
+@separate_paths
 def prepare_panel(spark: SparkSession, trips_path: str, panel_path: str) -> DataFrame:
     """Store the demand panel of raw trips."""
     logger.info("Aggregating %s into %s", trips_path, panel_path)
     return panel_table(spark, panel_path).replace(demand_panel(read_trips(spark, trips_path)))
 
 
+@separate_paths
 def build_features(spark: SparkSession, panel_path: str, features_path: str) -> DataFrame:
     """Store the feature table of a stored panel."""
     logger.info("Deriving features from %s into %s", panel_path, features_path)
@@ -34,6 +37,7 @@ def prepare_stages(spark: SparkSession, trips_path: str, output_path: str) -> st
     return features_path
 
 
+@separate_paths
 def audit_trips(spark: SparkSession, trips_path: str, quarantine_path: str) -> DataFrame:
     """Quarantine the trips that cleaning rejects and report how many each rule caught.
 
@@ -44,6 +48,7 @@ def audit_trips(spark: SparkSession, trips_path: str, quarantine_path: str) -> D
     return cleaning.outcome_shares(quarantined, trips.count())
 
 
+@separate_paths
 def coerce_trips(spark: SparkSession, trips_path: str, quarantine_path: str) -> DataFrame:
     """Clean loosely typed trips, and quarantine those whose pickup time cannot be read."""
     trips = read_trips(spark, trips_path)

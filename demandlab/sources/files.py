@@ -1,5 +1,6 @@
 """The few file operations that Spark has no API for, through Hadoop's file system client."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -23,6 +24,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def canonical(spark: SparkSession, path: str) -> str:
+    """One spelling for all ways to name a place: a full URI, with local links followed."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    if uri.getScheme() == "file":
+        return f"file://{os.path.realpath(uri.getPath())}"
+    store = file_system.getCanonicalServiceName() or uri.getAuthority()
+    return f"{uri.getScheme()}://{store}{uri.getPath()}"
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it cannot be half-written."""
     file_system, location = _locate(spark, path)

@@ -1,7 +1,6 @@
 """Stored tables: Parquet folders with a declared schema and, where it helps, a folder per day."""
 
 from dataclasses import dataclass
-from itertools import islice
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,9 @@ from pyspark.sql.types import StructType
 from demandlab.errors import InputError, require_columns
 from demandlab.sources import files, schemas
 
-_NAMES_CHECKED = 200
+ZONE_BUCKETS = 32
+
+_UNFINISHED, _FINISHED = "unfinished", "finished"
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
@@ -33,6 +34,8 @@ class Table:
         succeeded = files.exists(self.spark, f"{self.path}/_SUCCESS")
         if not succeeded and files.exists(self.spark, f"{self.path}/_temporary"):
             raise InputError(f"The job that writes {self.path} has not finished")
+        if max(self._progress(), default="").endswith(_UNFINISHED):
+            raise InputError(f"The backfill of {self.path} has not finished; resume it first")
         sample = files.first_data_file(self.spark, self.path)
         if sample is not None:
             require_columns(self.spark.read.parquet(sample), self.schema.names, self.path)
@@ -58,9 +61,25 @@ class Table:
         self.write(rows)
         return self._scan(self.path)
 
+    def record_progress(self, finished: bool) -> None:
+        """Tell readers whether a table that is built in several runs can be trusted yet."""
+        name = f"{len(self._progress()):09}-{_FINISHED if finished else _UNFINISHED}"
+        files.touch(self.spark, f"{self.path}/_progress/{name}")
+
+    def _progress(self) -> list[str]:
+        return list(files.names_in(self.spark, f"{self.path}/_progress"))
+
+    def owner(self) -> str | None:
+        """The identity of the stream that adds to this table, if there is one."""
+        return next(files.names_in(self.spark, f"{self.path}/_owner"), None)
+
+    def record_owner(self, identity: str) -> None:
+        """Reserve the table for one stream, until it is replaced as a whole."""
+        files.touch(self.spark, f"{self.path}/_owner/{identity}")
+
     def _require_replaceable(self, *own_prefixes: str) -> None:
         """Refuse a path that holds anything but a table, which a typing error would wipe out."""
-        for name in islice(files.names_in(self.spark, self.path), _NAMES_CHECKED):
+        for name in files.names_in(self.spark, self.path):
             if not name.startswith(("part-", *files.HIDDEN, *own_prefixes)):
                 raise InputError(f"{self.path} holds {name}, so it is not a table to replace")
 
@@ -106,13 +125,12 @@ class DailyTable(Table):
         """The stored rows of the days that ``rows`` fall on."""
         return self.rows_on(self.days_of(rows)) if self.stored_days() else self._no_rows()
 
-    def rows_not_on(self, days: list[str]) -> DataFrame:
-        """The stored rows of all but the given days."""
-        return self.rows_on(sorted(set(self.stored_days()).difference(days)))
-
     def write(self, rows: DataFrame) -> None:
-        """Store ``rows`` in place of all earlier days."""
+        """Store ``rows`` in place of all earlier days, but never of another kind of table."""
         self._require_replaceable(f"{self.day_column}=")
+        if any(name.startswith("part-") for name in files.names_in(self.spark, self.path)):
+            stored = self.spark.read.parquet(files.first_data_file(self.spark, self.path))
+            require_columns(stored, self.schema.names, f"the table to replace at {self.path}")
         writer = self._by_day(rows).write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.day_column)
 
@@ -132,6 +150,30 @@ class DailyTable(Table):
         return rows.select(*self.schema.names, self._day()).hint("rebalance", self.day_column)
 
 
+@dataclass(frozen=True)
+class ZoneTable(Table):
+    """A table with one folder per bucket of zones, so that a change rewrites only its buckets."""
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the zones of ``rows`` belong to."""
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+
+    def rows_in(self, buckets: list[int]) -> DataFrame:
+        """The stored rows of the given buckets. Other folders are not even listed."""
+        wanted = {f"zone_bucket={bucket}" for bucket in buckets}
+        stored = sorted(wanted.intersection(files.names_in(self.spark, self.path)))
+        folders = [f"{self.path}/{name}" for name in stored]
+        return self._scan(*folders) if folders else self._no_rows()
+
+    def replace_buckets(self, rows: DataFrame) -> None:
+        """Replace the buckets that ``rows`` belong to and leave all others as they are."""
+        placed = rows.select(*self.schema.names, self._bucket()).hint("rebalance", "zone_bucket")
+        replace_partitions(placed, self.path, "zone_bucket")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash("pickup_zone"), F.lit(ZONE_BUCKETS)).alias("zone_bucket")
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Store any result in place of an earlier one, and return it as stored."""
     return Table(rows.sparkSession, path, rows.schema).replace(rows)
