@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandlab.operators import forecast_log
-from demandlab.operators.panel import demand_only
+from demandlab.operators.joins import upsert
+from demandlab.operators.panel import KEYS, demand_only
 from demandlab.plans.training import load_model
 from demandlab.sources import schemas
 from demandlab.sources.journal import Change
 from demandlab.sources.schemas import BIGINT, DATE, DOUBLE, STRING, declare
 from demandlab.sources.tables import DailyTable, Table, panel_table
-from demandlab.streaming.runner import resumable_writer, start_merging
+from demandlab.streaming.runner import claim, start_merging
 
 DAILY_ERRORS = declare(model=STRING, pickup_date=DATE, n_scored=BIGINT, mae=DOUBLE, rmse=DOUBLE)
 
@@ -23,14 +24,24 @@ def start_model_scoring(
     state_path: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Score arriving feature rows with a saved model and append the predictions to a table.
+    """Score arriving feature rows with a saved model and add the predictions to a table.
 
-    Rows are scored independently, so Spark's own file sink makes this exactly-once. Every new file
-    is scored, so the source must only grow: a day that is rewritten would be scored again.
+    The table has one row per zone and hour. A feature row that arrives again, as when a delivery
+    rewrites its day, replaces its old score; within a batch the newest file counts.
     """
-    scored = load_model(features.sparkSession, model_path).transform(features)
-    writer = resumable_writer(scored.select(*schemas.PREDICTIONS.names), state_path, every)
-    return writer.format("parquet").start(output_path)
+    spark = features.sparkSession
+    model = load_model(spark, model_path)
+    scores = DailyTable(spark, output_path, schemas.PREDICTIONS)
+    claim(scores, state_path)
+
+    def merge(batch: DataFrame, change: Change) -> None:
+        newest = F.max(F.struct("written", "demand_count", "prediction")).alias("newest")
+        scored = model.transform(batch).groupBy(*KEYS).agg(newest).select(*KEYS, "newest.*")
+        scored = change.stage("scored", scored.drop("written"))
+        change.stage("scores", upsert(scores.same_day_rows(scored), scored, KEYS))
+
+    dated = features.withColumn("written", F.col("_metadata.file_modification_time"))
+    return start_merging(dated, merge, {"scores": scores.replace_days}, state_path, every)
 
 
 def start_forecast_errors(

@@ -13,7 +13,7 @@ from demandlab.sources.journal import Change
 from demandlab.sources.ledger import MessageLedger
 from demandlab.sources.schemas import BIGINT
 from demandlab.sources.tables import DailyTable, replace_partitions
-from demandlab.streaming.runner import start_merging
+from demandlab.streaming.runner import claim, start_merging
 
 # A message is late if it was sent more than this many hours after its pickup hour began.
 GRACE_HOURS = 3
@@ -41,6 +41,7 @@ def start_feed_intake(
     spark = feed.sparkSession
     ledger = MessageLedger(spark, f"{state_path}/ledger")
     counts = counts_table(spark, output_path)
+    claim(counts, state_path)
     is_late = F.col("sent_at") > add_hours(F.col("pickup_hour"), F.lit(grace_hours))
 
     def merge(batch: DataFrame, change: Change) -> None:

@@ -10,11 +10,13 @@ from demandlab import defaults
 from demandlab.functions.clock import Moment
 from demandlab.operators.splits import is_before
 from demandlab.sources import schemas
+from demandlab.sources.guards import separate_paths
 from demandlab.sources.raw import stream_files
 from demandlab.sources.tables import Table, panel_table
 from demandlab.streaming import forecasts, intake, trips
 
 
+@separate_paths
 def follow_panel(
     spark: SparkSession, trips_path: str, panel_path: str, state_path: str, every: str | None = None
 ) -> DataFrame:
@@ -24,6 +26,7 @@ def follow_panel(
     return panel_table(spark, panel_path).rows_so_far()
 
 
+@separate_paths
 def follow_hotspots(
     spark: SparkSession,
     trips_path: str,
@@ -38,6 +41,7 @@ def follow_hotspots(
     return Table(spark, output_path, trips.HOTSPOTS).rows_so_far()
 
 
+@separate_paths
 def follow_zone_features(
     spark: SparkSession,
     trips_path: str,
@@ -51,6 +55,7 @@ def follow_zone_features(
     return Table(spark, output_path, trips.ZONE_FEATURES).rows_so_far()
 
 
+@separate_paths
 def follow_feed(
     spark: SparkSession, feed_path: str, output_path: str, state_path: str, every: str | None = None
 ) -> DataFrame:
@@ -60,6 +65,7 @@ def follow_feed(
     return intake.counts_table(spark, output_path).rows_so_far()
 
 
+@separate_paths
 def follow_forecast_errors(
     spark: SparkSession,
     log_path: str,
@@ -75,6 +81,7 @@ def follow_forecast_errors(
     return Table(spark, output_path, forecasts.DAILY_ERRORS).rows_so_far()
 
 
+@separate_paths
 def follow_scores(
     spark: SparkSession,
     features_path: str,

@@ -1,21 +1,34 @@
 """Starting streams whose micro-batches change stored tables."""
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from demandlab.errors import InputError
+from demandlab.sources import files
 from demandlab.sources.journal import Change, Journal, Publisher
+from demandlab.sources.tables import Table
 
 
-def resumable_writer(stream: DataFrame, state_path: str, every: str | None) -> DataStreamWriter:
-    """A writer that goes on where the last one with this ``state_path`` stopped.
+def claim(table: Table, state_path: str) -> None:
+    """Bind a table that a stream adds to and the stream's state to each other, or refuse them.
 
-    It looks for new files at intervals of ``every``, such as "1 minute". Without one, it reads what
-    has arrived so far and then ends.
+    A new state would count all files into the table once more, and an old state would leave the
+    files that it has seen out of a new table.
     """
-    writer = stream.writeStream.option("checkpointLocation", f"{state_path}/checkpoint")
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    spark, folder = table.spark, f"{state_path}/identity"
+    identity, owner = next(files.names_in(spark, folder), None), table.owner()
+    if owner and owner == identity:
+        return
+    if owner or files.first_data_file(spark, table.path):
+        raise InputError(f"{table.path} was not written by the stream with the state {state_path}")
+    if files.exists(spark, f"{state_path}/journal"):
+        raise InputError(f"The state {state_path} belongs to another table than {table.path}")
+    identity = identity or uuid.uuid4().hex
+    files.touch(spark, f"{folder}/{identity}")
+    table.record_owner(identity)
 
 
 def start_merging(
@@ -27,12 +40,15 @@ def start_merging(
 ) -> StreamingQuery:
     """Let ``merge`` stage each micro-batch's changes, and publish them exactly once.
 
-    After a stop Spark replays the unfinished batch under its old number, by which the journal
-    recognises it.
+    The stream looks for new files at intervals of ``every``, such as "1 minute". Without one, it
+    reads what has arrived so far and then ends. After a stop Spark replays the unfinished batch
+    under its old number, by which the journal recognises it.
     """
     journal = Journal(stream.sparkSession, f"{state_path}/journal", publishers)
 
     def commit(batch: DataFrame, number: int) -> None:
         journal.commit(number, lambda change: merge(batch, change))
 
-    return resumable_writer(stream, state_path, every).foreachBatch(commit).start()
+    writer = stream.writeStream.option("checkpointLocation", f"{state_path}/checkpoint")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.foreachBatch(commit).start()

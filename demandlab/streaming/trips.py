@@ -11,8 +11,8 @@ from demandlab.operators.panel import KEYS, add_panels, demand_only, demand_pane
 from demandlab.sources import schemas
 from demandlab.sources.journal import Change
 from demandlab.sources.schemas import BIGINT, DOUBLE, INT
-from demandlab.sources.tables import DailyTable, Table, panel_table
-from demandlab.streaming.runner import start_merging
+from demandlab.sources.tables import DailyTable, Table, ZoneTable, panel_table
+from demandlab.streaming.runner import claim, start_merging
 
 HOTSPOTS = schemas.declare(pickup_zone=BIGINT, n_hours=BIGINT, avg_hourly_demand=DOUBLE, rank=INT)
 ZONE_FEATURES = schemas.declare(schemas.DEMAND, schemas.HISTORY)
@@ -24,6 +24,7 @@ def start_demand_panel(
 ) -> StreamingQuery:
     """Keep the stored panel current as trip files arrive."""
     panel = panel_table(trips.sparkSession, panel_path)
+    claim(panel, state_path)
 
     def merge(batch: DataFrame, change: Change) -> None:
         added = change.stage("added", demand_panel(batch))
@@ -70,19 +71,24 @@ def start_zone_features(
     """Keep one stored row per zone, with the lag and rolling features of its newest hour.
 
     Only a zone's newest 169 observed hours are remembered. Hours are never taken away, so a trip
-    that is older than all of those can never reach the features, however many more arrive.
+    that is older than all of those can never reach the features, however many more arrive. A batch
+    reads and rewrites only the buckets of the zones that it has trips for.
     """
     spark = trips.sparkSession
-    recent = Table(spark, f"{state_path}/recent_hours", schemas.DEMAND)
-    current = Table(spark, output_path, ZONE_FEATURES)
+    recent = ZoneTable(spark, f"{state_path}/recent_hours", schemas.DEMAND)
+    current = ZoneTable(spark, output_path, ZONE_FEATURES)
+    claim(current, state_path)
 
     def merge(batch: DataFrame, change: Change) -> None:
         added = change.stage("added", demand_only(demand_panel(batch)))
-        counts = add_counts(recent.rows_so_far(), added, KEYS)
-        kept = change.stage("recent", features.latest_rows(counts, features.HISTORY.depth + 1))
-        touched = kept.join(added.select("pickup_zone").distinct(), "pickup_zone", "left_semi")
-        changed = change.stage("changed", features.latest_features(touched))
-        change.stage("current", upsert(current.rows_so_far(), changed, ["pickup_zone"]))
-
-    publishers = {"recent": recent.write, "current": current.write}
+        buckets, zones = recent.buckets_of(added), added.select("pickup_zone").distinct()
+        stored = recent.rows_in(buckets)
+        counts = add_counts(stored.join(zones, "pickup_zone", "left_semi"), added, KEYS)
+        touched = change.stage("touched", features.latest_rows(counts, features.HISTORY.depth + 1))
+        untouched = stored.join(zones, "pickup_zone", "left_anti")
+        change.stage("recent", untouched.unionByName(demand_only(touched)))
+        changed = features.latest_features(touched)
+        change.stage("current", upsert(current.rows_in(buckets), changed, ["pickup_zone"]))
+
+    publishers = {"recent": recent.replace_buckets, "current": current.replace_buckets}
     return start_merging(trips, merge, publishers, state_path, every)
