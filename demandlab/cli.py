@@ -13,6 +13,7 @@ from demandlab.functions.clock import to_datetime
 from demandlab.plans import analysis, backfill, deliveries, preparation, study, training
 from demandlab.queries.catalog import reports
 from demandlab.session import build_session
+from demandlab.sources.guards import require_separate
 from demandlab.sources.tables import store
 from demandlab.streaming import jobs as streams
 
@@ -33,6 +34,10 @@ JOBS: dict[str, Job] = {
     "forecast-hour": analysis.forecast_hour,
     "forecast-zones": analysis.forecast_zones,
     "segment-zones": analysis.segment_zones,
+    "fit-zone-clusters": analysis.fit_zone_clusters,
+    "assign-zone-clusters": analysis.assign_zone_clusters,
+    "arima-outlook": analysis.store_arima_outlook,
+    "replay-forecasts": analysis.replay_forecasts,
     "intervention-report": analysis.intervention_report,
     "study-effects": analysis.study_effects,
     "synthetic-control": analysis.synthetic_control,
@@ -67,6 +72,10 @@ OPTIONS: dict[str, dict] = {
     "event": {"type": to_datetime, "help": "first moment of the event"},
     "target": {"type": to_datetime, "help": "the hour to forecast"},
     "until": {"type": to_datetime, "help": "stop before this day"},
+    "end": {"type": to_datetime, "help": "use the history before this moment"},
+    "steps": {"type": int, "help": "number of observations to forecast"},
+    "hours": {"type": int, "help": "number of hours to replay"},
+    "bins": {"type": int, "help": "bins per feature that trees split between; more for more zones"},
     "days": {"type": to_datetime, "nargs": "+", "help": "the days to build anew"},
     "zone": {"type": int, "help": "the pickup zone"},
     "treated_zones": {"type": int, "nargs": "+", "help": "the zones where the event took place"},
@@ -119,12 +128,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, result_path, shown = options.pop("job"), options.pop("result_path"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("demandlab").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        result = job(SparkSession.getActiveSession() or build_session(), **options)
+        require_separate(spark, options | {"result_path": result_path})
+        result = job(spark, **options)
+        if result_path:
+            result = store(result, result_path)
     except InputError as error:
         print(f"demandlab: {error}", file=sys.stderr)
         return 1
-    if result_path:
-        result = store(result, result_path)
     result.show(shown, truncate=False)
     return 0

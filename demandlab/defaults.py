@@ -28,3 +28,10 @@ BACKFILL_PAUSE = date(2024, 1, 15)
 TOP_ZONES = 20
 CLUSTERS = 4
 SEED = 42
+
+# Where an outlook's history ends, and how many observations it looks ahead.
+HISTORY_END = datetime(2024, 2, 1)
+OUTLOOK_STEPS = 24
+
+# The hours from the holdout's start that a replay of live operation covers.
+REPLAY_HOURS = 168

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab import defaults
+from demandlab.errors import EmptySetError
 from demandlab.functions.clock import Moment
-from demandlab.operators import did, features, forecasting, ranking, segmentation, trees
+from demandlab.operators import did, features, forecasting, ranking, replay, segmentation, trees
 from demandlab.operators.did_studies import effects_by_study
 from demandlab.operators.panel import KEYS, demand_only
 from demandlab.operators.splits import is_before
 from demandlab.operators.study_members import single_study, study_members
 from demandlab.operators.synthetic_control import control_weights, effects
 from demandlab.runtime import checkpointed
-from demandlab.sources.raw import read_studies, read_study_zones
+from demandlab.sources.guards import separate_paths
+from demandlab.sources.raw import read_feed, read_studies, read_study_zones, read_trips
 from demandlab.sources.tables import panel_table, store
 
 
@@ -32,6 +34,74 @@ def segment_zones(
     return clustered.join(F.broadcast(ranks), "pickup_zone", "left")
 
 
+@separate_paths
+def fit_zone_clusters(
+    spark: SparkSession,
+    panel_path: str,
+    model_path: str,
+    cutoff: Moment = defaults.HOLDOUT_CUTOFF,
+    clusters: int = defaults.CLUSTERS,
+) -> DataFrame:
+    """Cluster the zones by their hours before the cutoff; save the ``centres`` and the ``zones``."""
+    earlier = panel_table(spark, panel_path).read().where(is_before(cutoff))
+    profiles = checkpointed(segmentation.zone_profile(earlier))
+    if profiles.isEmpty():
+        raise EmptySetError(f"The training set is empty: no zone has trips before {cutoff}")
+    model = segmentation.fit_clusters(profiles, clusters)
+    zones = store(model.transform(profiles), f"{model_path}/zones")
+    model.centred_on(zones).save(spark, f"{model_path}/centres")
+    return zones
+
+
+@separate_paths
+def assign_zone_clusters(
+    spark: SparkSession,
+    panel_path: str,
+    model_path: str,
+    output_path: str,
+    cutoff: Moment = defaults.HOLDOUT_CUTOFF,
+) -> DataFrame:
+    """Place known and new zones among saved clusters by their hours from the cutoff on."""
+    model = segmentation.Clustering.load(spark, f"{model_path}/centres")
+    fitted = spark.read.parquet(f"{model_path}/zones")
+    fitted = fitted.select("pickup_zone", F.col("cluster").alias("fitted_cluster"))
+    later = panel_table(spark, panel_path).read().where(~is_before(cutoff))
+    assigned = segmentation.zone_profile(later).select(
+        "pickup_zone",
+        model.nearest().alias("assigned_cluster"),
+        model.distance().alias("centre_distance"),
+    )
+    return store(fitted.join(assigned, "pickup_zone", "full"), output_path)
+
+
+@separate_paths
+def store_arima_outlook(
+    spark: SparkSession,
+    panel_path: str,
+    output_path: str,
+    end: Moment = defaults.HISTORY_END,
+    steps: int = defaults.OUTLOOK_STEPS,
+) -> DataFrame:
+    """Forecast every zone beyond the end of its history with ARIMA, and store the outlook."""
+    panel = panel_table(spark, panel_path).read()
+    return store(forecasting.arima_outlook(panel, end, steps), output_path)
+
+
+@separate_paths
+def replay_forecasts(
+    spark: SparkSession,
+    trips_path: str,
+    feed_path: str,
+    output_path: str,
+    cutoff: Moment = defaults.HOLDOUT_CUTOFF,
+    hours: int = defaults.REPLAY_HOURS,
+    ensemble: trees.Ensemble = trees.RANDOM_FOREST,
+) -> DataFrame:
+    """Forecast each hour from the cutoff on from the trips received by then, and store the outcome."""
+    trips, feed = read_trips(spark, trips_path), read_feed(spark, feed_path)
+    return store(replay.replay_forecasts(trips, feed, cutoff, hours, ensemble), output_path)
+
+
 def forecast_zones(
     spark: SparkSession, panel_path: str, train_share: float = defaults.TRAIN_SHARE
 ) -> DataFrame:
@@ -49,9 +119,11 @@ def predict_hour(
     return model.transform(features.features_for_hour(known, target)).select(*KEYS, "prediction")
 
 
-def forecast_hour(spark: SparkSession, panel_path: str, target: Moment) -> DataFrame:
+def forecast_hour(
+    spark: SparkSession, panel_path: str, target: Moment, bins: int = trees.RANDOM_FOREST.bins
+) -> DataFrame:
     """Train a forest on the hours before the target and predict every zone's demand in it."""
-    return predict_hour(panel_table(spark, panel_path).read(), target)
+    return predict_hour(panel_table(spark, panel_path).read(), target, trees.Forest(bins=bins))
 
 
 def intervention_report(
@@ -82,6 +154,7 @@ def store_synthetic_controls(panel: DataFrame, members: DataFrame, output_path:
     return store(effects(panel, members, weights), f"{output_path}/effects")
 
 
+@separate_paths
 def synthetic_controls(
     spark: SparkSession, panel_path: str, studies_path: str, study_zones_path: str, output_path: str
 ) -> DataFrame:
@@ -91,6 +164,7 @@ def synthetic_controls(
     return store_synthetic_controls(panel, study_members(studies, listed), output_path)
 
 
+@separate_paths
 def synthetic_control(
     spark: SparkSession,
     panel_path: str,

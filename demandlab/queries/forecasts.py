@@ -13,7 +13,7 @@ from demandlab.operators.series import fill_gaps
 from demandlab.operators.splits import split_at
 from demandlab.plans import analysis
 from demandlab.queries.inputs import FROM_TRIPS_SQL, panel_in, stored_panel_path, table_path
-from demandlab.runtime import checkpointed
+from demandlab.runtime import checkpointed, scratch_path
 from demandlab.sources.raw import read_forecast_log
 
 
@@ -45,6 +45,12 @@ def seasonal_outlook(
     return forecasting.seasonal_outlook(panel_in(spark, data_dir), target)
 
 
+def arima_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone's stored ARIMA forecast for the 24 observations after the end of its history."""
+    panel_path, output_path = stored_panel_path(spark, data_dir), scratch_path(spark, "outlook")
+    return analysis.store_arima_outlook(spark, panel_path, output_path)
+
+
 def busiest_zone_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both forecasters beside the observed demand, over the busiest established zone's holdout."""
     rows = established_rows(demand_only(panel_in(spark, data_dir)))

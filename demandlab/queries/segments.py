@@ -6,6 +6,7 @@ from demandlab.operators import segmentation
 from demandlab.operators.features import established_rows
 from demandlab.plans import analysis
 from demandlab.queries.inputs import FROM_TRIPS_SQL, panel_in, stored_panel_path
+from demandlab.runtime import scratch_path
 
 ZONE_PROFILE_SQL = f"""{FROM_TRIPS_SQL}
 SELECT pickup_zone, avg(demand_count) AS avg_demand, avg(avg_fare) AS avg_fare,
@@ -49,6 +50,13 @@ def segment_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.segment_zones(spark, stored_panel_path(spark, data_dir))
 
 
+def assign_saved_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's cluster before the holdout, and where the saved model places it afterwards."""
+    panel_path, folder = stored_panel_path(spark, data_dir), scratch_path(spark, "clusters")
+    analysis.fit_zone_clusters(spark, panel_path, f"{folder}/model")
+    return analysis.assign_zone_clusters(spark, panel_path, f"{folder}/model", f"{folder}/assigned")
+
+
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four clusters of established zones, described in the original units."""
     clustered = segmentation.cluster_zones(zone_profile_compact(spark, data_dir))

@@ -1,10 +1,14 @@
 """The command line."""
 
 import inspect
+import os
+import shutil
 
 import pytest
 
 from demandlab import cli
+from demandlab.errors import InputError
+from demandlab.plans import preparation
 from demandlab.queries.catalog import reports
 from demandlab.queries.preparation import FEATURE_TABLE_SQL, PANEL_SQL
 from tests.support import run_sql, to_pandas
@@ -58,3 +62,21 @@ def test_an_output_cannot_be_put_in_place_of_an_input(tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("audit-trips", trips=tmp_path, quarantine=f"{tmp_path}/")
     assert "no two paths" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    "spelling", ["./{raw}", "file:{folder}/raw", "{folder}/link", "{raw}/inner", "{raw}/inner/.."]
+)
+def test_no_spelling_of_an_input_is_taken_as_an_output(spark, tiny_dir, tmp_path, capsys, spelling):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "link").symlink_to(tmp_path / "raw")
+    shutil.copyfile(f"{tiny_dir}/trips.parquet", tmp_path / "raw/part-0.parquet")
+    raw = os.path.relpath(tmp_path / "raw")
+    output = spelling.format(raw=raw, folder=tmp_path)
+    for job in (preparation.prepare_panel, preparation.audit_trips):
+        with pytest.raises(InputError, match="overlap"):
+            job(spark, raw, output)
+    assert run("prepare-panel", trips=raw, panel=output) == 1
+    assert run("prepare-panel", trips=raw, panel=tmp_path / "panel", save_result=output) == 1
+    assert capsys.readouterr().err.count("overlap") == 2
+    assert os.listdir(raw) == ["part-0.parquet"]

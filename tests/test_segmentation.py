@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from demandlab.errors import EmptySetError
 from demandlab.operators import segmentation
 from demandlab.queries import exploration, segments
 from demandlab.runtime import small_frame
@@ -87,3 +88,25 @@ def test_the_sweep_is_near_the_best_possible(spark, data_dir):
     for row in found:
         assert 1 <= row.smallest <= len(points) / row.k <= row.largest <= row.n_zones == len(points)
         assert row.inertia == pytest.approx(least_inertia(points, row.k, starts=100), rel=0.2)
+
+
+def test_a_saved_clustering_places_zones_by_their_later_hours(spark, data_dir, empty_dir):
+    found = to_pandas(segments.assign_saved_clusters(spark, data_dir)).set_index("pickup_zone")
+    profile = segments.ZONE_PROFILE_SQL.removesuffix("GROUP BY pickup_zone")
+    earlier, later = (
+        run_sql(data_dir, f"{profile} WHERE pickup_hour {side} '2024-01-25' GROUP BY pickup_zone")
+        .set_index("pickup_zone")
+        .sort_index()
+        for side in ("<", ">=")
+    )
+    assert sorted(found.index) == sorted({*earlier.index, *later.index})
+    assert sorted(found.fitted_cluster.dropna().index) == list(earlier.index)
+    assert sorted(found.assigned_cluster.dropna().index) == list(later.index)
+    known, recent = ((rows - earlier.mean()) / earlier.std(ddof=0) for rows in (earlier, later))
+    centres = known.groupby(found.fitted_cluster).mean()
+    assert len(centres) == 4 and centres.avg_demand.is_monotonic_increasing
+    distances = np.linalg.norm(recent.to_numpy()[:, None] - centres.to_numpy(), axis=2)
+    assert found.assigned_cluster[later.index].tolist() == distances.argmin(axis=1).tolist()
+    assert found.centre_distance[later.index].tolist() == pytest.approx(distances.min(axis=1))
+    with pytest.raises(EmptySetError):
+        segments.assign_saved_clusters(spark, empty_dir)

@@ -1,20 +1,26 @@
 """Tree ensembles and the jobs around them. Small ensembles keep the tests quick."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from demandlab.errors import EmptySetError, MissingColumnsError
-from demandlab.operators import trees
+from demandlab import defaults
+from demandlab.errors import EmptySetError, InputError, MissingColumnsError
+from demandlab.operators import replay, trees
 from demandlab.operators.features import feature_rows
 from demandlab.operators.panel import KEYS
 from demandlab.operators.splits import split_at
 from demandlab.operators.trees import Boosting, Forest
 from demandlab.plans import analysis, study, training
-from demandlab.queries import models
-from demandlab.queries.preparation import FEATURE_TABLE_SQL
-from demandlab.runtime import checkpointed
-from tests.support import assert_same_rows, hour, panel_of, rmse, run_sql, to_pandas
+from demandlab.queries import inputs, models
+from demandlab.queries.preparation import FEATURE_TABLE_SQL, PANEL_SQL
+from demandlab.runtime import checkpointed, small_frame
+from demandlab.sources.tables import feature_table
+from tests.support import TRIP_COLUMNS, assert_same_rows, hour, panel_of, rmse, run_sql, to_pandas
 
 FOREST = Forest(trees=24, max_depth=6)
 BOOSTING = Boosting(trees=4, max_depth=4, learning_rate=0.3, row_share=0.8, feature_share=0.8)
@@ -22,6 +28,10 @@ SMALL = {"random_forest": FOREST, "boosting": BOOSTING}
 AFTERNOONS = ([5] * 12 + [45] * 12) * 31
 
 
+def with_few_trees(ensembles, n_trees=2):
+    return {name: replace(ensemble, trees=n_trees) for name, ensemble in ensembles.items()}
+
+
 @pytest.fixture(scope="module")
 def learnable(spark):
     panel = panel_of(spark, dict.fromkeys(range(4), AFTERNOONS))
@@ -91,6 +101,68 @@ def test_the_layout_of_the_input_does_not_change_the_model(spark):
     assert_same_rows(first.transform(rows), second.transform(rows))
 
 
+def test_the_sessions_settings_do_not_change_the_model(spark, monkeypatch):
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 5)
+    counts, predictions = np.random.default_rng(1).poisson(9, (3, 60)), []
+    for partitions in (4, 200):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = panel_of(session, dict(enumerate(counts))).withColumn("hour", F.hour("pickup_hour"))
+        model = trees.fit_tree_model(rows, replace(BOOSTING, trees=2), ["pickup_zone", "hour"])
+        predictions.append(model.transform(rows))
+    assert_same_rows(*predictions)
+
+
+@pytest.mark.parametrize("ensemble", [Forest(trees=1), Boosting(trees=1)])
+def test_the_busiest_zone_is_told_from_a_quiet_one_by_its_id(spark, large_dir, ensemble):
+    train = split_at(inputs.features_in(spark, large_dir), defaults.HOLDOUT_CUTOFF).train
+    scored = to_pandas(trees.fit_tree_model(train, ensemble, ["pickup_zone"]).transform(train))
+    zones = scored.groupby("pickup_zone")[["prediction", "demand_count"]].mean()
+    assert zones.prediction[132] == pytest.approx(zones.demand_count[132], rel=0.1)
+    assert zones.prediction[115] < 0.2 * zones.prediction[132]
+
+
+@pytest.mark.parametrize("name", ["boosting_subsampled", "boosting_full"])
+def test_boosting_clearly_beats_its_own_first_tree(spark, name):
+    # No single shallow tree can add up two steady slopes.
+    rows = panel_of(spark, {zone: 1 + 3 * zone + np.arange(240) % 24 for zone in range(8)})
+    train, test = split_at(rows.withColumn("hour", F.hour("pickup_hour")), hour(192))
+    booster = replace(trees.ENSEMBLES[name], max_depth=2)
+    ensembles = {size: replace(booster, trees=size) for size in (1, 20)}
+    first, boosted = (
+        to_pandas(model.transform(test)).eval("prediction - demand_count")
+        for model in trees.fit_tree_models(train, ensembles, ["pickup_zone", "hour"]).values()
+    )
+    assert rmse(boosted) < 0.85 * rmse(first)
+
+
+def test_all_three_ensembles_are_trained_and_reported(spark, data_dir, expected):
+    found = to_pandas(models.train_tree_models(spark, data_dir, with_few_trees(trees.ENSEMBLES)))
+    train, test = expected
+    assert sorted(found.model) == ["boosting_full", "boosting_subsampled", "random_forest"]
+    assert (set(found.n_train), set(found.n_test)) == ({len(train)}, {len(test)})
+    assert (found.mae <= found.rmse).all()
+    assert (found.rmse < rmse(train.demand_count.mean() - test.demand_count)).all()
+
+
+def test_a_rerun_replaces_the_saved_models(spark, learnable, tmp_path):
+    paths = f"{tmp_path}/features", f"{tmp_path}/models"
+    feature_table(spark, paths[0]).write(learnable.train.union(learnable.test))
+    for n_trees, bins in ((2, 300), (1, 700)):
+        ensembles = with_few_trees(trees.ENSEMBLES, n_trees)
+        training.train_tree_models(spark, *paths, ensembles=ensembles, bins=bins)
+    for name in trees.ENSEMBLES:
+        _, part = training.load_model(spark, f"{paths[1]}/{name}").pipeline.stages
+        assert (part.getNumTrees, part.getMaxBins()) == (1, 700)
+
+
+def test_a_model_is_never_saved_over_a_table(spark, fitted, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/table")
+    with pytest.raises(InputError, match="not a model"):
+        fitted["boosting"].save(spark, f"{tmp_path}/table")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 3
+
+
 def test_an_empty_training_set_fails_clearly(spark, empty_dir):
     with pytest.raises(EmptySetError):
         models.random_forest_predictions(spark, empty_dir)
@@ -144,6 +216,44 @@ def test_the_next_hour_is_forecast_without_looking_at_it(spark):
     assert sorted(found.collect()) == [(1, hour(398), 45.0), (2, hour(398), 45.0)]
 
 
+def test_the_next_hour_forecast_beats_the_training_mean(spark, data_dir):
+    found = to_pandas(models.next_hour_forecast(spark, data_dir, ensemble=FOREST))
+    panel, is_earlier = run_sql(data_dir, PANEL_SQL), f"pickup_hour < '{defaults.TARGET_HOUR}'"
+    history = panel.query(is_earlier).pickup_zone.value_counts()
+    labels = run_sql(data_dir, FEATURE_TABLE_SQL).query(is_earlier).demand_count
+    assert sorted(found.pickup_zone) == sorted(history.index[history >= 168])
+    assert found.prediction.between(labels.min(), labels.max()).all()
+    seen = found.merge(panel, on=KEYS)
+    assert rmse(seen.prediction - seen.demand_count) < rmse(labels.mean() - seen.demand_count)
+
+
+def test_a_replay_sees_only_what_had_arrived(spark):
+    random = np.random.default_rng(2)
+
+    def draw(n):
+        zones, hours = random.choice([1, 1, 1, 2], n).tolist(), random.integers(0, 260, n)
+        return [(hour(h), zone, 1.0, 5.0, 6.0) for zone, h in zip(zones, hours, strict=True)]
+
+    recorded, delays = draw(1100), random.choice([-90, 0, 60, 61, 900, 9000], 400).tolist()
+    sent = [(i, t[0] + timedelta(minutes=delays[i]), *t) for i, t in enumerate(draw(400))]
+    feed = small_frame(spark, sent * 2, f"message_id long, sent_at timestamp_ntz, {TRIP_COLUMNS}")
+    trips = small_frame(spark, recorded, TRIP_COLUMNS)
+    found = replay.replay_forecasts(trips, feed, hour(210), 40, Forest(trees=2, max_depth=3))
+
+    expected, every_trip = [], [(hour(-99), *trip) for trip in recorded] + [m[1:] for m in sent]
+    for zone, now in ((zone, hour(h)) for zone in (1, 2) for h in range(210, 250)):
+        own = [(sent_at, time) for sent_at, time, where, *_ in every_trip if where == zone]
+        known = pd.Series([time for sent_at, time in own if max(sent_at, time) < now])
+        past = known.value_counts().sort_index(ascending=False).to_numpy()
+        if len(past) >= 168:
+            rolling = past[:24].mean(), past[:168].mean(), past[:24].std(ddof=1)
+            outcome = sum(time == now for _, time in own)
+            expected.append((zone, now, *past[[0, 23, 167]], *rolling, outcome))
+    found = to_pandas(found)
+    assert 40 < len(found) < 80 and found.pop("prediction").ge(1).all()
+    assert_same_rows(found, pd.DataFrame(expected, columns=found.columns).astype(found.dtypes))
+
+
 def test_depth_is_tuned_before_the_holdout(spark, data_dir, expected):
     found = to_pandas(models.tune_forest_depth(spark, data_dir, Forest(trees=3)), "rmse")
     n_validation = (expected[0].pickup_hour >= "2024-01-22").sum()
@@ -165,9 +275,13 @@ def test_a_training_run_leaves_models_for_later_jobs(spark, data_dir, expected,
 
 
 def test_the_whole_study_delivers_every_table(spark, data_dir, tmp_path):
-    run = study.run_study(spark, f"{data_dir}/trips.parquet", str(tmp_path), ensembles=SMALL)
+    ensembles = with_few_trees(study.STUDY_ENSEMBLES)
+    run = study.run_study(spark, f"{data_dir}/trips.parquet", str(tmp_path), ensembles=ensembles)
     board = to_pandas(run, "rank")
-    assert board["rank"].tolist() == [1, 2, 3, 4, 5, 6]
+    assert board["rank"].tolist() == [1, 2, 3, 4, 5, 6, 7]
+    assert set(board.model[board.scope == "all_zones"]) == {
+        *("poisson", "negative_binomial", "random_forest", "boosting_1", "boosting_2")
+    }
     assert board.rmse.is_monotonic_increasing and (board.mae <= board.rmse).all()
     assert set(board.model[board.scope == "busiest_zone"]) == {"arima", "seasonal"}
     sizes = {
