@@ -1,9 +1,9 @@
 """Exact set membership from a cascade of Bloom filters (Larisch and others, 2017).
 
-The first level holds the listed keys. The second holds the other keys that pass the first by mistake,
-the third the listed keys that pass the second by mistake, and so on until there is no mistake left.
-A key is listed if it passes an odd number of levels. That is exact for every key known at build time,
-and the size follows the list: only its logarithm grows with the other keys.
+The first level holds the listed keys. The second holds the other keys that pass the first by
+mistake, the third the listed keys that pass the second by mistake, and so on until there is no
+mistake left. A key is listed if it passes an odd number of levels. That is exact for every key
+known at build time, and the size follows the list: only its logarithm grows with the other keys.
 """
 
 import math
@@ -71,7 +71,7 @@ class Cascade:
 
 
 def _level(keys: DataFrame, depth: int, probes: int, n_words: int) -> Level:
-    """Tasks find the bits of their keys and an aggregate merges them, so only words are collected."""
+    """Tasks find their keys' bits and an aggregate merges them, so only words are collected."""
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,7 +97,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_B
     """The cascade that tells the ``listed`` keys from all others of the ``universe``.
 
     Both have a :func:`fingerprint` in the column ``key``, and either may repeat keys or be empty.
-    The levels are broadcast, so each is sized first, and more than ``max_bytes`` in all are refused.
+    The levels are broadcast, so each is sized first, and more than ``max_bytes`` in all are
+    refused.
     """
     ship_code()
     levels: list[Level] = []

@@ -1,9 +1,9 @@
 """Removing the lines that many different sites share, with Spark's own functions only.
 
-A line's *spread* is the number of distinct sites it occurs on, so one site that repeats itself makes
-no boilerplate. The spread is estimated by a HyperLogLog sketch per line, which merges before and after
-the shuffle and so stays small however common the line is. Where the estimate is too near the
-threshold to be trusted, the sites are counted exactly.
+A line's *spread* is the number of distinct sites it occurs on, so one site that repeats itself
+makes no boilerplate. The spread is estimated by a HyperLogLog sketch per line, which merges before
+and after the shuffle and so stays small however common the line is. Where the estimate is too near
+the threshold to be trusted, the sites are counted exactly.
 """
 
 import math
@@ -28,7 +28,7 @@ def _split() -> Column:
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """The row key, ``position``, ``line`` digest and ``site`` hash of every line that is not blank."""
+    """The row key, ``position``, ``line`` digest and ``site`` hash of every non-blank line."""
     require_columns(docs, [site], "the documents")
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site")
     rows = frames.texts(docs, *frames.row_key(), site_hash)

@@ -6,8 +6,8 @@ Small buckets are searched by brute force on the sketches and large ones are spl
 repeated until, at the depths they reached, a pair at the threshold is found with the target recall.
 
 Splitting hardly shrinks a crowd of near copies, so a large bucket that is *dense* is searched as it
-stands. Only connectivity is reported, never all pairs. The sets close to a pivot are simply linked to
-it, and only pairs with one of the other sets are compared.
+stands. Only connectivity is reported, never all pairs. The sets close to a pivot are simply linked
+to it, and only pairs with one of the other sets are compared.
 """
 
 import logging
@@ -145,9 +145,13 @@ def _search_level(
     dense = store(shares.where(F.col("share") >= _DENSE_SHARE).select("bucket"))
     crowds = store(frames.matching(crowded.drop("tokens"), dense))
     cores = crowds.where("in_core").selectExpr("node AS left", "pivot AS right")
-    tiled = tiles(crowds.withColumnRenamed("bucket", "group"), F.lit(2 / search.bucket_limit), store)
+    tiled = tiles(
+        crowds.withColumnRenamed("bucket", "group"), F.lit(2 / search.bucket_limit), store
+    )
     small = frames.matching(members, large, "anti").select("bucket", "node", "sketch")
-    found = _search_buckets(small.union(tiled.select(F.xxhash64(*TILE), "node", "sketch")), distance)
+    found = _search_buckets(
+        small.union(tiled.select(F.xxhash64(*TILE), "node", "sketch")), distance
+    )
     return store(found.union(cores)), store(frames.matching(crowded, dense, "anti"))
 
 

@@ -36,12 +36,13 @@ def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def components(links: DataFrame, store: Store) -> DataFrame:
-    """Every ``node`` of the links (``left``, ``right``) with a ``label``: one node of its component.
+    """Every ``node`` of the links (``left``, ``right``) with its component's ``label``.
 
-    In each step every node takes the name of the first node among itself and its neighbours, and
-    nodes of one name merge. In a random order that removes a fixed share of the nodes, so even a
-    long chain takes a logarithmic number of steps (Lacki, Mirrokni and Wlodarczyk, 2018). A hub's
-    links are combined before the shuffle and split by adaptive execution in the joins.
+    A label is one of the component's nodes. In each step every node takes the name of the first
+    node among itself and its neighbours, and nodes of one name merge. In a random order that
+    removes a fixed share of the nodes, so even a long chain takes a logarithmic number of steps
+    (Lacki, Mirrokni and Wlodarczyk, 2018). A hub's links are combined before the shuffle and split
+    by adaptive execution in the joins.
     """
     links = store(links.select("left", "right"))
     steps = []
@@ -55,9 +56,8 @@ def components(links: DataFrame, store: Store) -> DataFrame:
         steps.append(labels)
         merged = _renamed(_renamed(links, "left", labels), "right", labels)
         merged = merged.where(F.col("left") != F.col("right"))
-        links = store(
-            merged.select(F.array_min(ends).alias("left"), F.array_max(ends).alias("right")).distinct()
-        )
+        merged = merged.select(F.array_min(ends).alias("left"), F.array_max(ends).alias("right"))
+        links = store(merged.distinct())
         if links.isEmpty():
             break
     labels = steps.pop()

@@ -1,9 +1,9 @@
 """Finding benchmark text in training documents, with a broadcast set of hashed word windows.
 
 A word is a run of ASCII letters, digits and any non-ASCII characters, with A to Z lower-cased. A
-*window* is ``n`` consecutive words of a benchmark item, or all words of a shorter item. Every run of
-words in a document is hashed and looked up, and each hit is verified against the window's text. The
-documents are never shuffled.
+*window* is ``n`` consecutive words of a benchmark item, or all words of a shorter item. Every run
+of words in a document is hashed and looked up, and each hit is verified against the window's text.
+The documents are never shuffled.
 """
 
 import math

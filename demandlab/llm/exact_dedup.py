@@ -1,9 +1,10 @@
 """Exact deduplication of a growing corpus against immutable snapshots.
 
-Every batch of documents is sealed as a snapshot: its distinct texts under 64-bit digests, and binary
-fuse filters of those digests. A later batch groups its own copies first and then screens its digests
-against the filters. Only the positives are joined to the snapshot's bucket of texts with that digest
-and compared byte by byte, so neither a false positive nor a clash of digests can drop a document.
+Every batch of documents is sealed as a snapshot: its distinct texts under 64-bit digests, and
+binary fuse filters of those digests. A later batch groups its own copies first and then screens its
+digests against the filters. Only the positives are joined to the snapshot's bucket of texts with
+that digest and compared byte by byte, so neither a false positive nor a clash of digests can drop a
+document.
 
 Texts are equal if they are identical once every run of ASCII white space is one space.
 """
@@ -118,7 +119,9 @@ def ingest(batch: DataFrame, earlier: Sequence[Snapshot], path: str) -> Snapshot
         raise InputError(f"{path} exists already, and a snapshot is never changed")
     rows = frames.texts(batch).select("doc_id", _normalised().alias("text"))
     groups = rows.groupBy(F.sha2("text", 256).alias("text_sha256")).agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"), F.first("text").alias("text")
+        F.min("doc_id").alias("first_id"),
+        F.count("*").alias("n_rows"),
+        F.first("text").alias("text"),
     )
     groups = groups.withColumn("digest", _digest(F.col("text_sha256")))
     entries = frames.stored(groups, f"{path}/entries")

@@ -143,7 +143,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], demand: str, by:
     spread ``by`` one of their columns. Only the :data:`MAX_HOT_KEYS` hottest are broadcast, so any
     other key holds less than one part in that many of the rows.
     """
-    wanted = F.least(F.ceil(F.col(demand) / ROWS_PER_SALT), F.lit(4 * task_count(rows.sparkSession)))
+    wanted = F.least(
+        F.ceil(F.col(demand) / ROWS_PER_SALT), F.lit(4 * task_count(rows.sparkSession))
+    )
     hot = table.where(F.col(demand) > ROWS_PER_SALT).orderBy(F.desc(demand), *keys)
     hot = F.broadcast(hot.select(*keys, wanted.alias("_salts")).limit(MAX_HOT_KEYS))
     salts = F.coalesce("_salts", F.lit(1))

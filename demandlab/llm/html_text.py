@@ -1,4 +1,4 @@
-"""The visible text and the metadata of a web page. Every pattern runs in linear time on any input."""
+"""The visible text and the metadata of a web page. Every pattern runs in linear time."""
 
 import re
 from dataclasses import dataclass

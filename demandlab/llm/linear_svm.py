@@ -1,4 +1,4 @@
-"""A linear support vector machine on sparse rows, and the curve that turns its margins into odds."""
+"""A linear support vector machine on sparse rows, and the curve from its margins to odds."""
 
 from collections.abc import Sequence
 

@@ -1,15 +1,17 @@
-"""Hierarchical packing of documents into training sequences of several lengths (Yao and others, 2025).
+"""Hierarchical packing into training sequences of several lengths (Yao and others, 2025).
 
 Every piece of a document is routed to the shortest *tier* that holds it, so that short documents do
-not pay for attention over a long window. The tiers are packed from the longest down. A sequence starts
-with its tier's longest piece, and the gap is filled with the longest pieces that fit, which come from
-the shorter tiers. Where nothing fits any more, the shortest piece is cut to close the gap.
+not pay for attention over a long window. The tiers are packed from the longest down. A sequence
+starts with its tier's longest piece, and the gap is filled with the longest pieces that fit, which
+come from the shorter tiers. Where nothing fits any more, the shortest piece is cut to close the
+gap.
 
 Sequences of one tier and of like attention cost then form *steps* of equally many tokens, and are
 dealt to the step's devices so that none waits for another.
 
 Pieces are dealt by hash into *lanes* of bounded size that are packed independently, so the ids are
-shuffled once. Only a lane's last sequence needs padding, and only its last step of each tier is short.
+shuffled once. Only a lane's last sequence needs padding, and only its last step of each tier is
+short.
 """
 
 import math
@@ -111,9 +113,13 @@ def _steps(
         yield [(turns[i % len(turns)], sequence) for i, sequence in enumerate(step)]
 
 
-def _pack_lane(lane: int, batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[list[tuple]]:
+def _pack_lane(
+    lane: int, batches: Iterator[pa.RecordBatch], layout: Layout
+) -> Iterator[list[tuple]]:
     """The rows of :data:`PIECES` for a lane, a step at a time."""
-    pieces = (_Piece(**row) for batch in batches for row in batch.select(_Piece._fields).to_pylist())
+    pieces = (
+        _Piece(**row) for batch in batches for row in batch.select(_Piece._fields).to_pylist()
+    )
     sequence_ids, step_ids = count(lane << 32), count(lane << 32)
     while pool := list(islice(pieces, _MOST_PIECES_AT_ONCE)):
         for tier, sequences in _pack_tiers(pool, layout).items():

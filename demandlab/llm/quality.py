@@ -1,9 +1,10 @@
 """A quality classifier: naive Bayes features in a support vector machine (Wang and Manning, 2012).
 
 A text is the set of its hashed unigrams and bigrams. Case is kept and runs of punctuation count as
-words, since both tell junk from prose. Each indicator is scaled by the log of the ratio of its counts
-in the two classes, and the row is then brought to unit length. A set hides how short and how repetitive
-its text is, so further indicators mark the rungs that it reaches on a geometric ladder for each.
+words, since both tell junk from prose. Each indicator is scaled by the log of the ratio of its
+counts in the two classes, and the row is then brought to unit length. A set hides how short and how
+repetitive its text is, so further indicators mark the rungs that it reaches on a geometric ladder
+for each.
 """
 
 import logging
@@ -106,7 +107,7 @@ class QualityModel:
         return quality_score(frames.whole_text())
 
     def transform(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Each row's ``doc_id``, its ``score`` from 0 to 1, and ``predicted``: 1 from the threshold.
+        """Each row's ``doc_id``, ``score`` from 0 to 1, and ``predicted``: 1 from the threshold.
 
         Only the whole text decides the score, so repeated rows score alike and a null text like an
         empty one. Null ids are scored too, further columns are ignored, and no rows give no rows.
@@ -140,12 +141,14 @@ def _sample(docs: DataFrame, labels: DataFrame, label: str, training: Training)
     """``label`` and ``columns`` of the sample, in an order that does not depend on the layout."""
     require_columns(labels, ["doc_id", label], "the labels")
     marks = labels.select("doc_id", F.col(label).cast("int").alias("label"))
-    marks = marks.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("mean"))
-    agreed = marks.where(F.col("mean").isin(0, 1))
+    marks = marks.where(F.col("label").isin(0, 1))
+    means = marks.groupBy("doc_id").agg(F.avg("label").alias("mean"))
+    agreed = means.where(F.col("mean").isin(0, 1))
     drawn = agreed.join(frames.texts(docs).select("doc_id"), "doc_id", "semi").select(
         "doc_id", (F.col("mean") == 1).alias("label"), F.xxhash64("doc_id").alias("draw")
     )
-    rows = frames.texts(docs).join(F.broadcast(drawn.orderBy("draw").limit(training.max_rows)), "doc_id")
+    drawn = F.broadcast(drawn.orderBy("draw").limit(training.max_rows))
+    rows = frames.texts(docs).join(drawn, "doc_id")
     schema = "draw long, label boolean, columns array<int>"
     rows = frames.map_texts(rows, _featurise, schema, width=training.width)
     with frames.workspace(docs.sparkSession, "quality") as store:

@@ -1,7 +1,7 @@
 """Ready-made corpus reports over a data folder, with their statement in SQL where one exists.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet. The SQL is written
-for DuckDB, over views of those names.
+The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet. The SQL is
+written for DuckDB, over views of those names.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,7 +44,7 @@ def _is_held_out() -> Column:
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """The classifier for the folder's quality labels. A fifth of the ids are held out of its fit."""
+    """The classifier for the folder's quality labels. A fifth of the ids are held out."""
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
     return fit_quality_model(read_table(spark, data_dir, "documents"), labels)
 
@@ -76,7 +76,7 @@ lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS content
     FROM (
         SELECT row_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS position
-        FROM (SELECT row_id, source, string_split(text, chr(10)) AS parts FROM docs WHERE text <> '')
+        FROM (SELECT *, string_split(text, chr(10)) AS parts FROM docs WHERE text <> '')
     )
 ),
 spread AS (

@@ -57,15 +57,14 @@ def _phrases(batch: pa.RecordBatch, length: int) -> Columns:
     cuts = triggers(hashes, bounds, _spacing(length))
     text = arrays.owner_of(bounds, cuts)
     gaps = np.diff(cuts)
-    useful = (np.diff(text) == 0) & (2 * gaps >= _spacing(length)) & (gaps + TRIGGER_BYTES <= length)
+    fits = (np.diff(text) == 0) & (gaps + TRIGGER_BYTES <= length)
+    useful = fits & (2 * gaps >= _spacing(length))
     starts, ends, text = cuts[:-1][useful], cuts[1:][useful] + TRIGGER_BYTES, text[1:][useful]
     windows = _packed(np.maximum(ends - length - bounds[text], 0), starts + 1 - bounds[text])
     return *_keys_of(batch, text), hashes.spans(starts, ends).view(np.int64), windows
 
 
-def _unproven(
-    bounds: np.ndarray, unique: pa.Array, length: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _unproven(bounds: np.ndarray, unique: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The stretches of bytes whose windows all lie outside the ranges in ``unique``."""
     packed, list_bounds = arrays.flat_lists(unique)
     origins = bounds[arrays.owners(list_bounds)]
@@ -139,7 +138,7 @@ def _cut(batch: pa.RecordBatch, length: int) -> Columns:
 
 
 def _counted(rows: DataFrame, *content: str) -> DataFrame:
-    """One row per distinct ``content`` with its ``copies``. With one copy, the rest is its place."""
+    """One row per distinct ``content`` with its ``copies`` and, if just one, its place."""
     place = [F.min(name).alias(name) for name in rows.columns if name not in content]
     return rows.groupBy(*content).agg(F.count("*").alias("copies"), *place)
 

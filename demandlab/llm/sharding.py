@@ -1,13 +1,14 @@
 """Shards of nearly equal size in which groups stay whole: longest processing time first.
 
-Groups are sorted by size, and each goes to the shard that is lightest at its turn (Graham, 1969). One
-heap cannot take a whole corpus, so the sorted groups are cut into *lanes*. The first lane holds the
-largest groups and is placed exactly as one heap would place it. Every other lane then runs a heap of
-its own, which starts from its share of the first lane's loads and so levels its share of the gaps.
+Groups are sorted by size, and each goes to the shard that is lightest at its turn (Graham, 1969).
+One heap cannot take a whole corpus, so the sorted groups are cut into *lanes*. The first lane holds
+the largest groups and is placed exactly as one heap would place it. Every other lane then runs a
+heap of its own, which starts from its share of the first lane's loads and so levels its share of
+the gaps.
 
 A lane ends level to within one of its groups, and that is no larger than the mean group of the lane
-before. So all lanes together add at most 1 / :data:`GROUPS_PER_SHARD_AND_LANE` of a mean shard to the
-error of the single heap.
+before. So all lanes together add at most 1 / :data:`GROUPS_PER_SHARD_AND_LANE` of a mean shard to
+the error of the single heap.
 """
 
 import heapq
@@ -53,7 +54,9 @@ def _placed_groups(groups: DataFrame, shards: int, lane_groups: int) -> DataFram
     loads = np.bincount(lightest_first(head, np.zeros(shards)), head, shards)
     tail = ranked.where(F.col("lane") > 0).agg(F.sum("size")).first()[0] or 0
     schema = "group long, n_rows long, shard int"
-    return frames.map_groups(ranked, ["lane"], _place_lane, schema, head_loads=loads, tail_size=tail)
+    return frames.map_groups(
+        ranked, ["lane"], _place_lane, schema, head_loads=loads, tail_size=tail
+    )
 
 
 def assign_shards(
@@ -79,10 +82,14 @@ def assign_shards(
     with frames.workspace(rows.sparkSession, "sharding") as store:
         turn = F.struct(*order).alias("turn")
         items = store(frames.boxed(rows, key.alias("group"), weight.alias("size"), turn))
-        groups = items.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
+        groups = items.groupBy("group").agg(
+            F.sum("size").alias("size"), F.count("*").alias("n_rows")
+        )
         groups = store(_placed_groups(store(groups), shards, shards * groups_per_shard_and_lane))
         placed = frames.lookup(items, groups, ["group"], "n_rows", by="turn")
-        placed = numbered(placed.select("row", "shard", "group", "turn"), ["shard", "group", "turn"])
+        placed = numbered(
+            placed.select("row", "shard", "group", "turn"), ["shard", "group", "turn"]
+        )
     firsts = dict(placed.groupBy("shard").agg(F.min("rank")).collect())
     first = F.lit(np.array([firsts.get(shard, 0) for shard in range(shards)]))[F.col("shard")]
     return frames.unboxed(placed, shard=F.col("shard"), slot=F.col("rank") - first)

@@ -1,4 +1,4 @@
-"""Texts as sets of word n-grams: exact overlaps, and the MinHash summaries that stand in for them."""
+"""Texts as sets of word n-grams: exact overlaps, and MinHash summaries to stand in for them."""
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,9 @@ def summaries(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return least[:TOKENS].T.astype(np.int32), np.packbits(bits, axis=1).view(np.int64)
 
 
-def similarities(shingles: np.ndarray, bounds: np.ndarray, rows: slice, columns: slice) -> np.ndarray:
+def similarities(
+    shingles: np.ndarray, bounds: np.ndarray, rows: slice, columns: slice
+) -> np.ndarray:
     """The exact Jaccard similarity of each set in ``rows`` with each in ``columns``.
 
     Overlaps are products of 0/1 matrices over the shingles that occur twice or more, a slab at a

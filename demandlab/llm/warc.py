@@ -1,4 +1,4 @@
-"""Web archives: reading them, and deriving linked metadata and plain-text records from responses."""
+"""Reading web archives, and deriving linked metadata and plain-text records from responses."""
 
 import gzip
 import io
@@ -88,7 +88,9 @@ def _derive(raw: bytes | None) -> Iterator[dict]:
     contents = {"metadata": json.dumps(facts, ensure_ascii=False), "conversion": text}
     blocks = {kind: v.encode(errors="replace") for kind, v in contents.items() if v is not None}
     # Ids follow from the source's, so a task that is run again writes the same records.
-    ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id}#{kind}').urn}>" for kind in blocks}
+    ids = {
+        kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id}#{kind}').urn}>" for kind in blocks
+    }
     for kind, block in blocks.items():
         digest = warc_format.digest(block)
         fields = {
@@ -130,8 +132,8 @@ def derive_records(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     Returns the ``carry`` columns and those of :data:`DERIVED`, with the whole new record in
     ``record``; other columns are ignored. Both records refer to the response's id and repeat its
     address, date and digests. The metadata block is JSON with all of the response's archive and
-    HTTP headers, in order, and the page's title, language, meta tags and links. The conversion block
-    is the page's text, and ``source_intact`` says if the response matches its block digest.
+    HTTP headers, in order, and the page's title, language, meta tags and links. The conversion
+    block is the page's text, and ``source_intact`` says if the response matches its block digest.
 
     Other record types give nothing, and a response that is not text gives only metadata, as does
     one whose content cannot be decoded. A null or damaged record gives one row without a

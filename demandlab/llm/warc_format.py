@@ -100,7 +100,8 @@ def digest_matches(labelled: str | None, data: bytes) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(algorithm, data).digest()
-    return stated.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
+    in_base32 = base64.b32encode(actual).decode().lower()
+    return stated.rstrip("=") in (actual.hex(), in_base32.rstrip("="))
 
 
 def entity(response: Message) -> bytes:
@@ -128,10 +129,10 @@ def decoded_text(response: Message) -> str:
             raise ValueError(f"content inflates beyond {MAX_INFLATED_BYTES} bytes")
     elif coding != "identity":
         raise ValueError(f"unsupported content encoding {coding}")
-    declarations = (response.get("Content-Type") or "").encode() + b" " + content[:_DECLARATION_BYTES]
-    declared = _CHARSET.search(declarations)
+    content_type = (response.get("Content-Type") or "").encode()
+    declared = _CHARSET.search(content_type + b" " + content[:_DECLARATION_BYTES])
     try:
         text = content.decode(declared[1].decode() if declared else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = content.decode(errors="replace")
-    return text.removeprefix("﻿")
+    return text.removeprefix("\ufeff")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demandlab.runtime import small_frame
 
 # Names that the operators use for their own working columns.
-CLASHING = "row id_key text_key digest node group size score found lines keys host.name _salt".split()
+CLASHING = "row id_key text_key digest node group size found lines keys host.name _salt".split()
 
 _SYLLABLES = "ba de fi go hu ja ke li mo nu pa qué ri so tü va we xi yo zu".split()
 

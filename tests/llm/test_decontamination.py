@@ -21,7 +21,8 @@ TEXTS = [
     f"Before. {QUESTION.upper().replace(' ', ' --_ ')} After.",
     "of the two quick brown foxes jumped over the lazy cat",
     "of the two quick brown foxes jumped over the cat",
-    *("colourless green", "ideas, sleep; furiously! é green ideas", "a nameless item", "école", "ÉCOLE"),
+    *("colourless green", "ideas, sleep; furiously! é green ideas", "a nameless item"),
+    *("école", "ÉCOLE"),
     f"{prose(2, 30_000)} {prose(1, 300)}",
 ]
 ROWS = [*enumerate(TEXTS), *odd_rows(100), (None, "green ideas"), (None, "green ideas")]
@@ -83,7 +84,9 @@ def test_an_empty_benchmark_hits_nothing(spark, items):
 
 
 def test_an_equal_hash_alone_is_no_hit(items):
-    known = decontamination._hash_set(decontamination.benchmark_windows(items.where("item_id = 11")))
+    known = decontamination._hash_set(
+        decontamination.benchmark_windows(items.where("item_id = 11"))
+    )
     words = split_words(pa.array(["green ideas"]), ALPHANUMERIC)
     assert len(decontamination._occurrences(words, 2, known)[0]) == 1
     impostors = known | {"texts": pa.array([b"other words"] * 2)}

@@ -45,7 +45,9 @@ def rows():
     texts += [f"{prose(3, 100)} {prose(300 + i, 40)}" for i in range(60)]
     # These share 80 and 79 of the first one's 100 shingles.
     border = prose(4, 104).split()
-    texts += [" ".join(border), " ".join(border[:84]), " ".join(border[21:]), "two words", "Two  words"]
+    texts += [
+        " ".join(border), " ".join(border[:84]), " ".join(border[21:]), "two words", "Two  words"
+    ]
     texts += [prose(500 + i, 50) for i in range(40)]
     random.Random(0).shuffle(texts)
     return [*enumerate(texts), *odd_rows(1000)]
@@ -94,7 +96,9 @@ def test_deeper_runs_must_be_repeated_more_often():
 def test_components_of_a_long_sorted_chain_and_a_hub(spark):
     links = [*pairwise(range(150)), *((5000, leaf) for leaf in range(1000, 1400))]
     with frames.workspace(spark, "test") as store:
-        labels = dict(components(small_frame(spark, links, "left long, right long"), store).collect())
+        labels = dict(
+            components(small_frame(spark, links, "left long, right long"), store).collect()
+        )
     assert set(labels) == {node for link in links for node in link}
     assert len(set(labels.values())) == 2
     assert all(labels[a] == labels[b] == labels[labels[a]] for a, b in links)

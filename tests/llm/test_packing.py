@@ -49,7 +49,9 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name):
 @pytest.fixture(scope="module")
 def rows():
     lengths = np.random.default_rng(0).lognormal(4.5, 1.2, 700).astype(int)
-    return [*((i, prose(i, n)) for i, n in enumerate(lengths)), (900, None), (901, prose(0, 20_000))]
+    return [
+        *((i, prose(i, n)) for i, n in enumerate(lengths)), (900, None), (901, prose(0, 20_000))
+    ]
 
 
 @pytest.fixture(scope="module")

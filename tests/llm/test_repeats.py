@@ -14,7 +14,9 @@ from demandlab.llm.prefix_free import suffix_order
 from demandlab.llm.repeats import remove_repeats
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose
 
-FRAGMENTS = st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 9, b"the quick brown fox", b"jumps over"])
+FRAGMENTS = st.sampled_from(
+    [b"a", b"\0", b"\xff", b"ab" * 9, b"the quick brown fox", b"jumps over"]
+)
 
 
 @given(st.lists(st.lists(FRAGMENTS, max_size=25).map(b"".join), max_size=6), st.integers(1, 12))
@@ -40,7 +42,9 @@ def by_counting(rows, length):
 
 def repetitive_rows():
     passage, base = prose(1, 120), prose(2, 700)
-    just_enough, too_short = (prose(seed, 200).encode("ascii", "ignore").decode() for seed in (3, 4))
+    just_enough, too_short = (
+        prose(seed, 200).encode("ascii", "ignore").decode() for seed in (3, 4)
+    )
     texts = [f"{prose(100 + i, i)} {passage} {prose(200 + i, 40 - i)}" for i in range(40)]
     texts += [edited(base, seed, seed) for seed in range(8)]
     texts += [f"<{just_enough[:400]}>", f"[{just_enough[:400]}]"]

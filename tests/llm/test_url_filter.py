@@ -1,4 +1,4 @@
-"""Cascades against exact sets, and verdicts against trying every rule. All addresses are made up."""
+"""Cascades against exact sets, and verdicts against trying every rule. Addresses are made up."""
 
 import random
 import re

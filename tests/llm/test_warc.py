@@ -1,4 +1,4 @@
-"""Derived archive records, and their round trip through files. All pages and records are made up."""
+"""Derived archive records, and their round trip through files. All records are made up."""
 
 import base64
 import gzip
@@ -76,7 +76,9 @@ SOURCES = {
 
 @pytest.fixture(scope="module")
 def records(spark):
-    rows = small_frame(spark, [*SOURCES.items(), (None, SOURCES["page"])], "name string, record binary")
+    rows = small_frame(
+        spark, [*SOURCES.items(), (None, SOURCES["page"])], "name string, record binary"
+    )
     return rows.withColumn("problem", F.lit("a clashing column"))
 
 
