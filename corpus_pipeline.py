@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return rows of their input with every column unchanged. Null texts count as empty, rows
-with null ids are kept or dropped like any other, repeated rows end as one, and no rows give no rows.
+with null ids are kept or dropped like any other, repeated rows end as one, and no rows give no
+rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
