@@ -135,8 +135,8 @@ def placebo_dates(
     """The effect found when each earlier day poses as the event, on the rows before the event.
 
     Nothing happened on those days, so their effects show how large a finding can be by chance. That
-    holds only where ``is_supported``: a day with just a few stray rows before it compares those with
-    normal demand, and finds a large effect that says nothing about chance.
+    holds only where ``is_supported``: a day with just a few stray rows before it compares those
+    with normal demand, and finds a large effect that says nothing about chance.
     """
     before = checkpointed(demand_only(panel).where(is_before(event)))
     days = before.select(pickup_date().alias("intervention_date")).distinct()

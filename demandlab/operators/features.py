@@ -112,7 +112,9 @@ def study_feature_rows(panel: DataFrame) -> DataFrame:
     return rows.drop("avg_total_amount", "day", "weekofyear")
 
 
-def days_in_reach(day_sizes: DataFrame, changed: DataFrame, history: History = HISTORY) -> DataFrame:
+def days_in_reach(
+    day_sizes: DataFrame, changed: DataFrame, history: History = HISTORY
+) -> DataFrame:
     """The zone-days that :func:`changed_feature_rows` needs for the zone-hours in ``changed``.
 
     ``day_sizes`` has the panel's ``n_rows`` per zone and ``day``. A day is needed if fewer than

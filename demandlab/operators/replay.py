@@ -46,7 +46,9 @@ def live_features(arrived: DataFrame, first: Moment, hours: int) -> DataFrame:
     usable_in = F.explode(F.sequence("known_from", start + hours - 1))
     copies = later.unionByName(week.withColumn("known_from", start)).withColumn("now", usable_in)
     viewpoint = F.struct("pickup_zone", "now").alias("viewpoint")
-    copies = copies.select("*", viewpoint).repartition(task_count(arrived.sparkSession), "viewpoint")
+    copies = copies.select("*", viewpoint).repartition(
+        task_count(arrived.sparkSession), "viewpoint"
+    )
     newest_first = [F.desc("pickup_hour")]
     recent = top_per_group(_totals(copies, "viewpoint"), "viewpoint", newest_first, HISTORY.depth)
     target = hour_from_number(F.col("viewpoint.now")).alias("pickup_hour")
@@ -65,7 +67,7 @@ def replay_forecasts(
     hours: int,
     ensemble: trees.Ensemble = trees.RANDOM_FOREST,
 ) -> DataFrame:
-    """Train once on what was known at ``first``, then set each hour's forecast beside its outcome."""
+    """Train once on what was known at ``first``, then set each forecast beside its outcome."""
     if hours < 1:
         raise InputError("A replay needs at least one hour")
     arrived = checkpointed(arrivals(trips, feed))

@@ -170,9 +170,9 @@ def _effect_terms(counts: DataFrame, members: DataFrame, weights: DataFrame) ->
 def effects(panel: DataFrame, members: DataFrame, weights: DataFrame) -> DataFrame:
     """From the event on, each fitted zone's observed demand, its blend's, and their difference.
 
-    Most weights are zero, so only the others draw their zone's hours. The hours in which any control
-    had trips are found once per study. The weights are read more than once, so pass them stored or
-    checkpointed.
+    Most weights are zero, so only the others draw their zone's hours. The hours in which any
+    control had trips are found once per study. The weights are read more than once, so pass them
+    stored or checkpointed.
     """
     demand = F.col("demand_count")
     own_demand = F.when(F.col("pickup_zone") == F.col("treated_zone"), demand).otherwise(0)

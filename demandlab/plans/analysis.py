@@ -42,7 +42,7 @@ def fit_zone_clusters(
     cutoff: Moment = defaults.HOLDOUT_CUTOFF,
     clusters: int = defaults.CLUSTERS,
 ) -> DataFrame:
-    """Cluster the zones by their hours before the cutoff; save the ``centres`` and the ``zones``."""
+    """Cluster the zones by their hours before the cutoff; save ``centres`` and ``zones``."""
     earlier = panel_table(spark, panel_path).read().where(is_before(cutoff))
     profiles = checkpointed(segmentation.zone_profile(earlier))
     if profiles.isEmpty():
@@ -97,7 +97,7 @@ def replay_forecasts(
     hours: int = defaults.REPLAY_HOURS,
     ensemble: trees.Ensemble = trees.RANDOM_FOREST,
 ) -> DataFrame:
-    """Forecast each hour from the cutoff on from the trips received by then, and store the outcome."""
+    """Forecast each hour after the cutoff from the trips received by then, and store the result."""
     trips, feed = read_trips(spark, trips_path), read_feed(spark, feed_path)
     return store(replay.replay_forecasts(trips, feed, cutoff, hours, ensemble), output_path)
 

@@ -1,7 +1,8 @@
 """Merging deliveries of the live feed into stored tables, without going back to the raw trips.
 
-The ledger of counted messages, the journal and each zone's number of rows per day lie in the panel's
-own ``_feed`` folder, which readers ignore. Rebuilding the panel from raw trips resets them with it.
+The ledger of counted messages, the journal and each zone's number of rows per day lie in the
+panel's own ``_feed`` folder, which readers ignore. Rebuilding the panel from raw trips resets them
+with it.
 """
 
 from pyspark.sql import DataFrame, SparkSession

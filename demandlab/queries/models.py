@@ -132,7 +132,7 @@ def next_hour_forecast(
 def replay_live_forecasts(
     spark: SparkSession, data_dir: str, ensemble: Ensemble = trees.RANDOM_FOREST
 ) -> DataFrame:
-    """The holdout week forecast hour by hour from the trips received by then, beside the outcomes."""
+    """The holdout week, forecast hour by hour from the trips received by then, and its outcomes."""
     trips_path, feed_path = (inputs.table_path(data_dir, name) for name in ("trips", "trip_feed"))
     output_path = scratch_path(spark, "replay")
     return analysis.replay_forecasts(spark, trips_path, feed_path, output_path, ensemble=ensemble)

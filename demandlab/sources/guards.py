@@ -16,7 +16,7 @@ Result = TypeVar("Result")
 
 
 def require_separate(spark: SparkSession, options: Mapping[str, object]) -> None:
-    """Raise if two options named ``*_path`` or ``*_dir`` are the same place or lie in each other."""
+    """Raise if two options named ``*_path`` or ``*_dir`` are one place or lie in each other."""
     places = [
         (path, files.canonical(spark, str(path)).rstrip("/") + "/")
         for name, path in options.items()

@@ -39,10 +39,11 @@ def did_regression(panel: pd.DataFrame, treated_zones, event) -> dict:
     is_unique = rank == x.shape[1]
     has_errors = is_unique and leverage.max() < 1 - 1e-9
     errors = np.sqrt(inverse**2 @ (residuals / (1 - leverage)) ** 2) if has_errors else unknown
+    covariance = inverse * (residuals / (1 - leverage)) ** 2 @ inverse.T if has_errors else None
     return {
         "estimate": pd.Series(inverse @ y if is_unique else unknown, design.columns),
         "std_error": pd.Series(errors, design.columns),
-        "covariance": inverse * (residuals / (1 - leverage)) ** 2 @ inverse.T if has_errors else None,
+        "covariance": covariance,
         "residuals": residuals,
         "rank": rank,
         "r_squared": 1 - residuals.var() / y.var(),
