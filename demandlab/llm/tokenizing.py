@@ -1,15 +1,14 @@
 """Token ids for whole texts, cut into pieces that fit a context window."""
 
 import os
-import re
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from demandlab.errors import InputError
 from demandlab.llm import arrays, frames
@@ -18,11 +17,14 @@ from demandlab.runtime import ship_code
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
-_MOST_CACHED_WORDS = 750_000
-_LONGEST_CACHED_WORD = 64
-_PLAIN_WORD = re.compile(rb"([A-Za-z]++)([.,;:!?]*+)")
+Encoded = tuple[slice, np.ndarray, np.ndarray]
+
+# Each distinct word is encoded once within this much text.
+_VOCABULARY_BYTES = 1 << 25
+_WORDS_PER_CALL = 256
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:;?]*)$"
 # Made-up text with every kind of gap and ending, to tell if a tokenizer treats words one by one.
-_PROBE = " It's 42,  The\tEND.\r\nÉté \u0301a\x0b\x0c(x) why?! so; thus: unheardofword,\n\n".encode()
+_PROBE = " It's 42,  The\tEND.\r\nÉté \u0301a\x0b\x0c(x) why?! so;- thus:) unheardofword,\n\n"
 
 
 def tokenizer_path(name: str) -> str:
@@ -32,53 +34,75 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _whole_ids(tokenizer: Tokenizer, text: bytes) -> bytes:
-    (encoding,) = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-    return np.array(encoding.ids, ID).tobytes()
-
-
-class _WordIds(dict):
-    """The ids of the words met lately. Plain words go straight to the tokenizer's model."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            ids = np.array([token.id for token in self._model.tokenize(word.decode())], ID).tobytes()
-        elif plain := _PLAIN_WORD.fullmatch(word):
-            ids = self[plain[1].lower()] + self[plain[2]]
-        else:
-            ids = _whole_ids(self._tokenizer, word)
-        if len(self) >= _MOST_CACHED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
-
-    def of_text(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+def _once_each(encode: Callable[[pa.Array], pa.Array], column: pa.Array) -> pa.Array:
+    distinct = column.dictionary_encode()
+    return encode(distinct.dictionary).take(distinct.indices)
 
 
 class Encoder:
     """A tokenizer that encodes each distinct word only once, where that gives the same ids.
 
-    That is so if it ignores case, drops white space and parts letters from punctuation. Any other
-    tokenizer is given whole texts.
+    That is so if it ignores case, drops white space, parts letters from punctuation and marks the
+    ends of words. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        whole, by_word = partial(_whole_ids, tokenizer), _WordIds(tokenizer).of_text
-        self._encode = by_word if by_word(_PROBE) == whole(_PROBE) else whole
-
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one text after the other, and their bounds."""
-        encoded = [self._encode(text) for text in texts.cast(pa.large_binary()).to_pylist()]
-        sizes = np.array([len(ids) // ID.itemsize for ids in encoded])
-        return np.frombuffer(b"".join(encoded), ID), arrays.bounds_of(sizes)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        # Plain lower-case words need none of the costly steps in front of the model.
+        self._bare = Tokenizer(self._tokenizer.model)
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(False, use_regex=False)]
+        )
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab().items()
+        self._word_ends = np.array([i for token, i in vocabulary if suffix and suffix in token])
+        probe = pa.array([_PROBE])
+        ((_, by_word, _),) = self._word_by_word(probe)
+        self._by_word = by_word.tobytes() == self._whole(probe)[0].as_py()
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        def ids(text: str) -> bytes:
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            return np.array(encoding.ids, ID).tobytes()
+
+        return pa.array(map(ids, texts.to_pylist()), pa.binary())
+
+    def _letters(self, words: pa.Array) -> pa.Array:
+        cuts = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        lines = pc.binary_join(arrays.as_lists(words, cuts), " ").to_pylist()
+        encodings = (self._bare.encode_batch_fast([line])[0] for line in lines)
+        ids = np.concatenate([np.zeros(0, ID), *(np.array(each.ids, ID) for each in encodings)])
+        bounds = np.append(0, np.flatnonzero(np.isin(ids, self._word_ends)) + 1) * ID.itemsize
+        if len(bounds) != len(words) + 1:
+            return self._whole(words)
+        return arrays.byte_slices(ids, bounds[:-1], bounds[1:])
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        heads = _once_each(self._letters, pc.utf8_lower(letters)).fill_null(b"")
+        rests = _once_each(self._whole, pc.coalesce(marks, words))
+        return pc.binary_join_element_wise(heads, rests, b"")
+
+    def _word_by_word(self, texts: pa.Array) -> Iterator[Encoded]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        firsts = arrays.bounds_of(split.value_lengths().to_numpy())
+        split = split.flatten().dictionary_encode()
+        encoded = self._words(split.dictionary)
+        for part in arrays.chunks(texts):
+            own = firsts[part.start : part.stop + 1]
+            data, word_bounds = arrays.flat_bytes(encoded.take(split.indices[own[0] : own[-1]]))
+            yield part, data.view(ID), word_bounds[own - own[0]] // ID.itemsize
+
+    def ids(self, texts: pa.Array) -> Iterator[Encoded]:
+        """For runs of the texts: the run, its ids one text after the other, and their bounds."""
+        if self._by_word:
+            yield from self._word_by_word(texts)
+            return
+        for part in arrays.chunks(texts):
+            data, bounds = arrays.flat_bytes(self._whole(texts[part]))
+            yield part, data.view(ID), bounds // ID.itemsize
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -> DataFrame:
@@ -94,9 +118,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int)
         # Spark runs a task on every core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Encoder(definition.value)
-        for batch in batches:
-            for part in arrays.chunks(batch["text"]):
-                ids, bounds = encoder.ids(batch["text"][part])
+        slabs = (b[part] for b in batches for part in arrays.chunks(b["text"], _VOCABULARY_BYTES))
+        for batch in slabs:
+            for part, ids, bounds in encoder.ids(batch["text"]):
                 ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 piece_bounds = arrays.bounds_of(-(-np.diff(bounds) // window))
                 doc = arrays.owners(piece_bounds)

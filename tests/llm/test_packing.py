@@ -17,7 +17,10 @@ from demandlab.llm.tokenizing import ID, Encoder, tokenizer_path
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import to_pandas
 
-AWKWARD = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 ́'.ΣİA1😀", "'s", "'ll", "ΟΔΟΣ", "<|endoftext|>"]
+AWKWARD = [
+    *" \t\n\r\x0b\x0c\x1c\x85\xa0 ́'.ΣİA1😀", *"ßÉÿ×-/#",
+    *("'s", "'ll", "ΟΔΟΣ", "<|endoftext|>"),
+]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=4), max_size=20).map("".join)
 
 
@@ -39,7 +42,7 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name):
     @given(st.lists(TEXTS, min_size=1, max_size=5))
     @settings(max_examples=300, deadline=None)
     def check(texts):
-        ids, bounds = encoder.ids(pa.array(texts))
+        ((_, ids, bounds),) = encoder.ids(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 

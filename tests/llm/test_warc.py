@@ -59,7 +59,7 @@ SOURCES = {
         chunked(gzip.compress(PAGE.encode())),
         "Transfer-Encoding: chunked\r\nContent-Encoding: gzip",
     ),
-    "plain": response("plain", b"a <b>\r\n\r\nWARC/1.0\r\n", "Content-Type: text/plain; charset=odd"),
+    "plain": response("plain", b"a <b>\r\n\r\nWARC/1.0\r\n", "Content-Type: text/plain;charset=x"),
     "empty": response("empty", b""),
     "long": response("long", b"<p>word" * 200_000),
     "image": response("image", b"\x89PNG", "Content-Type: image/png"),
