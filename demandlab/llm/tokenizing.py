@@ -20,7 +20,7 @@ ID = np.dtype("<u4")
 Encoded = tuple[slice, np.ndarray, np.ndarray]
 
 # Each distinct word is encoded once within this much text.
-_VOCABULARY_BYTES = 1 << 25
+_VOCABULARY_BYTES = 20_000_000
 _WORDS_PER_CALL = 256
 _PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:;?]*)$"
 # Made-up text with every kind of gap and ending, to tell if a tokenizer treats words one by one.
@@ -86,14 +86,16 @@ class Encoder:
         return pc.binary_join_element_wise(heads, rests, b"")
 
     def _word_by_word(self, texts: pa.Array) -> Iterator[Encoded]:
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        firsts = arrays.bounds_of(split.value_lengths().to_numpy())
-        split = split.flatten().dictionary_encode()
-        encoded = self._words(split.dictionary)
-        for part in arrays.chunks(texts):
-            own = firsts[part.start : part.stop + 1]
-            data, word_bounds = arrays.flat_bytes(encoded.take(split.indices[own[0] : own[-1]]))
-            yield part, data.view(ID), word_bounds[own - own[0]] // ID.itemsize
+        parts = list(arrays.chunks(texts))
+        words = [pc.ascii_split_whitespace(texts[part].cast(pa.string())) for part in parts]
+        firsts = [arrays.bounds_of(each.value_lengths().to_numpy()) for each in words]
+        words = pa.chunked_array(each.flatten() for each in words).dictionary_encode().chunks
+        pa.default_memory_pool().release_unused()
+        encoded = self._words(words[-1].dictionary)
+        pa.default_memory_pool().release_unused()
+        for part, first, own in zip(parts, firsts, words, strict=True):
+            data, word_bounds = arrays.flat_bytes(encoded.take(own.indices))
+            yield part, data.view(ID), word_bounds[first] // ID.itemsize
 
     def ids(self, texts: pa.Array) -> Iterator[Encoded]:
         """For runs of the texts: the run, its ids one text after the other, and their bounds."""
