@@ -8,8 +8,8 @@ for each.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from demandlab.errors import require_columns
 from demandlab.llm import arrays, frames
 from demandlab.llm.frames import Columns
-from demandlab.llm.linear_svm import fit_calibration, fit_hinge, sigmoid
+from demandlab.llm.linear_svm import SparseRow, fit_calibration, fit_hinge, sigmoid
 from demandlab.llm.words import WORDS_AND_MARKS, split_words
 from demandlab.runtime import ship_code
 
@@ -138,7 +138,7 @@ def _featurise(batch: pa.RecordBatch, width: int) -> Columns:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, label: str, training: Training) -> pa.Table:
-    """``label`` and ``columns`` of the sample, in an order that does not depend on the layout."""
+    """``draw``, ``label`` and ``columns`` of the sample, which does not depend on the layout."""
     require_columns(labels, ["doc_id", label], "the labels")
     marks = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     marks = marks.where(F.col("label").isin(0, 1))
@@ -157,28 +157,46 @@ def _sample(docs: DataFrame, labels: DataFrame, label: str, training: Training)
         beyond = sizes.filter(np.cumsum(sizes["size"].to_numpy()) > training.max_ngrams)
         if len(beyond):
             rows = rows.where(F.col("draw") < beyond["draw"][0].as_py())
-        return rows.toArrow().sort_by("draw")
+        return rows.toArrow()
 
 
 def _alone(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return columns, np.array([0, len(columns)])
 
 
-def _fit(rows: list[np.ndarray], labels: np.ndarray, training: Training) -> QualityModel:
-    """The model before calibration. An n-gram that no row has says nothing about either class."""
-    counts = np.zeros((2, training.width))
+@dataclass(frozen=True)
+class _ScaledRows(Sequence):
+    """Rows of indicators, scaled when asked for so that they are held once. The bias comes last."""
+
+    rows: list[np.ndarray]
+    ratios: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+    def __getitem__(self, index: int) -> SparseRow:
+        columns = self.rows[index].astype(np.intp)
+        values = self.ratios[columns]
+        values /= np.sqrt(values @ values) or 1
+        return np.concatenate([columns, [len(self.ratios)]]), np.concatenate([values, [1.0]])
+
+
+def _log_count_ratios(rows: list[np.ndarray], labels: np.ndarray, training: Training) -> np.ndarray:
+    """Each column's evidence for label 1. An n-gram that no row has says nothing either way."""
+    counts = np.zeros((2, training.width), np.float32)
     for columns, label in zip(rows, labels, strict=True):
         counts[int(label), columns] += 1
-    smoothed = counts + training.smoothing
-    negative, positive = smoothed / smoothed.sum(axis=1, keepdims=True)
-    ratios = (np.log(positive / negative) * counts.any(axis=0)).astype(np.float32)
-    bias_column, one = np.int32(training.width), np.float32(1)
-    scaled = [
-        (np.append(columns, bias_column), np.append(_scaled(ratios, *_alone(columns)), one))
-        for columns in rows
-    ]
+    is_seen = counts.any(axis=0)
+    counts += training.smoothing
+    counts /= counts.sum(axis=1, keepdims=True)
+    return np.log(counts[1] / counts[0]) * is_seen
+
+
+def _fit(rows: list[np.ndarray], labels: np.ndarray, training: Training) -> QualityModel:
+    """The model before calibration."""
+    scaled = _ScaledRows(rows, _log_count_ratios(rows, labels, training))
     weights = fit_hinge(scaled, np.where(labels, 1.0, -1.0), training.width + 1, training.cost)
-    return QualityModel(ratios, weights[:-1], float(weights[-1]))
+    return QualityModel(scaled.ratios, weights[:-1].astype(np.float32), float(weights[-1]))
 
 
 def fit_quality_model(
@@ -192,14 +210,14 @@ def fit_quality_model(
     there are no labels at all.
     """
     sample = _sample(docs, labels, label, training)
-    marks = sample["label"].to_numpy()
+    order = np.argsort(sample["draw"].to_numpy())
+    marks = sample["label"].to_numpy()[order]
     n_positive, n_negative = int(marks.sum()), int((~marks).sum())
     if min(n_positive, n_negative) < 2:
         logger.warning("Too few labels to learn from: %d ones, %d zeros", n_positive, n_negative)
         odds = (n_positive + 1) / (n_negative + 1)
         return QualityModel(np.zeros(1), np.zeros(1), float(np.log(odds)))
-    columns, bounds = arrays.flat_lists(sample["columns"].combine_chunks())
-    rows = [columns[start:end] for start, end in pairwise(bounds)]
+    rows = [sample["columns"][i].values.to_numpy() for i in order.tolist()]
 
     folds = np.where(marks, np.cumsum(marks), np.cumsum(~marks)) % _FOLDS
     margins = np.zeros(len(rows))
