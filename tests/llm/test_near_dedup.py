@@ -54,7 +54,7 @@ def rows():
 
 
 @pytest.mark.parametrize(
-    "search, block_sets", [(Search(), 256), (Search(bucket_limit=48, runs_at_once=6), 16)]
+    "search, block_sets", [(Search(), 256), (Search(bucket_limit=48, runs_at_once=3), 16)]
 )
 def test_classes_and_link_counts_equal_those_of_all_pairs(spark, rows, search, block_sets, caplog):
     classes, n_links = by_all_pairs(rows)
