@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from demandlab.errors import InputError, require_columns
 from demandlab.llm import arrays, frames
 from demandlab.llm.words import ALPHANUMERIC, Words, split_words
-from demandlab.runtime import ship_code
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 1 << 27
@@ -125,7 +124,7 @@ def _shares(windows: DataFrame, max_bytes: int) -> Iterator[DataFrame]:
 
 
 def _scanned(rows: DataFrame, windows: DataFrame) -> DataFrame:
-    ship_code()
+    frames.prepare_text_tasks(rows.sparkSession)
     known = rows.sparkSession.sparkContext.broadcast(_hash_set(windows))
 
     @F.arrow_udf(_FINDINGS)

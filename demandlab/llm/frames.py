@@ -24,11 +24,13 @@ ROW_KEY = ["id_key", "text_key"]
 MAX_BROADCAST_KEYS = 500_000
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 128
+BYTES_PER_BATCH = 1 << 22
 
 Store = Callable[[DataFrame], DataFrame]
 Columns = Sequence[Sequence]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BOUND = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -96,12 +98,23 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
         yield lambda rows: stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Ship the code, and hand texts to Python in small batches unless the session sets a size.
+
+    A batch is held several times outside the executor's heap: as Arrow vectors, in the socket's
+    buffer and in the worker. Spark reads the bound when a plan runs, so it stays on the session.
+    """
+    ship_code()
+    if spark.conf.get(_BATCH_BOUND, None) is None:
+        spark.conf.set(_BATCH_BOUND, BYTES_PER_BATCH)
+
+
 def map_texts(rows: DataFrame, work: Callable[..., Columns], schema: str, **settings) -> DataFrame:
     """Apply ``work`` to runs of rows that hold a cache-sized amount of ``text``.
 
     It gets a record batch and the ``settings``, and returns the columns of ``schema``.
     """
-    ship_code()
+    prepare_text_tasks(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,6 @@ from demandlab.llm import arrays, frames
 from demandlab.llm.frames import Columns
 from demandlab.llm.linear_svm import SparseRow, fit_calibration, fit_hinge, sigmoid
 from demandlab.llm.words import WORDS_AND_MARKS, split_words
-from demandlab.runtime import ship_code
 
 logger = logging.getLogger(__name__)
 
@@ -95,7 +94,7 @@ class QualityModel:
         return sigmoid(self.margins(*_indicators(texts, len(self.ratios))))
 
     def _score(self, spark: SparkSession) -> Column:
-        ship_code()
+        frames.prepare_text_tasks(spark)
         fields = spark.sparkContext.broadcast(vars(self))
 
         @F.arrow_udf("double")

@@ -12,7 +12,6 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from demandlab.errors import InputError
 from demandlab.llm import arrays, frames
-from demandlab.runtime import ship_code
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
@@ -107,21 +106,38 @@ class Encoder:
             yield part, data.view(ID), bounds // ID.itemsize
 
 
+def _slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows again, in runs of text that are worth one vocabulary of distinct words."""
+    held: list[pa.RecordBatch] = []
+
+    def emptied() -> pa.RecordBatch:
+        slab = pa.concat_batches(held)
+        held.clear()
+        return slab
+
+    for batch in batches:
+        for part in arrays.chunks(batch["text"], frames.BYTES_PER_BATCH):
+            held.append(batch[part])
+            if sum(each.nbytes for each in held) >= _VOCABULARY_BYTES:
+                yield emptied()
+    if held:
+        yield emptied()
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -> DataFrame:
     """Each document's ids and then ``end_id``, as full windows and one shorter rest.
 
     Returns ``doc_id``, ``doc_tokens``, the piece's ``start`` within them and its ``ids``. The
     tokenizer's file is read here and sent to the executors, which need no copy of it.
     """
-    ship_code()
+    frames.prepare_text_tasks(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark runs a task on every core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Encoder(definition.value)
-        slabs = (b[part] for b in batches for part in arrays.chunks(b["text"], _VOCABULARY_BYTES))
-        for batch in slabs:
+        for batch in _slabs(batches):
             for part, ids, bounds in encoder.ids(batch["text"]):
                 ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 piece_bounds = arrays.bounds_of(-(-np.diff(bounds) // window))

@@ -3,6 +3,7 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,3 +38,16 @@ def test_a_workspace_removes_only_its_own_tables(spark):
         passing = Path(urlparse(store(lasting).inputFiles()[0]).path)
         assert passing.exists()
     assert not passing.exists() and lasting.count() == 3
+
+
+@pytest.mark.parametrize("own_bound, longest", [(None, 5), ("64m", 12)])
+def test_texts_reach_python_in_small_batches_unless_the_session_differs(spark, own_bound, longest):
+    session = spark.newSession()
+    if own_bound:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_bound)
+    frames.prepare_text_tasks(session)
+    megabytes = session.range(12, numPartitions=1).selectExpr("repeat(id % 10, 1000000) AS text")
+    sizes = megabytes.mapInArrow(
+        lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n long"
+    )
+    assert sizes.agg(F.max("n"), F.sum("n")).first() == (longest, 12)
