@@ -7,6 +7,7 @@ go on. One job at a time may write through a journal.
 """
 
 import logging
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -52,18 +53,30 @@ class Journal:
 
     def commit_next(self, prepare: Callable[[Change], object]) -> None:
         """Finish the latest change if it was interrupted, then apply a new one."""
-        markers = files.names_in(self.spark, f"{self.path}/staged")
-        latest = max((int(name.partition("-")[0]) for name in markers), default=-1)
-        if latest >= 0:
-            self._publish(latest)
-        self.commit(latest + 1, prepare)
+        number = self._first_unpublished()
+        if any(files.names_in(self.spark, f"{self.path}/staged/{number}")):
+            self._publish(number)
+            number += 1
+        self.commit(number, prepare)
+
+    def _first_unpublished(self) -> int:
+        """Changes are published in order, so a search finds it without listing all past ones."""
+        bound = 1
+        while self._is_published(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound), True, key=lambda number: not self._is_published(number))
 
     def _staged_marker(self, number: int) -> str:
-        return f"{self.path}/staged/{number}-{'-'.join(sorted(self.publishers))}"
+        return f"{self.path}/staged/{number}/{'-'.join(sorted(self.publishers))}"
+
+    def _published_marker(self, number: int) -> str:
+        return f"{self.path}/published/{number}"
+
+    def _is_published(self, number: int) -> bool:
+        return files.exists(self.spark, self._published_marker(number))
 
     def _publish(self, number: int) -> None:
-        published_marker = f"{self.path}/published/{number}"
-        if files.exists(self.spark, published_marker):
+        if self._is_published(number):
             return
         if not files.exists(self.spark, self._staged_marker(number)):
             raise InputError(f"Repeat the interrupted job of {self.path} with the same tables")
@@ -72,5 +85,5 @@ class Journal:
             self.publishers[name](self.spark.read.parquet(f"{self.path}/rows/{name}"))
 
         concurrently(self.spark, publish, self.publishers)
-        files.touch(self.spark, published_marker)
+        files.touch(self.spark, self._published_marker(number))
         logger.info("Published change %d of %s", number, self.path)
