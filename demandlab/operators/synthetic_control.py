@@ -3,15 +3,18 @@
 A treated zone is compared with the blend of its study's controls that tracked it best before the
 event. Studies come as a table of members; see :mod:`demandlab.operators.study_members`.
 
-One fit needs one count per hour from each of its controls and nothing else, so that is what a task
-holds. A study with many zones to fit is shared among tasks, and a zone that many studies list is
-salted in the join.
+A fit needs only the cross-products of its zones' hourly counts. A task reads a study's days in
+order and folds them into a matrix of no more rows than zones, so its memory does not grow with the
+length of history. A study with many zones to fit is shared among tasks, and a zone that many
+studies list is salted in the join.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,7 +27,7 @@ from demandlab.operators.panel import demand_only
 from demandlab.operators.series import zone_days
 from demandlab.operators.study_members import FIT_KEYS, is_post
 from demandlab.runtime import arrow_rows, ship_code, task_count
-from demandlab.solvers.simplex import best_blend
+from demandlab.solvers.simplex import best_blend, folded
 from demandlab.sources.schemas import BIGINT, DOUBLE, declare
 
 # A study gets one batch for each so many weights that it has to find.
@@ -68,28 +71,91 @@ def _deal_batches(members: DataFrame, is_target: Column) -> DataFrame:
     )
 
 
+class _Period:
+    """The hours on one side of the event: their folded ``rows`` and each zone's ``totals``."""
+
+    def __init__(self) -> None:
+        self.rows, self.totals = np.zeros((0, 0)), np.zeros(0)
+        self._with_controls, self._alone = 0, np.zeros(0)
+
+    def add(self, counts: np.ndarray, controls: list[int]) -> None:
+        """Take in a row per further hour. Zones that have only now appeared come last."""
+        absent = np.zeros(counts.shape[1] - len(self.totals))
+        has_control = counts[:, controls].any(axis=1)
+        self._with_controls += has_control.sum()
+        self._alone = np.append(self._alone, absent) + (counts[~has_control] > 0).sum(axis=0)
+        self.totals = np.append(self.totals, absent) + counts.sum(axis=0)
+        earlier = np.hstack([self.rows, np.zeros((len(self.rows), len(absent)))])
+        self.rows = folded(np.vstack([earlier, counts]))
+
+    def n_used(self, column: int) -> int:
+        """The hours in which that zone or any control had trips."""
+        return int(self._with_controls + self._alone[column])
+
+
 class _Batch:
-    """A batch as a matrix of counts, with a row per hour that has any and a column per zone.
+    """A batch's periods ``pre`` and ``post``, which have a column for each of its ``zones``.
 
-    It is built from one row per zone and day. A zone without trips has one row without a day.
+    It is built from runs of whole days, with one row per zone and day. A zone without trips has one
+    row without a day.
     """
 
-    def __init__(self, rows: pa.Table) -> None:
-        self.study_id = rows["study_id"][0].as_py()
-        self.zones, first_row, column = np.unique(
+    def __init__(self, study_id: int, runs: Iterable[pa.RecordBatch]) -> None:
+        self.study_id, self.pre, self.post = study_id, _Period(), _Period()
+        self.controls: list[int] = []
+        self.targets: list[int] = []
+        self._columns: dict[int, int] = {}
+        for rows in runs:
+            self._add_days(rows, self._enrol(rows))
+        self.zones = np.array(list(self._columns))
+
+    def _enrol(self, rows: pa.RecordBatch) -> np.ndarray:
+        """Each row's column. A zone that is new gets the next one."""
+        zones, firsts, place = np.unique(
             rows["pickup_zone"].to_numpy(), return_index=True, return_inverse=True
         )
-        self.controls = np.flatnonzero(~rows["is_treated"].to_numpy()[first_row])
-        self.targets = np.flatnonzero(rows["is_target"].to_numpy()[first_row])
-
-        has_day = rows["pickup_date"].is_valid().to_numpy()
-        days, day = np.unique(rows["pickup_date"].drop_null().to_numpy(), return_inverse=True)
-        hourly = rows["counts"].combine_chunks().flatten().to_numpy()
-        grid = np.zeros((len(days), 24, len(self.zones)))
-        grid[day, :, column[has_day]] = hourly.reshape(-1, 24)
-        active = grid.any(axis=2)
+        for zone, first in zip(zones.tolist(), firsts.tolist(), strict=True):
+            if zone not in self._columns:
+                column = self._columns[zone] = len(self._columns)
+                if not rows["is_treated"][first].as_py():
+                    self.controls.append(column)
+                if rows["is_target"][first].as_py():
+                    self.targets.append(column)
+        return np.array([self._columns[zone] for zone in zones.tolist()])[place]
+
+    def _add_days(self, rows: pa.RecordBatch, column: np.ndarray) -> None:
+        dates = rows["pickup_date"].to_numpy(zero_copy_only=False)
+        has_day = ~np.isnat(dates)
+        days, day = np.unique(dates[has_day], return_inverse=True)
+        grid = np.zeros((len(days), 24, len(self._columns)))
+        grid[day, :, column[has_day]] = rows["counts"].flatten().to_numpy().reshape(-1, 24)
         hours = days[:, None] + np.arange(24).astype("timedelta64[h]")
-        self.counts, self.is_pre = grid[active], hours[active] < rows["event"].to_numpy()[0]
+        active, is_pre = grid.any(axis=2), hours < rows["event"].to_numpy()[0]
+        self.pre.add(grid[active & is_pre], self.controls)
+        self.post.add(grid[active & ~is_pre], self.controls)
+
+
+def _batch_key(rows: pa.RecordBatch) -> tuple[int, ...]:
+    return tuple(rows[name][0].as_py() for name in _BATCH_KEYS)
+
+
+def _cut_between_batches(stream: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in filter(len, stream):
+        keys = np.column_stack([rows[name].to_numpy() for name in _BATCH_KEYS])
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        yield from (rows[start:end] for start, end in pairwise([0, *cuts.tolist(), len(rows)]))
+
+
+def _whole_days(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by day, cut anew so that no day lies in two runs."""
+    held = next(parts)
+    for rows in parts:
+        n_continued = pc.equal(rows["pickup_date"], held["pickup_date"][-1]).true_count
+        held = pa.concat_batches([held, rows[:n_continued]])
+        if n_continued < len(rows):
+            yield held
+            held = rows[n_continued:]
+    yield held
 
 
 def _fit_batches(
@@ -97,45 +163,46 @@ def _fit_batches(
 ) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_batch(rows: pa.Table) -> pa.Table:
-        return arrow_rows(fit(_Batch(rows)), arrow_schema)
+    def fit_all(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (study_id, _), parts in groupby(_cut_between_batches(stream), _batch_key):
+            fits = fit(_Batch(study_id, _whole_days(parts)))
+            yield from arrow_rows(fits, arrow_schema).to_batches()
 
     ship_code()
     spread = batches.repartition(task_count(batches.sparkSession), *_BATCH_KEYS)
-    return spread.groupBy(*_BATCH_KEYS).applyInArrow(fit_batch, schema)
+    in_order = spread.sortWithinPartitions(*_BATCH_KEYS, "pickup_date", "pickup_zone")
+    return in_order.mapInArrow(fit_all, schema)
 
 
-def _rmse(gaps: np.ndarray) -> float:
-    return float(np.sqrt(np.mean(gaps**2)))
+def _rmse(gaps: np.ndarray, n_hours: int) -> float:
+    return float(np.sqrt(gaps @ gaps / n_hours))
 
 
 def _fit_treated(batch: _Batch) -> Iterator[tuple]:
-    donors = batch.counts[np.ix_(batch.is_pre, batch.controls)]
-    donor_zones, donors_active = batch.zones[batch.controls], donors.any(axis=1)
+    donors, donor_zones = batch.pre.rows[:, batch.controls], batch.zones[batch.controls]
     for target in batch.targets:
-        observed = batch.counts[batch.is_pre, target]
-        used = donors_active | (observed > 0)
-        if used.any():
-            # An unused hour is all zeros and cannot move the fit, so it need not be cut out.
+        if n_pre := batch.pre.n_used(target):
+            observed = batch.pre.rows[:, target]
             weights, converged = best_blend(donors, observed)
-            gaps = (observed - donors @ weights)[used]
-            fit = donor_zones, weights, len(gaps), _rmse(gaps), converged
+            fit = donor_zones, weights, n_pre, _rmse(observed - donors @ weights, n_pre), converged
             yield batch.study_id, batch.zones[target], *fit
 
 
 def _fit_placebos(batch: _Batch) -> Iterator[tuple]:
-    pre, post = np.split(batch.counts, [batch.is_pre.sum()])
-    if len(batch.zones) < 2 or len(pre) == 0 or len(post) == 0:
+    # Every zone here is a control, so all have the same used hours.
+    pre, n_pre, n_post = batch.pre.rows, batch.pre.n_used(0), batch.post.n_used(0)
+    if len(batch.zones) < 2 or n_pre == 0 or n_post == 0:
         return
     for target in batch.targets:
         # With the target moved to the front for a while, the other zones are a view and no copy.
-        batch.counts[:, [0, target]] = batch.counts[:, [target, 0]]
+        pre[:, [0, target]] = pre[:, [target, 0]]
         weights, converged = best_blend(pre[:, 1:], pre[:, 0])
+        pre[:, [0, target]] = pre[:, [target, 0]]
         contrast = np.append(1, -weights)
-        before, after = pre @ contrast, post @ contrast
-        batch.counts[:, [0, target]] = batch.counts[:, [target, 0]]
-        fit = _rmse(before), _rmse(after), after.mean(), converged
-        yield batch.study_id, batch.zones[target], *fit
+        contrast[[0, target]] = contrast[[target, 0]]
+        errors = _rmse(pre @ contrast, n_pre), _rmse(batch.post.rows @ contrast, n_post)
+        mean_effect = batch.post.totals @ contrast / n_post
+        yield batch.study_id, batch.zones[target], *errors, mean_effect, converged
 
 
 def control_weights(panel: DataFrame, members: DataFrame) -> DataFrame:

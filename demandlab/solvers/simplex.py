@@ -5,6 +5,8 @@ from typing import NamedTuple
 import numpy as np
 
 _TOLERANCE = 1e-11
+# A direction this much weaker than the strongest is rounding error.
+_RANK_CUTOFF = 1e-12
 _MAX_NEWTON_STEPS = 500
 
 
@@ -15,6 +17,20 @@ class Blend(NamedTuple):
     converged: bool
 
 
+def folded(series: np.ndarray) -> np.ndarray:
+    """Columns of no more rows than there are series, in which every blend has the same length.
+
+    They are the triangular factor of a QR decomposition, which keeps all cross-products without
+    squaring the rounding error. Equal series stay equal to the last bit, so their ties survive.
+    """
+    if len(series) <= series.shape[1]:
+        return series
+    seen: dict[bytes, int] = {}
+    firsts = [seen.setdefault(column.tobytes(), i) for i, column in enumerate(series.T)]
+    distinct, place = np.unique(firsts, return_inverse=True)
+    return np.linalg.qr(series[:, distinct], mode="r")[:, place]
+
+
 def _affine_minimum(points: np.ndarray) -> np.ndarray:
     """Weights of any sign that sum to 1 and bring the columns' blend nearest to the origin."""
     others = np.linalg.lstsq(points[:, 1:] - points[:, :1], -points[:, 0])[0]
@@ -44,7 +60,7 @@ def _nearest_blend(gaps: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def _least_norm(constraints: np.ndarray, required: np.ndarray, live: np.ndarray) -> np.ndarray:
     """The least weights on the ``live`` columns that meet the constraints, to full precision."""
     weights = np.zeros(len(live))
-    weights[live] = np.linalg.lstsq(constraints[:, live], required)[0]
+    weights[live] = np.linalg.lstsq(constraints[:, live], required, _RANK_CUTOFF)[0]
     return weights if weights.min() >= 0 else _least_norm(constraints, required, weights > 0)
 
 
@@ -56,7 +72,7 @@ def _most_even(gaps: np.ndarray, weights: np.ndarray) -> np.ndarray | None:
     """
     constraints = np.vstack((gaps, np.ones(len(weights))))
     _, strengths, axes = np.linalg.svd(constraints, full_matrices=False)
-    axes = axes[strengths > 1e-12 * strengths[0]]
+    axes = axes[strengths > _RANK_CUTOFF * strengths[0]]
     if len(axes) == len(weights):
         return weights
     required = axes @ weights

@@ -56,6 +56,43 @@ def test_a_large_study_joins_no_pair_without_weight_yet_keeps_its_hours(spark):
     assert synthetic_control._effect_terms(panel, members, weights).count() <= 3 * len(found)
 
 
+@pytest.fixture(params=[2, 7], ids=["days in pieces", "a few days at once"])
+def short_runs(spark, request):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, request.param)
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_a_history_read_in_short_runs_fits_as_if_read_whole(spark, short_runs):
+    n_hours, event = 40 * 24, 30 * 24 + 5
+    counts = np.random.default_rng(0).poisson([1, 0.5, 2, 0.2, 0], (n_hours, 5))
+    # One control opens late, another only after the event, and the last never.
+    counts[:200, 2] = counts[: event + 50, 3] = 0
+    panel = panel_of(spark, dict(enumerate(counts.T.tolist())))
+    members = study_members.single_study(spark, 0, [1, 2, 3, 4], hour(event))
+
+    def fitted(target, donors):
+        pre, post = (
+            part[part.any(axis=1)] for part in np.split(1.0 * counts[:, [target, *donors]], [event])
+        )
+        weights = blend_weights(pre[:, 1:], pre[:, 0])
+        return weights, pre[:, 0] - pre[:, 1:] @ weights, post[:, 0] - post[:, 1:] @ weights
+
+    weights, gaps, _ = fitted(0, [1, 2, 3, 4])
+    found = to_pandas(synthetic_control.control_weights(panel, members), "control_zone")
+    assert found.weight.tolist() == pytest.approx(weights, abs=1e-9)
+    assert (found.n_pre[0], found.pre_rmse[0]) == pytest.approx((len(gaps), rmse(gaps)))
+
+    placebos = synthetic_control.placebos(panel, members).collect()
+    assert sorted(row.placebo_zone for row in placebos) == [1, 2, 3, 4]
+    for row in placebos:
+        _, before, after = fitted(row.placebo_zone, sorted({1, 2, 3, 4} - {row.placebo_zone}))
+        expected = rmse(before), rmse(after), after.mean()
+        assert (row.pre_rmse, row.post_rmse, row.mean_effect) == pytest.approx(expected, abs=1e-9)
+
+
 @pytest.mark.parametrize("controls", [[], [9, 1]])
 def test_a_single_study_needs_other_zones_as_controls(spark, controls):
     with pytest.raises(InputError):
