@@ -138,9 +138,13 @@ def _cut(batch: pa.RecordBatch, length: int) -> Columns:
 
 
 def _counted(rows: DataFrame, *content: str) -> DataFrame:
-    """One row per distinct ``content`` with its ``copies`` and, if just one, its place."""
-    place = [F.min(name).alias(name) for name in rows.columns if name not in content]
-    return rows.groupBy(*content).agg(F.count("*").alias("copies"), *place)
+    """One row per distinct ``content`` with its ``copies`` and, if just one, its place.
+
+    A row that already has ``copies`` counts that many times.
+    """
+    copies = F.sum("copies") if "copies" in rows.columns else F.count("*")
+    place = [F.min(name).alias(name) for name in rows.columns if name not in (*content, "copies")]
+    return rows.groupBy(*content).agg(copies.alias("copies"), *place)
 
 
 def _lone(rows: DataFrame, content: str) -> DataFrame:
@@ -152,8 +156,9 @@ def _unique_by_digest(pieces: DataFrame, length: int) -> DataFrame:
     offset = F.explode(F.sequence(F.lit(0), F.length("piece") - length)).alias("offset")
     start = F.col("start") + F.col("offset")
     digest = F.unhex(F.sha2(F.substring("piece", F.col("offset") + 1, length), 256))
+    packed = F.shiftleft(start, 32) + start + 1
     windows = pieces.select("*", offset).select(
-        *ROW_KEY, digest.alias("digest"), (F.shiftleft(start, 32) + start + 1).alias("windows")
+        *ROW_KEY, "copies", digest.alias("digest"), packed.alias("windows")
     )
     return _lone(windows, "digest")
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from demandlab.errors import InputError
 from demandlab.llm.prefix_free import suffix_order
-from demandlab.llm.repeats import remove_repeats
+from demandlab.llm.repeats import BLOCK_BYTES, MIN_LENGTH, remove_repeats
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose
 
 FRAGMENTS = st.sampled_from(
@@ -64,6 +64,25 @@ def test_exactly_the_bytes_of_repeated_windows_are_removed(spark, length, block_
     assert bag(found) == bag(by_counting(rows, length))
 
 
+def crowded_rows():
+    # Made up for the test: a header and a footer, each in enough contexts to overfill a block.
+    # They are shorter than a window, so a text shares its outermost window only with its copies.
+    header, footer = prose(7, 100)[:350], prose(8, 100)[:350]
+    texts = [f"{header} {prose(1000 + i, 30)}" for i in range(450)]
+    texts += [f"{prose(2000 + i, 30)} {footer}" for i in range(450)]
+    rows = list(enumerate(texts))
+    under_new_ids = enumerate(texts[::3], len(texts))
+    return [*rows, *under_new_ids, *rows[1::3] * 2]
+
+
+@pytest.mark.parametrize("block_bytes", [1, BLOCK_BYTES, 1 << 30])
+def test_copies_lose_all_bytes_whether_or_not_their_anchor_is_crowded(spark, block_bytes):
+    rows = crowded_rows()
+    found = remove_repeats(documents(spark, rows), block_bytes=block_bytes).collect()
+    found = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in found]
+    assert bag(found) == bag(by_counting(rows, MIN_LENGTH))
+
+
 def test_no_documents_give_no_rows_and_a_tiny_length_is_refused(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     with pytest.raises(InputError):
