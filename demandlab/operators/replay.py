@@ -1,6 +1,8 @@
 """Replaying past hours as live operation saw them, with only the trips received by then."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlab.errors import InputError
@@ -9,9 +11,10 @@ from demandlab.operators import trees
 from demandlab.operators.cleaning import clean_trips
 from demandlab.operators.features import HISTORY, feature_rows, latest_rows, with_calendar
 from demandlab.operators.panel import KEYS
-from demandlab.operators.ranking import top_per_group
 from demandlab.runtime import checkpointed, task_count
 
+FORECASTS_PER_TASK = 100_000
+
 
 def arrivals(trips: DataFrame, feed: DataFrame) -> DataFrame:
     """Trip counts by zone, hour and ``known_from``: the number of the first hour that can use them.
@@ -34,29 +37,48 @@ def _known_at(arrived: DataFrame, moment: Moment) -> DataFrame:
     return _totals(arrived.where(F.col("known_from") <= hour_number(wall_clock(moment))))
 
 
+def _revisions(arrived: DataFrame) -> DataFrame:
+    """Per zone, every count that its hours have had and when it held, newest hour first."""
+    as_received = Window.partitionBy(*KEYS).orderBy("known_from")
+    revision = F.struct(
+        "pickup_hour",
+        "known_from",
+        F.lead("known_from").over(as_received).alias("revised_at"),
+        F.sum("demand_count").over(as_received).alias("demand_count"),
+    )
+    zones = arrived.select("pickup_zone", revision.alias("revision")).groupBy("pickup_zone")
+    return zones.agg(F.sort_array(F.collect_list("revision"), asc=False).alias("revisions"))
+
+
 def live_features(arrived: DataFrame, first: Moment, hours: int) -> DataFrame:
     """For each hour from ``first`` on, the features of every zone that had enough history by then.
 
     An hour older than a zone's latest week of rows can never count again, so only that week and the
-    later :func:`arrivals` are copied to the replayed hours.
+    later :func:`arrivals` are needed. They are shuffled once, by zone, and each replayed hour picks
+    its history from them within the task. More zones or hours make more tasks, not larger ones.
     """
-    start = hour_number(wall_clock(first))
+    start, now = hour_number(wall_clock(first)), F.col("now")
     week = latest_rows(_known_at(arrived, first), HISTORY.depth).drop("recency")
     later = arrived.where(F.col("known_from").between(start + 1, start + hours - 1))
-    usable_in = F.explode(F.sequence("known_from", start + hours - 1))
-    copies = later.unionByName(week.withColumn("known_from", start)).withColumn("now", usable_in)
-    viewpoint = F.struct("pickup_zone", "now").alias("viewpoint")
-    copies = copies.select("*", viewpoint).repartition(
-        task_count(arrived.sparkSession), "viewpoint"
+    forecasts = arrived.select("pickup_zone").distinct().count() * hours
+    tasks = max(task_count(arrived.sparkSession), math.ceil(forecasts / FORECASTS_PER_TASK))
+    needed = later.unionByName(week.withColumn("known_from", start))
+    zones = _revisions(needed.repartition(tasks, "pickup_zone"))
+
+    def holds(revision: Column) -> Column:
+        return (revision.known_from <= now) & F.coalesce(revision.revised_at > now, F.lit(True))
+
+    counts = F.slice(F.filter("revisions", holds), 1, HISTORY.depth).demand_count
+    recent = (
+        zones.where(F.size("revisions") >= HISTORY.depth)
+        .withColumn("now", F.explode(F.sequence(start, start + hours - 1)))
+        .select("pickup_zone", now, F.posexplode(counts).alias("newer", "demand_count"))
     )
-    newest_first = [F.desc("pickup_hour")]
-    recent = top_per_group(_totals(copies, "viewpoint"), "viewpoint", newest_first, HISTORY.depth)
-    target = hour_from_number(F.col("viewpoint.now")).alias("pickup_hour")
     return with_calendar(
-        recent.groupBy("viewpoint")
-        .agg(F.count("*").alias("known"), *HISTORY.aggregates(F.col("rank")))
+        recent.groupBy("pickup_zone", now)
+        .agg(F.count("*").alias("known"), *HISTORY.aggregates(F.col("newer") + 1))
         .where(F.col("known") == HISTORY.depth)
-        .select("viewpoint.pickup_zone", target, *HISTORY.names)
+        .select("pickup_zone", hour_from_number(now).alias("pickup_hour"), *HISTORY.names)
     )
 
 
