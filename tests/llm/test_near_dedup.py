@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from demandlab.llm import frames
-from demandlab.llm.chosen_path import Search
+from demandlab.llm.chosen_path import Search, candidate_links
 from demandlab.llm.components import components
 from demandlab.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from demandlab.llm.shingles import SKETCH_BITS, shingle_sets, summaries
@@ -74,6 +74,22 @@ def test_one_row_of_each_class_stays(spark, rows):
     assert bag(drop_near_duplicates(documents(spark, rows))) == with_clashing(firsts)
 
 
+def test_a_crowded_bucket_does_not_expand_the_corpus_again(spark, capsys):
+    texts = [edited(prose(1, 300), seed, 1) for seed in range(30)] + [prose(2, 50), prose(3, 50)]
+    tokens, sketches = summaries(*shingle_sets(pa.array(texts), 5))
+    sets = zip(range(len(texts)), tokens.tolist(), sketches.tolist(), strict=True)
+    with frames.workspace(spark, "test") as store:
+
+        def explain_and_store(table):
+            table.explain()
+            return store(table)
+
+        sets = store(small_frame(spark, sets, "node long, tokens array<int>, sketch array<long>"))
+        links = candidate_links(sets, Search(bucket_limit=8), explain_and_store).collect()
+    assert {node for link in links for node in link} == set(range(30))
+    assert capsys.readouterr().out.count("Generate explode([0,1,2,3,4,5,6,7])") == 1
+
+
 def test_summaries_agree_as_often_as_the_recall_estimate_assumes():
     longer = [prose(seed, 104) for seed in range(2000)]
     shorter = [" ".join(text.split()[:84]) for text in longer]
