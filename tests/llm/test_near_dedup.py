@@ -90,6 +90,39 @@ def test_a_crowded_bucket_does_not_expand_the_corpus_again(spark, capsys):
     assert capsys.readouterr().out.count("Generate explode([0,1,2,3,4,5,6,7])") == 1
 
 
+def stored_sets(spark, texts, store):
+    tokens, sketches = summaries(*shingle_sets(pa.array(texts), 5))
+    sets = zip(range(len(texts)), tokens.tolist(), sketches.tolist(), strict=True)
+    return store(small_frame(spark, sets, "node long, tokens array<int>, sketch array<long>"))
+
+
+@pytest.mark.parametrize("bucket_limit", [8, 4096])
+def test_only_sets_that_share_a_bucket_have_their_sketches_moved(spark, bucket_limit):
+    texts = [edited(prose(1, 300), seed, 1) for seed in range(30)]
+    texts += [prose(100 + i, 50) for i in range(200)]
+    with_sketch = set()
+    with frames.workspace(spark, "test") as store:
+
+        def note_and_store(table):
+            table = store(table)
+            if "sketch" in table.columns:
+                with_sketch.update(row.node for row in table.select("node").collect())
+            return table
+
+        sets = stored_sets(spark, texts, store)
+        links = candidate_links(sets, Search(bucket_limit=bucket_limit), note_and_store).collect()
+    assert with_sketch == {node for link in links for node in link} == set(range(30))
+
+
+def test_odd_rows_keep_their_classes_when_every_set_is_alone(spark):
+    rows = odd_rows(10)
+    expected = [
+        (doc_id, least_id(rows[i][0] for i in members), len(members), links)
+        for (doc_id, _), members, links in zip(rows, *by_all_pairs(rows), strict=True)
+    ]
+    assert bag(near_duplicate_classes(documents(spark, rows))) == bag(expected)
+
+
 def test_summaries_agree_as_often_as_the_recall_estimate_assumes():
     longer = [prose(seed, 104) for seed in range(2000)]
     shorter = [" ".join(text.split()[:84]) for text in longer]
