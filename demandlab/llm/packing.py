packed_pieces: shuffle token ids as 16-bit integers where they fit

Symptom: Packing shuffled 1.57 times the bytes it read.
Evidence: At 0.51 GB the exchange that deals pieces to lanes wrote and read all 799 MB. It carried four bytes a token for a vocabulary that needs two.
Fix: Pieces cross that exchange as arrays of smallint and are widened again in their lane. Ids above 65,535 travel as before. Lanes, sequences and the returned ids are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 368 -> 419 s, shuffle 0.96 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 102 -> 69 MB; at 6 GB of input CPU 2310 -> 2133 s, shuffle 9.55 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 43 -> 39 s, peak JVM execution memory of a task 170 -> 103 MB; with hot keys, at 0.6 GB of input CPU 217 -> 219 s, shuffle 0.28 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 68 -> 35 MB.

@@ -10,8 +10,8 @@ Sequences of one tier and of like attention cost then form *steps* of equally ma
 dealt to the step's devices so that none waits for another.
 
 Pieces are dealt by hash into *lanes* of bounded size that are packed independently, so the ids are
-shuffled once. Only a lane's last sequence needs padding, and only its last step of each tier is
-short.
+shuffled once, as 16-bit integers where they fit. Only a lane's last sequence needs padding, and
+only its last step of each tier is short.
 """
 
 import math
@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandlab.errors import InputError
 from demandlab.llm import frames
-from demandlab.llm.tokenizing import ID, token_pieces
+from demandlab.llm.tokenizing import ID, piece_ids, token_pieces
 from demandlab.runtime import arrow_rows
 
 PIECES = pa.schema(
@@ -118,7 +118,9 @@ def _pack_lane(
 ) -> Iterator[list[tuple]]:
     """The rows of :data:`PIECES` for a lane, a step at a time."""
     pieces = (
-        _Piece(**row) for batch in batches for row in batch.select(_Piece._fields).to_pylist()
+        _Piece(**{**row, "ids": ids})
+        for batch in batches
+        for row, ids in zip(batch.select(_Piece._fields).to_pylist(), piece_ids(batch), strict=True)
     )
     sequence_ids, step_ids = count(lane << 32), count(lane << 32)
     while pool := list(islice(pieces, _MOST_PIECES_AT_ONCE)):
@@ -154,6 +156,7 @@ def pack_documents(
             "lane": F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_lanes)),
         }
     )
+    pieces = pieces.withColumn("ids", F.when(F.isnull("short_ids"), F.col("ids")))
 
     def pack(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]

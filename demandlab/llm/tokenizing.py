@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -124,10 +125,26 @@ def _slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield emptied()
 
 
+def _short_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each piece's ids as 16-bit integers, or nulls if any id is too large for that."""
+    if ids.max() > np.iinfo(np.uint16).max:
+        return pa.nulls(len(bounds) - 1, pa.list_(pa.int16()))
+    # Spark has no unsigned types, so the upper half of the ids wraps round to negative numbers.
+    return arrays.as_lists(ids.astype(np.int16), bounds)
+
+
+def piece_ids(pieces: pa.RecordBatch) -> Iterator[bytes]:
+    """Each piece's ``ids``, restored from its ``short_ids`` where they are null."""
+    short, bounds = arrays.flat_lists(pieces["short_ids"])
+    for ids, (start, end) in zip(pieces["ids"].to_pylist(), pairwise(bounds), strict=True):
+        yield short[start:end].astype(np.uint16).astype(ID).tobytes() if ids is None else ids
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -> DataFrame:
     """Each document's ids and then ``end_id``, as full windows and one shorter rest.
 
-    Returns ``doc_id``, ``doc_tokens``, the piece's ``start`` within them and its ``ids``. The
+    Returns ``doc_id``, ``doc_tokens``, the piece's ``start`` within them and its ``ids``.
+    ``short_ids`` holds the same ids in half the bytes, and may be null if ids go beyond 65,535. The
     tokenizer's file is read here and sent to the executors, which need no copy of it.
     """
     frames.prepare_text_tasks(docs.sparkSession)
@@ -143,15 +160,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int)
                 piece_bounds = arrays.bounds_of(-(-np.diff(bounds) // window))
                 doc = arrays.owners(piece_bounds)
                 start = (np.arange(len(doc)) - piece_bounds[doc]) * window
-                cuts = np.append(bounds[doc] + start, len(ids)) * ID.itemsize
+                id_bounds = np.append(bounds[doc] + start, len(ids))
+                cuts = id_bounds * ID.itemsize
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][part].take(doc),
                         "doc_tokens": np.diff(bounds)[doc],
                         "start": start,
                         "ids": arrays.byte_slices(ids, cuts[:-1], cuts[1:]),
+                        "short_ids": _short_ids(ids, id_bounds),
                     }
                 )
 
-    schema = "doc_id long, doc_tokens long, start long, ids binary"
+    schema = "doc_id long, doc_tokens long, start long, ids binary, short_ids array<smallint>"
     return frames.texts(docs).mapInArrow(tokenize, schema)

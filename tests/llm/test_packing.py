@@ -9,12 +9,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from demandlab.errors import InputError
+from demandlab.llm import packing
 from demandlab.llm.packing import Layout, assemble_sequences, pack_documents
-from demandlab.llm.tokenizing import ID, Encoder, tokenizer_path
-from tests.llm.corpus import documents, odd_rows, prose
+from demandlab.llm.tokenizing import ID, Encoder, token_pieces, tokenizer_path
+from tests.llm.corpus import bag, documents, odd_rows, prose
 from tests.support import to_pandas
 
 AWKWARD = [
@@ -102,6 +104,32 @@ def test_odd_rows_are_all_packed_into_padded_sequences(spark, word_file):
     assert found == Counter(token for ids in ids_of(word_file, rows) for token in ids)
 
 
+def last_shuffle_bytes(table):
+    """The size before compression of the last shuffle behind a table that has been collected."""
+    node = table._jdf.queryExecution().executedPlan().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node.children().head()
+    return node.metrics().apply("dataSize").value()
+
+
+def test_a_small_vocabulary_is_shuffled_in_about_two_bytes_a_token(spark, rows, word_file):
+    packed = pack_documents(documents(spark, rows), word_file, 1)
+    n_tokens = sum(row.length for row in packed.collect())
+    assert 2 * n_tokens < last_shuffle_bytes(packed) < 2.5 * n_tokens
+
+
+@pytest.mark.parametrize("end_id", [65_535, 65_536])
+def test_odd_rows_are_packed_alike_with_short_and_full_ids(spark, word_file, monkeypatch, end_id):
+    def without_short_ids(*arguments):
+        return token_pieces(*arguments).withColumn("short_ids", F.lit(None).cast("array<smallint>"))
+
+    rows = [*odd_rows(10), *((doc_id, word) for doc_id in (None, 99) for word in "abcdefgh")]
+    arguments = documents(spark, rows), word_file, end_id, Layout((64, 256), 2, 100_000)
+    found = bag(pack_documents(*arguments))
+    monkeypatch.setattr(packing, "token_pieces", without_short_ids)
+    assert found == bag(pack_documents(*arguments))
+
+
 @pytest.mark.parametrize("tiers", [(), (0,), (512, 512), (512, 768)])
 def test_tiers_must_divide_each_other(tiers):
     with pytest.raises(InputError):
