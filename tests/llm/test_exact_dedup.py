@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandlab.errors import InputError
-from demandlab.llm import exact_dedup
+from demandlab.llm import exact_dedup, frames
 from demandlab.llm.exact_dedup import Snapshot, ingest, new_documents
 from demandlab.llm.fuse_filter import FuseFilter
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashing
@@ -75,3 +75,38 @@ def test_only_positives_get_past_a_snapshot(spark, tmp_path):
     snapshot = ingest(held, [], str(tmp_path / "snapshot"))
     assert snapshot.positives(snapshot.entries()).count() == 500
     assert snapshot.positives(spark.range(5000).toDF("digest")).count() < 50
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plans of the tables that are stored during a test."""
+    plans, stored = [], frames.stored
+
+    def note_and_store(rows, path=None):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stored(rows, path)
+
+    monkeypatch.setattr(frames, "stored", note_and_store)
+    return plans
+
+
+def test_each_batch_is_normalised_once_and_stored_without_a_shuffle(spark, stored_plans):
+    exact_dedup.exact_duplicates(frames.stored(documents(spark, ROWS)), batches=2)
+    normalising = [plan for plan in stored_plans if "regexp_replace" in plan]
+    assert [plan.count("regexp_replace") for plan in normalising] == [1, 1]
+    assert not any("Exchange" in plan for plan in normalising)
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, frames.MAX_BROADCAST_KEYS])
+def test_odd_rows_give_one_entry_and_verdict_a_text(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", broadcast_keys)
+    old = [(None, "crowd")] * 2 + [(7001, "a b"), (7000, "a\tb"), (7002, None), (5, "old")]
+    first = ingest(documents(spark, old), [], str(tmp_path / "first"))
+    second = ingest(documents(spark, ROWS), [first], str(tmp_path / "second"))
+    entries, verdicts, known = [], [], groups_of(old)
+    for text, group in groups_of(ROWS).items():
+        sha256 = hashlib.sha256(text.encode()).hexdigest()
+        entries.append((sha256, group[0][0], len(group), text))
+        verdicts.append((sha256, len(group), text not in known, known.get(text, group)[0][0]))
+    assert bag(second.entries().drop("digest")) == bag(entries)
+    assert bag(second.verdicts()) == bag(verdicts)
