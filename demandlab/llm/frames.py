@@ -149,8 +149,15 @@ def matching(rows: DataFrame, keys: DataFrame, how: Literal["semi", "anti"] = "s
     return rows.join(side, keys.columns, how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: list[str], demand: str, by: str) -> DataFrame:
-    """Inner-join ``rows`` to a stored ``table`` that has one row per key, salting the hot keys.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    demand: str,
+    by: str,
+    how: Literal["inner", "left"] = "inner",
+) -> DataFrame:
+    """Join ``rows`` to a stored ``table`` that has one row per key, salting the hot keys.
 
     The table's column ``demand`` tells how many rows ask for a key, and the rows of a hot key are
     spread ``by`` one of their columns. Only the :data:`MAX_HOT_KEYS` hottest are broadcast, so any
@@ -168,7 +175,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], demand: str, by:
     repeated = table.join(hot, keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def without_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:

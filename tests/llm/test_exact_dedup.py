@@ -110,3 +110,30 @@ def test_odd_rows_give_one_entry_and_verdict_a_text(spark, tmp_path, monkeypatch
         verdicts.append((sha256, len(group), text not in known, known.get(text, group)[0][0]))
     assert bag(second.entries().drop("digest")) == bag(entries)
     assert bag(second.verdicts()) == bag(verdicts)
+
+
+def test_only_copied_texts_are_looked_up_for_the_report(spark, monkeypatch):
+    offered, lookup = [], frames.lookup
+
+    def count_and_look_up(rows, table, *arguments, **settings):
+        offered.append(table.count())
+        return lookup(rows, table, *arguments, **settings)
+
+    monkeypatch.setattr(frames, "lookup", count_and_look_up)
+    rows = [*odd_rows(10), (None, "alone"), (50, "a b"), (50, "a  b"), (None, "a b")]
+    report = exact_dedup.exact_duplicates(documents(spark, rows)).drop("text_sha256")
+    groups = groups_of(rows).values()
+    assert offered == [sum(len(group) > 1 for group in groups)]
+    assert bag(report) == bag(
+        (doc_id, group[0][0], len(group), place == 0)
+        for group in groups
+        for place, (doc_id, _) in enumerate(group)
+    )
+
+
+def test_a_row_that_arrives_again_under_its_id_is_not_new(spark, tmp_path):
+    old, new = [(1, "a b"), (None, "c"), (2, None)], [(3, "d"), (None, "e")]
+    first = ingest(documents(spark, old), [], str(tmp_path / "first"))
+    batch = documents(spark, old + new * 2)
+    second = ingest(batch, [first], str(tmp_path / "second"))
+    assert bag(new_documents(batch, second)) == with_clashing(new)
